@@ -37,14 +37,14 @@ def list_to_text(c) -> Column:
 def parse_decimal(c) -> Column:
     """The string as a double when it is a finite decimal number, else null."""
     s = as_column(c)
-    value = F.try_cast(s, "double")
+    value = s.try_cast("double")
     ok = s.rlike(DECIMAL_PATTERN) & ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
     return F.when(ok, value)
 
 
 def name_key(c) -> Column:
     """Lower case with leading and trailing white space removed."""
-    return F.lower(F.regexp_replace(as_column(c), r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(as_column(c), r"(?U)^\s+|\s+$", ""))
 
 
 def null_if_empty(c) -> Column:
@@ -68,7 +68,7 @@ def normalized_price(price) -> tuple[Column, Column]:
     s = F.lower(F.trim(p))
     stripped = F.regexp_replace(s, r"[$,]", "")
     lead = F.regexp_extract(stripped, LEADING_DECIMAL_PATTERN, 1)
-    amount = F.when(lead != F.lit(""), F.try_cast(lead, "double"))
+    amount = F.when(lead != F.lit(""), lead.try_cast("double"))
     is_free = p.isNull() | (p == F.lit("")) | s.isin(FREE_PHRASES)
     price_amount = F.when(~is_free, amount)
     price_label = (F.when(is_free, F.lit("Free"))

@@ -27,6 +27,10 @@ from pyspark.sql import types as T
 
 from ludus.functions.text import as_column
 
+from ludus.session import ship_by_value
+
+ship_by_value(__name__)
+
 
 def exact_rank(df: DataFrame, order: list, bucket: Column, rank_col: str = "rank",
                total_col: str | None = None) -> DataFrame:
@@ -90,6 +94,25 @@ def _block_scores(left_key, right_key, n, exclude_self, has_n_col):
     return score
 
 
+def grouped_top_n(left: DataFrame, right: DataFrame, groups: list[str], n: int | None = None,
+                  n_col: str | None = None, exclude_self: bool = False) -> DataFrame:
+    """Like ``blocked_top_n`` but scores left rows only against right rows of the same group.
+
+    Both sides carry ``key``, ``vec`` and the ``groups`` columns; a left row
+    may appear in several groups (for example several probed clusters).
+    Returns the per-group candidates (lkey, rkey, score); the caller ranks them.
+    """
+    lcols = [F.col("key").alias("_key"), F.col("vec").alias("_vec")] + [F.col(g) for g in groups]
+    if n_col:
+        lcols.append(F.col(n_col).cast("long").alias("_n"))
+    lp = left.select(*lcols)
+    rp = right.select(F.col("key").alias("_key"), F.col("vec").alias("_vec"), *[F.col(g) for g in groups])
+    schema = T.StructType([T.StructField("lkey", T.StringType()), T.StructField("rkey", T.StringType()),
+                           T.StructField("score", T.DoubleType())])
+    fn = _block_scores("_key", "_key", n or 0, exclude_self, bool(n_col))
+    return lp.groupBy(*groups).cogroup(rp.groupBy(*groups)).applyInPandas(fn, schema)
+
+
 def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col: str | None = None,
                   exclude_self: bool = False, right_block_rows: int = 4096,
                   left_blocks: int | None = None) -> DataFrame:

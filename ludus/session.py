@@ -85,3 +85,13 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.abspath(path)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Serialize functions of ``module_name`` with their code, so Python workers
+    can run them even where the package is not installed."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
