@@ -89,3 +89,8 @@ def price_display(amount, label) -> Column:
 def file_safe_name(c) -> Column:
     """Name without file-unsafe characters, trimmed."""
     return F.trim(F.regexp_replace(as_column(c), FILE_UNSAFE_CHARS, ""))
+
+
+def utc_timestamp(text: str) -> Column:
+    """A timestamp literal read as UTC, whatever the session time zone."""
+    return F.lit(text.replace("T", " ") + "+00:00").cast("timestamp")

@@ -42,13 +42,13 @@ def exact_rank(df: DataFrame, order: list, bucket: Column, rank_col: str = "rank
     """
     b = df.withColumn("_bucket", bucket)
     local = b.withColumn("_local", F.row_number().over(Window.partitionBy("_bucket").orderBy(*order)))
-    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    counts = b.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_bucket_rows"))
     # The count table has one row per non-empty bucket: bounded by the bucket count.
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_bucket_rows").over(before), F.lit(0)))
     if total_col:
-        counts = counts.withColumn(total_col, F.sum("_n").over(Window.partitionBy()))
-    out = local.join(counts.drop("_n"), "_bucket")
+        counts = counts.withColumn(total_col, F.sum("_bucket_rows").over(Window.partitionBy()))
+    out = local.join(counts.drop("_bucket_rows"), "_bucket")
     out = out.withColumn(rank_col, (F.col("_before") + F.col("_local")).cast("long"))
     return out.drop("_bucket", "_local", "_before")
 

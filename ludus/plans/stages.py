@@ -12,14 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.operators import cleaning, features
+from ludus.session import scratch_root
 from ludus.sources.tables import read_table
 
 
 class Stages:
-    def __init__(self, spark: SparkSession, root: str, tail: int = 20):
+    """Stage tables of one run.
+
+    Tables that many later stages reuse (transformed rows, normalized
+    interactions, the vocabularies and content features) are checkpointed
+    into the session's checkpoint folder: later plans start from the written
+    table instead of re-deriving it, which keeps plans small and avoids
+    recomputation.  ``materialize=False`` keeps everything lazy.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, tail: int = 20, materialize: bool = True):
         self.spark = spark
         self.root = root
         self.tail = tail
+        self.materialize = materialize
+
+    def _cut(self, df: DataFrame) -> DataFrame:
+        if not self.materialize:
+            return df
+        scratch_root(self.spark)
+        return df.checkpoint(eager=True)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)
@@ -54,11 +71,11 @@ class Stages:
 
     @cached_property
     def transformed(self) -> DataFrame:
-        return cleaning.transform_rows(self.merged, self.tail)
+        return self._cut(cleaning.transform_rows(self.merged, self.tail))
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return cleaning.normalize_interactions(self.transformed)
+        return self._cut(cleaning.normalize_interactions(self.transformed))
 
     @cached_property
     def items(self) -> DataFrame:
@@ -66,15 +83,15 @@ class Stages:
 
     @cached_property
     def vocab(self) -> DataFrame:
-        return cleaning.item_vocabulary(self.items)
+        return self._cut(cleaning.item_vocabulary(self.items))
 
     @cached_property
     def feature_vocab(self) -> DataFrame:
-        return features.feature_vocabularies(self.vocab)
+        return self._cut(features.feature_vocabularies(self.vocab))
 
     @cached_property
     def content(self) -> DataFrame:
-        return features.content_features(self.vocab, self.feature_vocab)
+        return self._cut(features.content_features(self.vocab, self.feature_vocab))
 
     @cached_property
     def profiles(self) -> DataFrame:
