@@ -13,6 +13,7 @@ import ast
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 from ludus.functions.text import as_column, unescape_amp
@@ -37,7 +38,7 @@ def parse_literal_text(text: str) -> list[str]:
     return [str(value)]
 
 
-@pandas_udf("array<string>")
+@pandas_udf(T.ArrayType(T.StringType()))
 def _parse_literal(texts: pd.Series) -> pd.Series:
     return texts.map(lambda t: None if t is None else parse_literal_text(t))
 
