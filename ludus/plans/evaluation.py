@@ -13,7 +13,7 @@ from ludus.operators.ranking import blocked_top_n
 from ludus.operators.retrieval import latest_user_vectors
 from ludus.plans.serving import VECTOR_CTES_SQL, Serving
 from ludus.plans.training import STAGE_CTES_SQL
-from ludus.session import new_run_dir, scratch_root
+from ludus.session import new_run_dir
 
 
 class Evaluation(Serving):
@@ -167,8 +167,7 @@ def run_evaluation(spark: SparkSession, root: str, version: str | None = None, o
     """Evaluation job: compute the metrics once (inputs checkpointed), write the
     metrics manifest with version and timestamp, and return the gate decision."""
     job = Evaluation(spark, root, version)
-    scratch_root(spark)
-    metrics = job.metrics().checkpoint(eager=True)
+    metrics = job._cut(job.metrics())
     base = out_dir or new_run_dir(spark, "evaluation")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (metrics.withColumn("model_version", job.version).withColumn("evaluated_at", F.lit(stamp))

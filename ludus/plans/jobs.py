@@ -166,7 +166,7 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     # 4. evaluate the new vectors
     vectors = spark.read.parquet(vectors_path)
     job = RetrainedEvaluation(spark, root, vectors, new_version)
-    metrics = job.metrics().checkpoint(eager=True)
+    metrics = job._cut(job.metrics())
     metrics.coalesce(1).write.mode("overwrite").json(f"{base}/metrics")
     gate = ev.deploy_gate(metrics).first()
     record("evaluate", "ok", {"metrics": f"{base}/metrics", "recall_20": gate["recall_20"], "ndcg_20": gate["ndcg_20"]})

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.operators import cleaning, features
-from ludus.session import scratch_root
+from ludus.session import new_run_dir
 from ludus.sources.tables import read_table
 
 
@@ -20,10 +20,12 @@ class Stages:
     """Stage tables of one run.
 
     Tables that many later stages reuse (transformed rows, normalized
-    interactions, the vocabularies and content features) are checkpointed
-    into the session's checkpoint folder: later plans start from the written
-    table instead of re-deriving it, which keeps plans small and avoids
-    recomputation.  ``materialize=False`` keeps everything lazy.
+    interactions, the vocabularies and content features) are written as
+    Parquet into a fresh folder under the session's checkpoint folder and
+    read back: later plans start from the written table instead of
+    re-deriving it, which keeps plans small, avoids recomputation and gives
+    the optimizer real table sizes for its broadcast decisions.
+    ``materialize=False`` keeps everything lazy.
     """
 
     def __init__(self, spark: SparkSession, root: str, tail: int = 20, materialize: bool = True):
@@ -31,12 +33,18 @@ class Stages:
         self.root = root
         self.tail = tail
         self.materialize = materialize
+        self._run_dir: str | None = None
+        self._n_cut = 0
 
     def _cut(self, df: DataFrame) -> DataFrame:
         if not self.materialize:
             return df
-        scratch_root(self.spark)
-        return df.checkpoint(eager=True)
+        if self._run_dir is None:
+            self._run_dir = new_run_dir(self.spark, "stages")
+        self._n_cut += 1
+        path = f"{self._run_dir}/t{self._n_cut}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
         return read_table(self.spark, self.root, name)

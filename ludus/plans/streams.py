@@ -35,16 +35,19 @@ def _final_played_sets(spark: SparkSession, root: str, out: str, as_of=None) ->
             .filter(F.col("expires_at") > cutoff).select("user_id", "items", "expires_at"))
 
 
-def _run_refresh(spark: SparkSession, root: str) -> str:
-    stages = Stages(spark, root)
+def _run_refresh(spark: SparkSession, root: str, with_profiles: bool = True) -> str:
     out = new_run_dir(spark, "refresh")
-    refresh.run_refresh(spark, root, out, stages.vocab, stages.content)
+    if with_profiles:
+        stages = Stages(spark, root)
+        refresh.run_refresh(spark, root, out, stages.vocab, stages.content)
+    else:
+        refresh.run_refresh(spark, root, out)
     return out
 
 
 def played_sets_stream(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
     """Per-user played sets kept by the stream, live at ``as_of`` (default: last arrival)."""
-    out = _run_refresh(spark, root)
+    out = _run_refresh(spark, root, with_profiles=False)
     return _final_played_sets(spark, root, out, as_of)
 
 

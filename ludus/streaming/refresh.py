@@ -45,10 +45,12 @@ def _write(df: DataFrame, batch_id: int, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def run_refresh(spark: SparkSession, source_root: str, out_dir: str, vocab: DataFrame, content: DataFrame,
+def run_refresh(spark: SparkSession, source_root: str, out_dir: str, vocab: DataFrame | None = None,
+                content: DataFrame | None = None,
                 max_files_per_trigger: int | None = None, available_now: bool = True,
                 processing_time: str = "5 seconds"):
-    """Run the played-set and profile refresh stream into ``out_dir``/{played_sets,profiles}."""
+    """Run the played-set (and, given vocab and content, profile refresh) stream into
+    ``out_dir``/{played_sets,profiles}."""
     events = read_stream_table(spark, source_root, "game_events", max_files_per_trigger)
     valid = ev.valid_events(events)
     updates = played_sets(valid)
@@ -57,7 +59,8 @@ def run_refresh(spark: SparkSession, source_root: str, out_dir: str, vocab: Data
         batch = batch.persist()
         try:
             _write(batch, batch_id, f"{out_dir}/played_sets")
-            _write(profile_rows(batch, vocab, content), batch_id, f"{out_dir}/profiles")
+            if vocab is not None and content is not None:
+                _write(profile_rows(batch, vocab, content), batch_id, f"{out_dir}/profiles")
         finally:
             batch.unpersist()
 
