@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.functions import pandas_udf
 
 from ludus.functions.text import as_column
+from ludus.session import ship_by_value
+
+ship_by_value(__name__)
 
 
 def dot(a, b) -> Column:
@@ -29,7 +36,32 @@ def to_float_array(a) -> Column:
     return F.transform(as_column(a), lambda x: x.cast("float"))
 
 
+def scatter_dense(indices: pd.Series, values: pd.Series, size: int) -> pd.Series:
+    """Rows of (indices, values) lists scattered into dense rows of ``size`` zeros-filled doubles."""
+    n = len(indices)
+    out = np.zeros((n, size), dtype=np.float64)
+    lengths = np.fromiter((0 if x is None else len(x) for x in indices), dtype=np.int64, count=n)
+    if lengths.sum():
+        rows = np.repeat(np.arange(n), lengths)
+        cols = np.concatenate([np.asarray(x, dtype=np.int64) for x in indices if x is not None and len(x)])
+        vals = np.concatenate([np.asarray(v, dtype=np.float64) for x, v in zip(indices, values)
+                               if x is not None and len(x)])
+        out[rows, cols] = vals
+    return pd.Series(list(out))
+
+
+def _dense_udf(size: int):
+    @pandas_udf(T.ArrayType(T.DoubleType()))
+    def dense(indices: pd.Series, values: pd.Series) -> pd.Series:
+        return scatter_dense(indices, values, size)
+    return dense
+
+
 def dense_from_entries(entries, size: int) -> Column:
-    """Dense array of ``size`` doubles from an array of (idx, value) structs; absent slots are 0."""
-    m = F.map_from_entries(as_column(entries))
-    return F.transform(F.sequence(F.lit(0), F.lit(size - 1)), lambda i: F.coalesce(F.try_element_at(m, i), F.lit(0.0)))
+    """Dense array of ``size`` doubles from an array of (idx, value) structs; absent slots are 0.
+
+    The scatter runs on Arrow batches in NumPy: one vectorized assignment per
+    batch instead of a per-slot lookup.
+    """
+    e = as_column(entries)
+    return _dense_udf(size)(e.getField("feature_idx"), e.getField("value"))

@@ -116,12 +116,11 @@ def item_meta(vocab: DataFrame, n_tags: int = 20) -> DataFrame:
 
 def content_embeddings(vocab: DataFrame, content: DataFrame) -> DataFrame:
     """Unit-length 320-value multi-hot vector per item; an item without features is all zeros."""
-    feats = content.groupBy("item_idx").agg(F.collect_set("feature_idx").alias("f"))
-    joined = vocab.select("item_idx", "item_name").join(feats, "item_idx", "left")
-    inv = F.lit(1.0) / F.sqrt(F.greatest(F.coalesce(F.size("f"), F.lit(0)), F.lit(1)).cast("double"))
-    vec = F.transform(F.sequence(F.lit(0), F.lit(N_CONTENT - 1)),
-                      lambda j: F.when(F.coalesce(F.array_contains("f", j), F.lit(False)), inv).otherwise(F.lit(0.0)))
-    return joined.select("item_idx", "item_name", to_float_array(vec).alias("vector"))
+    feats = content.groupBy("item_idx").agg(F.collect_list(F.struct("feature_idx", "value")).alias("e"))
+    unit = feats.select("item_idx", F.transform("e", lambda x: F.struct(
+        x["feature_idx"].alias("feature_idx"), (F.lit(1.0) / F.sqrt(F.size("e").cast("double"))).alias("value"))).alias("e"))
+    joined = vocab.select("item_idx", "item_name").join(unit, "item_idx", "left")
+    return joined.select("item_idx", "item_name", to_float_array(dense_from_entries("e", N_CONTENT)).alias("vector"))
 
 
 def popularity(interactions: DataFrame, n: int = 50) -> DataFrame:

@@ -52,7 +52,7 @@ def safe_parse_lists(spark: SparkSession, root: str) -> DataFrame:
     return rendered.select("line_no", "r.field", safe_parse("r.text").alias("parsed"))
 
 
-WEB_CATALOG_SQL = r"""
+WEB_CATALOG_CTE_SQL = r"""
 WITH base AS (
   SELECT *, coalesce(nullif(app_name, ''), nullif(title, '')) AS name,
          lower(trim(price)) AS s,
@@ -74,20 +74,20 @@ web AS (
 )
 """
 
-BUILD_WEB_CATALOG_SQL = WEB_CATALOG_SQL + "SELECT * FROM web"
+BUILD_WEB_CATALOG_SQL = WEB_CATALOG_CTE_SQL + "SELECT * FROM web"
 
-GENRE_FACETS_SQL = WEB_CATALOG_SQL + """
+GENRE_FACETS_SQL = WEB_CATALOG_CTE_SQL + """
 SELECT genre, count(*) AS n FROM (SELECT unnest(genres) AS genre FROM web) WHERE genre IS NOT NULL GROUP BY genre
 """
 
-TITLE_LOOKUP_SQL = WEB_CATALOG_SQL + """
+TITLE_LOOKUP_SQL = WEB_CATALOG_CTE_SQL + """
 SELECT q.query, w.line_no, w.id, w.price_amount, w.price_label
 FROM (SELECT DISTINCT item_name AS query FROM game_events) q
 LEFT JOIN (SELECT * FROM web QUALIFY row_number() OVER (PARTITION BY app_name ORDER BY line_no) = 1) w
   ON w.app_name = q.query
 """
 
-PRICE_LABEL_SQL = WEB_CATALOG_SQL + """
+PRICE_LABEL_SQL = WEB_CATALOG_CTE_SQL + """
 SELECT line_no,
        CASE WHEN price_amount IS NOT NULL THEN '$' || printf('%.2f', round(price_amount, 2))
             WHEN lower(price_label) LIKE '%free%' THEN 'Free' ELSE price_label END AS label
