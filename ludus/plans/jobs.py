@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +26,7 @@ from ludus.plans import events as event_plans
 from ludus.plans.evaluation import Evaluation, run_evaluation
 from ludus.plans.pairs import PairStages
 from ludus.plans.serving import Serving
-from ludus.session import new_run_dir
+from ludus.session import list_files, new_run_dir
 from ludus.sources.tables import read_table
 
 FAMILIES = ["item_embedding", "item_meta", "similar", "user_vector", "played", "popular"]
@@ -186,16 +187,26 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
 
 
 def artifact_inventory(spark: SparkSession, root: str, artifact_dir: str | None = None) -> DataFrame:
-    """Every artifact file with its size and MD5 checksum, read in parallel.
+    """Every artifact file with its size and MD5 checksum.
 
-    Without ``artifact_dir`` the feature-store tables are published into a
-    fresh folder first and that folder is listed.
+    The file list comes from the file system's listing (so empty marker files
+    count too); checksums of the contents are computed in parallel by the
+    binary-file reader.  Without ``artifact_dir`` the feature-store tables
+    are published into a fresh folder first and that folder is listed.
     """
     folder = artifact_dir
     if folder is None:
         folder = new_run_dir(spark, "artifacts")
         publish_feature_store(spark, root, out_dir=folder)
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
-             .select("path", "length", F.md5("content").alias("md5")))
-    rel = F.regexp_replace("path", "^.*?" + folder.split(":", 1)[-1].rstrip("/") + "/", "")
-    return files.select(rel.alias("file"), F.col("length").alias("size_bytes"), "md5")
+    listing = spark.createDataFrame(list_files(spark, folder), "path string, size_bytes long")
+    sums = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+            .select("path", F.md5("content").alias("md5")))
+    files = listing.join(sums, "path", "left")
+    empty_md5 = F.md5(F.lit("").cast("binary"))
+    # path relative to the listed folder: everything after the folder's own name
+    relative = F.regexp_extract("path", "/" + re.escape(_last_dir(folder)) + "/(.*)$", 1)
+    return files.select(relative.alias("file"), "size_bytes", F.coalesce("md5", empty_md5).alias("md5"))
+
+
+def _last_dir(folder: str) -> str:
+    return folder.rstrip("/").rsplit("/", 1)[-1]

@@ -104,10 +104,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
     """Read table ``name`` under ``root`` as a file stream with its declared schema.
 
-    New files named like the table that land in ``root`` are picked up by later
-    micro-batches; ``max_files_per_trigger`` bounds the size of one batch.
+    New files named like the table (``<name>*.parquet``) that land in ``root``
+    are picked up by later micro-batches; ``max_files_per_trigger`` bounds the
+    size of one batch.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(root)
