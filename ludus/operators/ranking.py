@@ -114,7 +114,7 @@ def grouped_top_n(left: DataFrame, right: DataFrame, groups: list[str], n: int |
 
 
 def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col: str | None = None,
-                  exclude_self: bool = False, right_block_rows: int = 4096,
+                  exclude_self: bool = False, right_block_rows: int = 16384,
                   left_blocks: int | None = None) -> DataFrame:
     """Best right rows per left row by inner product, exactly.
 

@@ -93,3 +93,15 @@ SELECT line_no,
             WHEN lower(price_label) LIKE '%free%' THEN 'Free' ELSE price_label END AS label
 FROM web
 """
+
+
+def catalog_build_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Lines read, records written and lines skipped by the web catalog build."""
+    raw = read_table(spark, root, "game_catalog")
+    return cat.catalog_build_counts(raw, cat.build_web_catalog(raw))
+
+
+CATALOG_BUILD_COUNTS_SQL = WEB_CATALOG_CTE_SQL + """
+SELECT (SELECT count(*) FROM game_catalog) AS lines_read, (SELECT count(*) FROM web) AS records_written,
+       (SELECT count(*) FROM game_catalog) - (SELECT count(*) FROM web) AS lines_skipped
+"""

@@ -138,3 +138,5 @@ SELECT n.user_id, CAST(list_concat(d.sl, [n.n::DOUBLE, n.n::DOUBLE]) AS FLOAT[])
        (SELECT max(received_at) FROM valid v WHERE v.user_id = n.user_id) AS refreshed_at
 FROM n JOIN dense d USING (user_id)
 """
+
+PLAYED_SETS_BATCH_SQL = PLAYED_SETS_STREAM_SQL

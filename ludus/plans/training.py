@@ -305,3 +305,11 @@ SELECT u.user_id,
        coalesce(t.raw_total, 0) AS raw_total, coalesce(t.raw_count, 0) AS raw_count
 FROM users u LEFT JOIN totals t USING (user_id) JOIN prof p USING (user_id)
 """
+
+LIBRARY_QUARANTINE_SQL = """
+SELECT line_no, user_id,
+       CASE WHEN items IS NULL THEN 'null item list' ELSE 'null item_id' END AS reason,
+       CAST(list_position(list_transform(items, lambda x: x.item_id IS NULL), true) - 1 AS INTEGER) AS at_position
+FROM user_libraries
+WHERE items IS NULL OR list_position(list_transform(items, lambda x: x.item_id IS NULL), true) IS NOT NULL
+"""
