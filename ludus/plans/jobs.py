@@ -17,16 +17,22 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludus.operators import catalog as cat
+from ludus.operators import cleaning
 from ludus.operators import evaluation as ev
 from ludus.operators import experiments as ex
 from ludus.operators import features
 from ludus.operators import learning as lr
+from ludus.operators import pairs as pr
 from ludus.operators import retention as rn
+from ludus.operators.retrieval import latest_user_vectors
 from ludus.plans import events as event_plans
 from ludus.plans.evaluation import Evaluation, run_evaluation
 from ludus.plans.pairs import PairStages
 from ludus.plans.serving import Serving
-from ludus.session import list_files, new_run_dir
+from ludus.plans.stages import Stages
+from ludus.plans.training import TRANSFORMED_COLUMNS, stage_row_counts
+from ludus.session import list_files, new_run_dir, path_exists
 from ludus.sources.tables import read_table
 
 FAMILIES = ["item_embedding", "item_meta", "similar", "user_vector", "played", "popular"]
@@ -210,3 +216,82 @@ def artifact_inventory(spark: SparkSession, root: str, artifact_dir: str | None
 
 def _last_dir(folder: str) -> str:
     return folder.rstrip("/").rsplit("/", 1)[-1]
+
+
+def run_cleaning(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> dict:
+    """Cleaning and feature jobs: quarantine, merged table (reused when it already
+    exists), transformed table, 80/20 split tables and the stage row counts manifest."""
+
+    st = Stages(spark, root, materialize=False)
+    st.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    merged_path = f"{out_dir}/merged"
+    reused = path_exists(spark, merged_path)
+    if not reused:
+        st.merged.write.parquet(merged_path)
+    merged = spark.read.parquet(merged_path)
+    transformed = cleaning.transform_rows(merged, st.tail)
+    transformed.write.mode("overwrite").parquet(f"{out_dir}/transformed")
+    transformed = spark.read.parquet(f"{out_dir}/transformed")
+    split = cleaning.split_train_test(transformed, seed)
+    for part in ("train", "test"):
+        (split.filter(F.col("split") == part).select(*TRANSFORMED_COLUMNS)
+         .write.mode("overwrite").parquet(f"{out_dir}/{part}"))
+    counts = {r["stage"]: r["n_rows"] for r in stage_row_counts(spark, root).collect()}
+    write_json_record(spark, {"stage_row_counts": counts, "merged_reused": reused, "at": _now()},
+                      f"{out_dir}/manifest")
+    return {"merged_reused": reused, **counts}
+
+
+def run_features(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Stage one to three tables: items, vocabularies, content features, user vectors."""
+    st = Serving(spark, root)
+    tables = {"items": st.items, "item_vocabulary": st.vocab, "feature_vocabularies": st.feature_vocab,
+              "content_features": st.content, "user_profiles": st.profiles, "played_sets": st.played}
+    for name, df in tables.items():
+        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    return {name: spark.read.parquet(f"{out_dir}/{name}").count() for name in tables}
+
+
+def run_pairs(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> dict:
+    """Stage four: the training pair table written in a seeded shuffle order, with label counts logged."""
+    st = PairStages(spark, root)
+    st.pairs.withColumn("_order", pr.shuffle_key(seed)).orderBy("_order").drop("_order") \
+        .write.mode("overwrite").parquet(f"{out_dir}/training_pairs")
+    counts = pr.pair_counts(spark.read.parquet(f"{out_dir}/training_pairs")).first().asDict()
+    write_json_record(spark, {"pair_counts": counts, "at": _now()}, f"{out_dir}/pairs_manifest")
+    return counts
+
+
+def run_serving_tables(spark: SparkSession, root: str, out_dir: str, version: str | None = None) -> dict:
+    """Similarity and recommendation tables of one version, under ``version=<tag>`` folders."""
+    sv = Serving(spark, root, version)
+    tag = _version_text(sv)
+    sv.similar().write.mode("overwrite").parquet(f"{out_dir}/similar_items/version={tag}")
+    sv.recommendations().write.mode("overwrite").parquet(f"{out_dir}/recommendations/version={tag}")
+    return {"version": tag,
+            "similar_rows": spark.read.parquet(f"{out_dir}/similar_items/version={tag}").count(),
+            "recommendation_rows": spark.read.parquet(f"{out_dir}/recommendations/version={tag}").count()}
+
+
+def run_web_catalog(spark: SparkSession, root: str, out_dir: str) -> dict:
+    """Catalog build job: records sorted by name (root Unicode collation, then line), with counts."""
+    raw = read_table(spark, root, "game_catalog")
+    web = cat.build_web_catalog(raw)
+    web.orderBy(*cat.name_order()).write.mode("overwrite").parquet(f"{out_dir}/web_catalog")
+    counts = cat.catalog_build_counts(raw, spark.read.parquet(f"{out_dir}/web_catalog")).first().asDict()
+    write_json_record(spark, {**counts, "at": _now()}, f"{out_dir}/catalog_manifest")
+    return counts
+
+
+def run_snapshot(spark: SparkSession, root: str, out_dir: str, as_of: str | None = None,
+                 retention_days: int = 90) -> dict:
+    """Daily user-vector snapshot: write (replace) partition ``dt=as_of``, then purge
+    snapshot partitions older than the retention period."""
+    rows = rn.snapshot_rows(latest_user_vectors(read_table(spark, root, "user_embeddings")), as_of)
+    path = f"{out_dir}/user_vector_snapshots"
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
+    parts = spark.read.parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
+    day = F.lit(as_of).cast("date") if as_of else parts.agg(F.max("dt")).scalar()
+    plan = rn.retention_plan(parts, day, retention_days)
+    deleted = rn.purge_partitions(spark, path, plan)
+    return {"partitions": parts.count(), "purged": len(deleted)}

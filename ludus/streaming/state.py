@@ -54,9 +54,19 @@ ADMISSION_STATE = T.StructType([T.StructField("accepted_us", T.ArrayType(T.LongT
                                 T.StructField("accepted_ids", T.ArrayType(T.StringType()))])
 
 
-def _ordered(frames: Iterator[pd.DataFrame]) -> pd.DataFrame:
-    pdf = pd.concat(list(frames), ignore_index=True)
-    return pdf.sort_values(["t_us", "ms", "seq"], kind="mergesort")
+def _ordered(frames: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray]:
+    """Columns of one key's rows as arrays, copies of a msg_id dropped, sorted by (time, stream id)."""
+    chunks = list(frames)
+    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
+    arrays = {c: pdf[c].to_numpy() for c in set(columns) | {"t_us", "ms", "seq", "msg_id"}}
+    order = np.lexsort((arrays["seq"], arrays["ms"], arrays["t_us"]))
+    arrays = {c: a[order] for c, a in arrays.items()}
+    if len(order) > 1:
+        _, first = np.unique(arrays["msg_id"], return_index=True)
+        if len(first) < len(order):
+            keep = np.sort(first)
+            arrays = {c: a[keep] for c, a in arrays.items()}
+    return arrays
 
 
 def played_sets_update(ttl_days: int = 30):
@@ -68,9 +78,8 @@ def played_sets_update(ttl_days: int = 30):
             items = set(items_list or [])
         else:
             items, expires, last = set(), None, None
-        pdf = _ordered(frames).drop_duplicates("msg_id")
-        for t, name, played in zip(pdf["t_us"].to_numpy(), pdf["item_name"].to_numpy(), pdf["played"].to_numpy()):
-            t = int(t)
+        rows = _ordered(frames, ["item_name", "played"])
+        for t, name, played in zip(rows["t_us"].tolist(), rows["item_name"].tolist(), rows["played"].tolist()):
             last = t if last is None else max(last, t)
             if not played:
                 continue
@@ -94,9 +103,8 @@ def admission_update(limit: int = 100, window_seconds: int = 60):
         else:
             accepted, accepted_ids = [], []
         rejected = []
-        pdf = _ordered(frames).drop_duplicates("msg_id")
-        for msg_id, t in zip(pdf["msg_id"].to_numpy(), pdf["t_us"].to_numpy()):
-            t = int(t)
+        rows = _ordered(frames, [])
+        for msg_id, t in zip(rows["msg_id"].tolist(), rows["t_us"].tolist()):
             keep = [i for i, a in enumerate(accepted) if t - a < window]
             accepted = [accepted[i] for i in keep]
             accepted_ids = [accepted_ids[i] for i in keep]
