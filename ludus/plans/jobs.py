@@ -290,8 +290,11 @@ def run_snapshot(spark: SparkSession, root: str, out_dir: str, as_of: str | None
     rows = rn.snapshot_rows(latest_user_vectors(read_table(spark, root, "user_embeddings")), as_of)
     path = f"{out_dir}/user_vector_snapshots"
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
-    parts = spark.read.parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
+    written = spark.read.schema("user_id string, model_version string, embedding array<float>, dt date").parquet(path)
+    parts = written.groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
     day = F.lit(as_of).cast("date") if as_of else parts.agg(F.max("dt")).scalar()
-    plan = rn.retention_plan(parts, day, retention_days)
+    # one row per day: the plan is read before any partition is deleted
+    plan = spark.createDataFrame(rn.retention_plan(parts, day, retention_days).collect(),
+                                 "dt date, n_rows long, kept boolean")
     deleted = rn.purge_partitions(spark, path, plan)
-    return {"partitions": parts.count(), "purged": len(deleted)}
+    return {"partitions": plan.count(), "purged": len(deleted)}

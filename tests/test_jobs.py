@@ -48,9 +48,10 @@ def test_retention_purge_deletes_only_old_partitions(spark, small):
 
 def test_snapshot_replaces_day_and_purges_old_days(spark, small, tmp_path):
     out = str(tmp_path / "snap")
-    jobs.run_snapshot(spark, small, out, as_of="2026-01-01")
-    first = jobs.run_snapshot(spark, small, out)
-    again = jobs.run_snapshot(spark, small, out)
-    assert first == again
+    jobs.run_snapshot(spark, small, out, as_of="2026-03-20")
+    first = jobs.run_snapshot(spark, small, out, retention_days=20)
+    again = jobs.run_snapshot(spark, small, out, retention_days=20)
+    assert first == {"partitions": 2, "purged": 1}
+    assert again == {"partitions": 1, "purged": 0}
     days = {str(r["dt"]) for r in spark.read.parquet(f"{out}/user_vector_snapshots").select("dt").distinct().collect()}
-    assert "2026-01-01" not in days and len(days) == 1
+    assert "2026-03-20" not in days and len(days) == 1
