@@ -2,8 +2,8 @@
 
 Text that cannot be a Python literal (the common case, such as
 ``Action, RPG``) is handled by native column expressions; only values that
-start like a literal go through an Arrow-batched pandas UDF that evaluates
-them with ``ast.literal_eval``.
+start like a literal are passed to an Arrow-batched pandas UDF that
+evaluates them with ``ast.literal_eval`` (other rows reach it as nulls).
 """
 
 from __future__ import annotations
@@ -50,5 +50,5 @@ def safe_parse(c) -> Column:
     trimmed = F.trim(v)
     plain = F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.array(trimmed))
     return (F.when(v.isNull(), F.array().cast("array<string>"))
-            .when(v.rlike(LITERAL_START), _parse_literal(v))
+            .when(v.rlike(LITERAL_START), _parse_literal(F.when(v.rlike(LITERAL_START), v)))
             .otherwise(plain))
