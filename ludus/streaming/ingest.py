@@ -3,10 +3,12 @@
 Each micro-batch is validated; valid events go to the events table and
 invalid ones, with their first failing check, to the dead-letter table.
 Redeliveries are dropped inside the batch and against what earlier batches
-already wrote (an anti-join on msg_id restricted to the batch's arrival
-days), so no unbounded dedupe state is kept.  Batch output lands in a folder
-named by the batch id and is overwritten if the batch is replayed after a
-failure: a restart from the checkpoint neither loses nor repeats rows.
+already wrote: an anti-join on msg_id that reads only the batch's arrival
+days (both tables are partitioned by ``dt`` and ``batch_id``), so no
+unbounded dedupe state is kept and the lookup does not grow with history.
+Batch output lands in partitions named by the batch id and is overwritten if
+the batch is replayed after a failure: a restart from the checkpoint neither
+loses nor repeats rows.
 """
 
 from __future__ import annotations
@@ -19,29 +21,30 @@ from ludus.session import path_exists
 from ludus.sources.tables import read_stream_table
 
 
-def _existing_ids(spark: SparkSession, path: str, batch_id: int, days: DataFrame) -> DataFrame | None:
-    if not path_exists(spark, path):
+def _existing_ids(spark: SparkSession, path: str, batch_id: int, days: list) -> DataFrame | None:
+    """msg_ids earlier batches wrote on the given days (partition pruning on ``dt``)."""
+    if not path_exists(spark, path) or not days:
         return None
-    done = (spark.read.parquet(path).filter(F.col("batch_id") != batch_id)
-            .join(days, "dt", "left_semi").select("msg_id"))
-    return done
+    return (spark.read.parquet(path).filter(F.col("dt").isin(days) & (F.col("batch_id") != batch_id))
+            .select("msg_id"))
 
 
 def write_batch(batch: DataFrame, batch_id: int, valid_path: str, dead_path: str) -> None:
     spark = batch.sparkSession
-    fresh = ev.distinct_events(batch).withColumn("dt", ev.utc_date("received_at"))
-    days = fresh.select("dt").distinct()
-    for path in (valid_path, dead_path):
-        seen = _existing_ids(spark, path, batch_id, days)
-        if seen is not None:
-            fresh = fresh.join(seen, "msg_id", "left_anti")
-    fresh = fresh.persist()
+    fresh = ev.distinct_events(batch).withColumn("dt", ev.utc_date("received_at")).persist()
     try:
-        valid = ev.valid_events(fresh).withColumn("dt", ev.utc_date("received_at"))
-        dead = ev.dead_letters(fresh).withColumn("dt", ev.utc_date("received_at"))
+        # the arrival days of one micro-batch: a short list
+        days = [r["dt"] for r in fresh.select("dt").distinct().collect()]
+        kept = fresh
+        for path in (valid_path, dead_path):
+            seen = _existing_ids(spark, path, batch_id, days)
+            if seen is not None:
+                kept = kept.join(seen, "msg_id", "left_anti")
+        valid = ev.valid_events(kept).withColumn("dt", ev.utc_date("received_at"))
+        dead = ev.dead_letters(kept).withColumn("dt", ev.utc_date("received_at"))
         for df, path in ((valid, valid_path), (dead, dead_path)):
             (df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
+             .option("partitionOverwriteMode", "dynamic").partitionBy("dt", "batch_id").parquet(path))
     finally:
         fresh.unpersist()
 
