@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ludus.functions.hashing import sha256_mod
 from ludus.functions.text import utc_timestamp
+from ludus.operators.ranking import exact_percentiles
 
 REGISTRY_COLUMNS = ["name", "control_model", "treatment_model", "traffic_fraction", "status", "created_at", "winner"]
 LOG_COLUMNS = REGISTRY_COLUMNS + ["written_at"]
@@ -61,11 +62,16 @@ def accepted_metrics(metrics: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def summarize(values: DataFrame) -> DataFrame:
-    """Mean, population std, count, median and 95th percentile per (experiment, group, metric)."""
-    return (values.groupBy("experiment", "group_name", "metric")
-            .agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
-                 F.count(F.lit(1)).alias("n"),
-                 F.percentile("value", 0.5).alias("p50"), F.percentile("value", 0.95).alias("p95")))
+    """Mean, population std, count, median and 95th percentile per (experiment, group, metric).
+
+    Moments are partial aggregates; the percentiles are exact and computed by
+    ``exact_percentiles``, which never holds a whole group in one task.
+    """
+    keys = ["experiment", "group_name", "metric"]
+    moments = values.groupBy(*keys).agg(F.avg("value").alias("mean"), F.stddev_pop("value").alias("std"),
+                                        F.count(F.lit(1)).alias("n"))
+    pct = exact_percentiles(values, keys, "value", [0.5, 0.95]).drop("n")
+    return moments.join(pct, keys).select(*keys, "mean", "std", "n", "p50", "p95")
 
 
 def lift(summary: DataFrame) -> DataFrame:

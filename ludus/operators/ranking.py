@@ -17,6 +17,7 @@ None of them moves a whole table, group or pair set through one task:
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -148,3 +149,56 @@ def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col
         ranked = top_n_per_group(cands, ["lkey"], [F.desc("score"), F.asc("rkey")], F.col("_limit"))
         return ranked.drop("_limit")
     return top_n_per_group(cands, ["lkey"], [F.desc("score"), F.asc("rkey")], n)
+
+
+def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
+                      accuracy: int = 10000) -> DataFrame:
+    """Exact linear-interpolation percentiles per group, without holding a group in one task.
+
+    For each q the needed 0-based ranks are floor(q * (n - 1)) and the next
+    one.  ``percentile_approx`` (mergeable summaries, rank error at most
+    n / accuracy) gives two pivots a little below and above q; the exact
+    ranks then lie among values between the pivots.  Rows below the lower
+    pivot are only counted; rows between the pivots are counted per distinct
+    value (so repeated values cost nothing) and only those few distinct values
+    are ranked.  Groups where the pivots missed (not expected) fall back to
+    Spark's exact ``percentile`` on that group alone.  Returns ``keys``,
+    ``n`` and one column ``p<q*100>`` per q.
+    """
+    eps = 4.0 / accuracy
+    probs = []
+    for q in qs:
+        probs += [max(0.0, q - eps), min(1.0, q + eps)]
+    rows = df.select(*keys, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    stats = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
+                                    F.percentile_approx("_v", probs, accuracy).alias("_piv"))
+    tagged = rows.join(stats, keys).select(*keys, "_v", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("q"), (F.col("_v") < F.col("_piv")[2 * i]).alias("below"),
+                 ((F.col("_v") >= F.col("_piv")[2 * i]) & (F.col("_v") <= F.col("_piv")[2 * i + 1])).alias("inside"))
+        for i in range(len(qs))])).alias("_t")).select(*keys, "_v", "_t.*")
+    below = tagged.groupBy(*keys, "q").agg(F.count_if("below").alias("_below"))
+    window = tagged.filter("inside").groupBy(*keys, "q", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    cum = window.withColumn("_cum", F.sum("_c").over(
+        Window.partitionBy(*keys, "q").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)))
+    cum = (cum.join(below, keys + ["q"], "left").join(stats.select(*keys, "n"), keys)
+           .withColumn("_first", F.coalesce("_below", F.lit(0)) + F.col("_cum") - F.col("_c"))
+           .withColumn("_last", F.coalesce("_below", F.lit(0)) + F.col("_cum") - 1))
+    qv = F.element_at(F.array(*[F.lit(float(q)) for q in qs]), F.col("q") + 1)
+    pos = qv * (F.col("n") - 1)
+    lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
+    picked = (cum.withColumn("_pos", pos)
+              .groupBy(*keys, "q").agg(
+                  F.first("_pos").alias("_pos"),
+                  F.max(F.when((F.col("_first") <= lo_rank) & (lo_rank <= F.col("_last")), F.col("_v"))).alias("_lo"),
+                  F.max(F.when((F.col("_first") <= hi_rank) & (hi_rank <= F.col("_last")), F.col("_v"))).alias("_hi"))
+              .withColumn("_p", F.col("_lo") + (F.col("_pos") - F.floor("_pos")) * (F.col("_hi") - F.col("_lo"))))
+    wide = picked.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == i, F.col("_p"))).alias(f"p{int(round(q * 100))}")
+                                       for i, q in enumerate(qs)])
+    out = stats.select(*keys, "n").join(wide, keys, "left")
+    names = [f"p{int(round(q * 100))}" for q in qs]
+    any_missing = functools.reduce(lambda a, b: a | b, [F.col(c).isNull() for c in names])
+    missed = out.filter(any_missing & (F.col("n") > 0)).select(*keys)
+    exact = (rows.join(missed, keys, "left_semi").groupBy(*keys)
+             .agg(*[F.percentile("_v", q).alias(f"_x{c}") for q, c in zip(qs, names)]))
+    out = out.join(exact, keys, "left")
+    return out.select(*keys, "n", *[F.coalesce(c, f"_x{c}").alias(c) for c in names])

@@ -184,3 +184,19 @@ def test_reconcile_unreadable(spark, tmp_path):
         .select(F.col("d").cast("date").alias("dt"), "expected")
     out = {str(r["dt"]): r["status"] for r in retention.reconcile(spark, manifest, str(base)).collect()}
     assert out == {"2026-03-01": "valid", "2026-03-02": "unreadable"}
+
+
+def test_exact_percentiles_match_numpy(spark):
+    from ludus.operators.ranking import exact_percentiles
+    rng = np.random.default_rng(9)
+    rows = []
+    rows += [("big", float(x)) for x in rng.lognormal(size=5000)]
+    rows += [("ties", float(x)) for x in rng.integers(0, 2, size=3000)]  # 0/1 values, heavy duplicates
+    rows += [("one", 7.0), ("two", 1.0), ("two", 4.0), ("nulls", None), ("nulls", 3.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    out = {r["g"]: r for r in exact_percentiles(df, ["g"], "v", [0.5, 0.95], accuracy=1000).collect()}
+    for g in ["big", "ties", "one", "two", "nulls"]:
+        vals = np.array([v for k, v in rows if k == g and v is not None])
+        assert out[g]["n"] == len(vals)
+        assert out[g]["p50"] == pytest.approx(np.percentile(vals, 50))
+        assert out[g]["p95"] == pytest.approx(np.percentile(vals, 95))
