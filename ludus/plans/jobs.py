@@ -32,6 +32,7 @@ from ludus.plans.pairs import PairStages
 from ludus.plans.serving import Serving
 from ludus.plans.stages import Stages
 from ludus.plans.training import TRANSFORMED_COLUMNS, stage_row_counts
+from ludus.functions.text import utc_timestamp
 from ludus.session import list_files, new_run_dir, path_exists
 from ludus.sources.tables import read_table
 
@@ -298,3 +299,21 @@ def run_snapshot(spark: SparkSession, root: str, out_dir: str, as_of: str | None
                                  "dt date, n_rows long, kept boolean")
     deleted = rn.purge_partitions(spark, path, plan)
     return {"partitions": plan.count(), "purged": len(deleted)}
+
+
+def run_popular_refresh(spark: SparkSession, root: str, out_dir: str, now: str | None = None,
+                        ttl_minutes: int = 60) -> DataFrame:
+    """Recompute the popular list and store it with its expiry (valid for ``ttl_minutes``)."""
+    st = Stages(spark, root)
+    written_at = utc_timestamp(now) if now else F.current_timestamp()
+    (st.popular.withColumn("written_at", written_at)
+     .withColumn("expires_at", written_at + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(ttl_minutes)))
+     .write.mode("overwrite").parquet(f"{out_dir}/popular"))
+    return spark.read.parquet(f"{out_dir}/popular")
+
+
+def live_popular(spark: SparkSession, out_dir: str, as_of: str | None = None, k: int = 50) -> DataFrame:
+    """The stored popular list while it is valid at ``as_of`` (empty once expired), first ``k``."""
+    at = utc_timestamp(as_of) if as_of else F.current_timestamp()
+    stored = spark.read.parquet(f"{out_dir}/popular")
+    return stored.filter((F.col("expires_at") > at) & (F.col("rank") <= k)).select("rank", "item_name", "score", "source")

@@ -55,3 +55,11 @@ def test_snapshot_replaces_day_and_purges_old_days(spark, small, tmp_path):
     assert again == {"partitions": 1, "purged": 0}
     days = {str(r["dt"]) for r in spark.read.parquet(f"{out}/user_vector_snapshots").select("dt").distinct().collect()}
     assert "2026-03-20" not in days and len(days) == 1
+
+
+def test_popular_refresh_expires_after_an_hour(spark, small, tmp_path):
+    out = str(tmp_path / "popular")
+    written = jobs.run_popular_refresh(spark, small, out, now="2026-04-30 10:00:00")
+    assert written.count() == training.popularity_top50(spark, small).count()
+    assert jobs.live_popular(spark, out, as_of="2026-04-30 10:59:59", k=6).count() == min(6, written.count())
+    assert jobs.live_popular(spark, out, as_of="2026-04-30 11:00:00").count() == 0
