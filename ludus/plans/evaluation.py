@@ -19,8 +19,8 @@ from ludus.session import new_run_dir
 class Evaluation(Serving):
     """Held-out users, their positives and the model's and the baseline's top 100."""
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        return self._cut(df)
+    def _keep(self, df: DataFrame, name: str | None = None) -> DataFrame:
+        return self._cut(df, name)
 
     @cached_property
     def holdout(self) -> DataFrame:
@@ -29,7 +29,7 @@ class Evaluation(Serving):
 
     @cached_property
     def positives(self) -> DataFrame:
-        return self._keep(ev.eval_positives(self.holdout, self.normalized, self.vocab))
+        return self._keep(ev.eval_positives(self.holdout, self.normalized, self.vocab), "eval_positives")
 
     @cached_property
     def eval_users(self) -> DataFrame:

@@ -21,15 +21,15 @@ class PairStages(Serving):
 
     @cached_property
     def hard(self) -> DataFrame:
-        return self._cut(pr.hard_negatives(self.normalized, self.vocab, self.content, self.centroid))
+        return self._cut(pr.hard_negatives(self.normalized, self.vocab, self.content, self.centroid), "hard_negatives")
 
     @cached_property
     def random(self) -> DataFrame:
-        return self._cut(pr.random_negatives(self.normalized, self.vocab))
+        return self._cut(pr.random_negatives(self.normalized, self.vocab), "random_negatives")
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return self._cut(pr.training_pairs(self.positives, self.hard, self.random))
+        return self._cut(pr.training_pairs(self.positives, self.hard, self.random), "training_pairs")
 
 
 def positive_pairs(spark: SparkSession, root: str) -> DataFrame:

@@ -6,16 +6,21 @@ nothing runs until a query result is written or collected.
 
 from __future__ import annotations
 
+import hashlib
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.operators import cleaning, features
-from ludus.session import new_run_dir
+from ludus.session import list_files, new_run_dir, path_exists
 from ludus.sources.tables import read_table
 
 
+# Stage tables written in this process: (application, root, stage, parameters, inputs) -> path
+_WRITTEN: dict[tuple, str] = {}
+
+
 class Stages:
     """Stage tables of one run.
 
@@ -25,25 +30,59 @@ class Stages:
     read back: later plans start from the written table instead of
     re-deriving it, which keeps plans small, avoids recomputation and gives
     the optimizer real table sizes for its broadcast decisions.
-    ``materialize=False`` keeps everything lazy.
+
+    Within one application a written stage table is reused by later jobs
+    on the same inputs: the key is the stage name, its parameters and a
+    fingerprint of the input files (path, size, modification time), so any
+    change of the inputs builds the stage again.  ``materialize=False``
+    keeps everything lazy; ``reuse=False`` always rebuilds.
     """
 
-    def __init__(self, spark: SparkSession, root: str, tail: int = 20, materialize: bool = True):
+    def __init__(self, spark: SparkSession, root: str, tail: int = 20, materialize: bool = True,
+                 reuse: bool = True):
         self.spark = spark
         self.root = root
         self.tail = tail
         self.materialize = materialize
+        self.reuse = reuse
         self._run_dir: str | None = None
         self._n_cut = 0
-
-    def _cut(self, df: DataFrame) -> DataFrame:
+        self._fingerprint: str | None = None
+
+    def stage_params(self) -> tuple:
+        """Parameters that change the stage tables (extended by subclasses)."""
+        return (self.tail,)
+
+    def _inputs_fingerprint(self) -> str:
+        if self._fingerprint is None:
+            files = sorted(list_files(self.spark, self.root))
+            stamp = [(p, size, self._mtime(p)) for p, size in files]
+            self._fingerprint = hashlib.sha256(repr(stamp).encode()).hexdigest()
+        return self._fingerprint
+
+    def _mtime(self, path: str) -> int:
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return int(fs.getFileStatus(hpath).getModificationTime())
+
+    def _cut(self, df: DataFrame, name: str | None = None) -> DataFrame:
         if not self.materialize:
             return df
+        key = None
+        if self.reuse and name:
+            key = (self.spark.sparkContext.applicationId, self.root, name, self.stage_params(),
+                   self._inputs_fingerprint())
+            known = _WRITTEN.get(key)
+            if known and path_exists(self.spark, f"{known}/_SUCCESS"):
+                return self.spark.read.parquet(known)
         if self._run_dir is None:
             self._run_dir = new_run_dir(self.spark, "stages")
         self._n_cut += 1
         path = f"{self._run_dir}/t{self._n_cut}"
         df.write.mode("overwrite").parquet(path)
+        if key is not None:
+            _WRITTEN[key] = path
         return self.spark.read.parquet(path)
 
     def table(self, name: str) -> DataFrame:
@@ -79,11 +118,11 @@ class Stages:
 
     @cached_property
     def transformed(self) -> DataFrame:
-        return self._cut(cleaning.transform_rows(self.merged, self.tail))
+        return self._cut(cleaning.transform_rows(self.merged, self.tail), "transformed")
 
     @cached_property
     def normalized(self) -> DataFrame:
-        return self._cut(cleaning.normalize_interactions(self.transformed))
+        return self._cut(cleaning.normalize_interactions(self.transformed), "normalized")
 
     @cached_property
     def items(self) -> DataFrame:
@@ -91,15 +130,15 @@ class Stages:
 
     @cached_property
     def vocab(self) -> DataFrame:
-        return self._cut(cleaning.item_vocabulary(self.items))
+        return self._cut(cleaning.item_vocabulary(self.items), "vocab")
 
     @cached_property
     def feature_vocab(self) -> DataFrame:
-        return self._cut(features.feature_vocabularies(self.vocab))
+        return self._cut(features.feature_vocabularies(self.vocab), "feature_vocab")
 
     @cached_property
     def content(self) -> DataFrame:
-        return self._cut(features.content_features(self.vocab, self.feature_vocab))
+        return self._cut(features.content_features(self.vocab, self.feature_vocab), "content")
 
     @cached_property
     def profiles(self) -> DataFrame:

@@ -215,3 +215,19 @@ def test_publish_feature_store_counts(spark, small):
 def test_safe_parse_lists_shape(spark, small):
     out = catalog.safe_parse_lists(spark, small)
     assert out.count() == 2 * read_table(spark, small, "game_catalog").count()
+
+
+def test_stage_tables_are_reused_only_for_unchanged_inputs(spark, small, tmp_path):
+    import shutil
+
+    from ludus.plans.stages import Stages
+    copy = tmp_path / "tables"
+    shutil.copytree(small, copy)
+    first = Stages(spark, str(copy)).normalized
+    again = Stages(spark, str(copy)).normalized
+    assert first.inputFiles() == again.inputFiles()
+    table = copy / "user_libraries.parquet"
+    table.touch()
+    rebuilt = Stages(spark, str(copy)).normalized
+    assert rebuilt.inputFiles() != first.inputFiles()
+    assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, first.collect()))
