@@ -133,12 +133,13 @@ def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col
     lcols = [F.col("key").alias("_key"), F.col("vec").alias("_vec")]
     if n_col:
         lcols.append(F.col(n_col).cast("long").alias("_n"))
+    # block ids are longs on both sides so the cogroup keys match exactly
     lrep = (left.select(*lcols)
-            .withColumn("_lb", F.pmod(F.xxhash64("_key"), F.lit(nb_l)))
-            .withColumn("_rb", F.explode(F.sequence(F.lit(0), F.lit(nb_r - 1)))))
+            .withColumn("_lb", F.pmod(F.xxhash64("_key"), F.lit(nb_l)).cast("long"))
+            .withColumn("_rb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nb_r - 1).cast("long")))))
     rrep = (right.select(F.col("key").alias("_key"), F.col("vec").alias("_vec"))
-            .withColumn("_rb", F.pmod(F.xxhash64("_key"), F.lit(nb_r)))
-            .withColumn("_lb", F.explode(F.sequence(F.lit(0), F.lit(nb_l - 1)))))
+            .withColumn("_rb", F.pmod(F.xxhash64("_key"), F.lit(nb_r)).cast("long"))
+            .withColumn("_lb", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(nb_l - 1).cast("long")))))
     schema = T.StructType([T.StructField("lkey", T.StringType()), T.StructField("rkey", T.StringType()),
                            T.StructField("score", T.DoubleType())])
     fn = _block_scores("_key", "_key", n or 0, exclude_self, bool(n_col))

@@ -8,10 +8,13 @@ row's best candidates leave the task.
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import math
+
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludus.functions.hashing import seeded_hash
 from ludus.functions.text import name_key
 from ludus.functions.vectors import dot, l2_norm
 from ludus.operators.ranking import blocked_top_n, grouped_top_n, top_n_per_group
@@ -51,32 +54,49 @@ def similar_items(items: DataFrame, n: int = 10) -> DataFrame:
                          F.col("rkey").alias("neighbor"), "score")
 
 
-def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = None, probes: int = 8,
-                         seed: int = 42) -> DataFrame:
-    """Approximate top ``n`` neighbors with an inverted-file index.
+def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = None, target_recall: float = 0.95,
+                         sample_size: int = 512, seed: int = 42) -> DataFrame:
+    """Approximate top ``n`` neighbors with an inverted-file index and a measured recall.
 
     Items are clustered with k-means (k about the square root of the item
-    count); each item is scored only against the members of its ``probes``
-    nearest clusters, inside tasks, and the exact dot product of each kept
-    pair is reported.  Work per item is about probes * n / k instead of n.
+    count).  How many nearest clusters each item must probe is chosen from
+    data: for a seeded sample of query items the exact neighbors are computed,
+    and the smallest probe count whose probed clusters hold at least
+    ``target_recall`` of those neighbors is used for every item.  Each item
+    is then scored only against members of its probed clusters, inside
+    tasks, and the exact dot product of every kept pair is reported.  On
+    strongly clustered vectors few probes suffice; on unclustered ones the
+    probe count approaches k and the cost approaches the exact search.
     """
+    spark = items.sparkSession
     n_items = items.count()
     k = clusters or max(1, min(n_items, int(round(n_items ** 0.5))))
-    vec_items = items.select("item_name", array_to_vector("embedding").alias("features"), "embedding")
-    model = KMeans(k=k, seed=seed, maxIter=20, featuresCol="features").fit(vec_items)
-    centers = model.clusterCenters()
-    spark = items.sparkSession
-    center_df = spark.createDataFrame([(str(i), [float(x) for x in c]) for i, c in enumerate(centers)],
+    vec_items = items.select("item_name", array_to_vector("embedding").alias("features"))
+    model = KMeans(k=k, seed=seed, maxIter=8, featuresCol="features").fit(vec_items)
+    # the k centers (k x dim, bounded by the square root of the item count) come from the model
+    center_df = spark.createDataFrame([(str(i), [float(x) for x in c]) for i, c in enumerate(model.clusterCenters())],
                                       "key string, vec array<double>")
-    # nearest clusters by Euclidean distance: minimize |c|^2 - 2 x.c, i.e. maximize x.c - |c|^2 / 2
+    # nearest clusters by Euclidean distance: maximize x.c - |c|^2 / 2
     center_aug = center_df.select("key", F.concat("vec", F.array(-0.5 * l2_norm("vec") * l2_norm("vec"))).alias("vec"))
     item_aug = items.select(F.col("item_name").alias("key"),
                             F.concat(F.transform("embedding", lambda x: x.cast("double")), F.array(F.lit(1.0))).alias("vec"))
-    probe = blocked_top_n(item_aug, center_aug, n=probes)
-    home = probe.filter(F.col("rank") == 1).select(F.col("lkey").alias("key"), F.col("rkey").alias("cluster"))
-    queries = (probe.select(F.col("lkey").alias("key"), F.col("rkey").alias("cluster"))
-               .join(items.select(F.col("item_name").alias("key"), F.col("embedding").alias("vec")), "key"))
-    members = home.join(items.select(F.col("item_name").alias("key"), F.col("embedding").alias("vec")), "key")
+    cluster_rank = blocked_top_n(item_aug, center_aug, n=k).select(
+        F.col("lkey").alias("item_name"), F.col("rkey").alias("cluster"), F.col("rank").alias("crank"))
+    home = cluster_rank.filter(F.col("crank") == 1).select("item_name", F.col("cluster").alias("home"))
+    side = items.select(F.col("item_name").alias("key"), F.col("embedding").alias("vec"))
+    # probe count from the recall measured on a seeded sample of queries
+    sample = (side.withColumn("_h", seeded_hash(seed, F.lit("probe-sample"), "key"))
+              .orderBy("_h", "key").limit(sample_size).drop("_h"))
+    truth = blocked_top_n(sample, side, n=n, exclude_self=True).select(
+        F.col("lkey").alias("item_name"), F.col("rkey").alias("neighbor"))
+    located = (truth.join(home.withColumnRenamed("item_name", "neighbor"), "neighbor")
+               .join(cluster_rank, ["item_name"]).filter(F.col("cluster") == F.col("home"))
+               .select("crank"))
+    needed = located.agg(F.percentile("crank", target_recall).alias("p")).first()["p"]
+    probes = int(min(k, max(1, math.ceil(needed or 1))))
+    queries = (cluster_rank.filter(F.col("crank") <= probes)
+               .select(F.col("item_name").alias("key"), "cluster").join(side, "key"))
+    members = home.select(F.col("item_name").alias("key"), F.col("home").alias("cluster")).join(side, "key")
     cands = grouped_top_n(queries, members, ["cluster"], n=n, exclude_self=True)
     ranked = top_n_per_group(cands.dropDuplicates(["lkey", "rkey"]), ["lkey"],
                              [F.desc("score"), F.asc("rkey")], n)

@@ -32,7 +32,12 @@ def test_blocked_top_n_matches_brute_force(spark):
     items[5] = items[6]  # two items with equal scores: ties go to the smaller key
     left = spark.createDataFrame([(f"u{i}", users[i].tolist()) for i in range(40)], "key string, vec array<double>")
     right = spark.createDataFrame([(f"i{j:03d}", items[j].tolist()) for j in range(90)], "key string, vec array<double>")
-    got = blocked_top_n(left, right, n=7, right_block_rows=16, left_blocks=3).collect()
+    # many partitions, no coalescing: rows of one block pair must still meet in one task
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = blocked_top_n(left, right, n=7, right_block_rows=16, left_blocks=3).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got_map = {}
     for r in got:
         got_map.setdefault(r["lkey"], []).append((r["rank"], r["rkey"]))
