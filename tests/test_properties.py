@@ -231,3 +231,20 @@ def test_stage_tables_are_reused_only_for_unchanged_inputs(spark, small, tmp_pat
     rebuilt = Stages(spark, str(copy)).normalized
     assert rebuilt.inputFiles() != first.inputFiles()
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_hard_negatives_for_users_without_content(spark):
+    from ludus.operators import pairs as pr
+    # made-up rows: user "bare" played only a game without content features
+    inter = spark.createDataFrame([("bare", "g0", 3.0), ("rich", "g1", 2.0)],
+                                  "user_id string, item_name string, interaction double")
+    vocab = spark.createDataFrame([(i, f"g{i}") for i in range(6)], "item_idx int, item_name string")
+    content = spark.createDataFrame([(1, 0, 1.0), (2, 0, 1.0), (3, 1, 1.0)], "item_idx int, feature_idx int, value double")
+    from ludus.operators.features import content_centroid
+    cen = content_centroid(inter, vocab, content)
+    neg = pr.hard_negatives(inter, vocab, content, cen).collect()
+    by_user = {}
+    for r in neg:
+        by_user.setdefault(r["user_id"], set()).add(r["item_name"])
+    assert len(by_user["bare"]) == 2 and "g0" not in by_user["bare"]
+    assert len(by_user["rich"]) == 2 and "g1" not in by_user["rich"]
