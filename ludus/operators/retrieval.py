@@ -65,8 +65,8 @@ def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = N
     ``target_recall`` of those neighbors is used for every item.  Each item
     is then scored only against members of its probed clusters, inside
     tasks, and the exact dot product of every kept pair is reported.  On
-    strongly clustered vectors few probes suffice; on unclustered ones the
-    probe count approaches k and the cost approaches the exact search.
+    strongly clustered vectors few probes suffice; when half the clusters or
+    more would be needed, the exact blocked search is cheaper and is used.
     """
     spark = items.sparkSession
     n_items = items.count()
@@ -94,6 +94,9 @@ def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = N
                .select("crank"))
     needed = located.agg(F.percentile("crank", target_recall).alias("p")).first()["p"]
     probes = int(min(k, max(1, math.ceil(needed or 1))))
+    if 2 * probes >= k:
+        # probing half the clusters or more costs as much as the exact blocked search
+        return similar_items(items, n)
     queries = (cluster_rank.filter(F.col("crank") <= probes)
                .select(F.col("item_name").alias("key"), "cluster").join(side, "key"))
     members = home.select(F.col("item_name").alias("key"), F.col("home").alias("cluster")).join(side, "key")
