@@ -55,17 +55,10 @@ class Stages:
 
     def _inputs_fingerprint(self) -> str:
         if self._fingerprint is None:
-            files = sorted(list_files(self.spark, self.root))
-            stamp = [(p, size, self._mtime(p)) for p, size in files]
+            stamp = sorted(list_files(self.spark, self.root, with_mtime=True))
             self._fingerprint = hashlib.sha256(repr(stamp).encode()).hexdigest()
         return self._fingerprint
 
-    def _mtime(self, path: str) -> int:
-        jvm = self.spark.sparkContext._jvm
-        hpath = jvm.org.apache.hadoop.fs.Path(path)
-        fs = hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return int(fs.getFileStatus(hpath).getModificationTime())
-
     def _cut(self, df: DataFrame, name: str | None = None) -> DataFrame:
         if not self.materialize:
             return df

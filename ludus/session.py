@@ -98,8 +98,9 @@ def ship_by_value(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
-    """(path, size) of every file under ``path``, from the file system's listing (metadata only)."""
+def list_files(spark: SparkSession, path: str, with_mtime: bool = False) -> list[tuple]:
+    """(path, size[, modification time]) of every file under ``path``, from the file
+    system's listing (metadata only)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -107,5 +108,6 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]]:
     out = []
     while it.hasNext():
         status = it.next()
-        out.append((status.getPath().toString(), int(status.getLen())))
+        entry = (status.getPath().toString(), int(status.getLen()))
+        out.append(entry + (int(status.getModificationTime()),) if with_mtime else entry)
     return out
