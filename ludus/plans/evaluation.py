@@ -41,7 +41,8 @@ class Evaluation(Serving):
         left = users.select(F.col("user_id").alias("key"), F.col("embedding").alias("vec"))
         right = self.items_v.select(F.col("item_name").alias("key"), F.col("embedding").alias("vec"))
         top = blocked_top_n(left, right, n=max(ev.RECALL_KS))
-        return self._keep(top.select(F.col("lkey").alias("user_id"), F.col("rkey").alias("item_name"), "rank"))
+        return self._keep(top.select(F.col("lkey").alias("user_id"), F.col("rkey").alias("item_name"), "rank"),
+                          f"eval_ranked@{self._version or ''}")
 
     @cached_property
     def popular_ranked(self) -> DataFrame:

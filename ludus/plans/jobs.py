@@ -116,6 +116,8 @@ class RetrainedEvaluation(Evaluation):
     def __init__(self, spark: SparkSession, root: str, vectors: DataFrame, version: str):
         super().__init__(spark, root, version)
         self._vectors = vectors
+        # version-level tables come from the fresh vectors, never from an earlier run
+        self.reuse = False
 
     @property
     def item_embeddings(self) -> DataFrame:

@@ -44,10 +44,13 @@ class Serving(Stages):
         return rt.version_users(self.latest, self.item_embeddings, self.version)
 
     def similar(self) -> DataFrame:
-        return rt.similar_items(self.items_v, 10)
+        """Similarity table of the version (a stage table, built once per inputs and version)."""
+        return self._cut(rt.similar_items(self.items_v, 10), f"similar_items@{self._version or ''}")
 
     def candidates(self) -> DataFrame:
-        return rt.candidates(self.users_v, self.items_v, 3 * self.count)
+        """Candidate lists of the version (a stage table, built once per inputs, version and count)."""
+        return self._cut(rt.candidates(self.users_v, self.items_v, 3 * self.count),
+                         f"candidates@{self._version or ''}@{self.count}")
 
     def reranked(self, cands: DataFrame | None = None) -> DataFrame:
         cands = cands if cands is not None else self.candidates()
