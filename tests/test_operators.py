@@ -205,3 +205,21 @@ def test_exact_percentiles_match_numpy(spark):
         assert out[g]["n"] == len(vals)
         assert out[g]["p50"] == pytest.approx(np.percentile(vals, 50))
         assert out[g]["p95"] == pytest.approx(np.percentile(vals, 95))
+
+
+def test_resolve_name_tiers(spark):
+    # vocabulary and queries made up for the test
+    vocab = spark.createDataFrame(
+        [(0, "Star Quest"), (1, "star quest "), (2, "Dungeon"), (3, "Dungeon Master Deluxe"), (4, "Ore")],
+        "item_idx int, item_name string")
+    queries = spark.createDataFrame(
+        [("Star Quest",), ("  STAR QUEST",), ("Master",), ("The Dungeon Master Deluxe Pack",), ("",),
+         ("zzz",), ("Core Ore",)], "query string")
+    out = {r["query"]: (r["resolved"], r["tier"]) for r in retrieval.resolve_names(queries, vocab).collect()}
+    assert out["Star Quest"] == ("Star Quest", 1)
+    assert out["  STAR QUEST"] == ("star quest ", 2)          # same key: the largest index wins
+    assert out["Master"] == ("Dungeon Master Deluxe", 3)       # query inside a name
+    assert out["The Dungeon Master Deluxe Pack"] == ("Dungeon", 3)  # names inside the query: smallest index first
+    assert out[""] == ("star quest ", 3)                       # empty query: the first key's name
+    assert out["zzz"] == (None, None)
+    assert out["Core Ore"] == ("Ore", 3)
