@@ -27,7 +27,7 @@ SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 # The published split pattern of byte-level BPE vocabularies.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-MAX_CHUNKS = 1_000_000
+MAX_CHUNKS = 400_000        # chunks of a generation; a worker keeps two
 MAX_PAIRS = 4_000_000
 NEVER = 1 << 60
 
@@ -43,8 +43,8 @@ def byte_characters() -> dict[str, int]:
 class ByteBpe:
     """Encoder and decoder of one byte-level tokenizer file (``.json``).
 
-    Strings of special tokens inside a text become those tokens.  Memory is bounded: the
-    caches of chunks and token pairs start anew when they are full.
+    Strings of special tokens inside a text become those tokens.  Memory is bounded: of the
+    chunks met, those of the current and the last generation are kept.
     """
 
     def __init__(self, path: str):
@@ -87,6 +87,8 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.pairs: dict[tuple[int, int], bool] = {}
         self.chunks: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.packed = [i.to_bytes(4, "little") for i in range(size)]
 
     def _apart(self, left: int, right: int, until: int = NEVER) -> bool:
         """True if no merge before rank ``until`` joins bytes of ``left`` with bytes of ``right``.
@@ -135,8 +137,10 @@ class ByteBpe:
         return ids[::-1]
 
     def _chunk(self, chunk: str) -> bytes:
-        ids = [i for word in PRE_TOKEN.findall(chunk) for i in self._word(word.encode().decode("latin-1"))]
-        return b"".join(i.to_bytes(4, "little") for i in ids)
+        letters = chunk[1:] if chunk[0] == " " else chunk
+        words = [chunk] if letters.isalpha() else PRE_TOKEN.findall(chunk)
+        ids = [i for word in words for i in self._word(word.encode().decode("latin-1"))]
+        return b"".join(map(self.packed.__getitem__, ids))
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text as little-endian 32-bit integers."""
@@ -151,10 +155,11 @@ class ByteBpe:
             return b"".join(map(known.__getitem__, chunks))
         except KeyError:
             if len(known) >= MAX_CHUNKS:
-                known.clear()
+                self.older, self.chunks = known, {}
+                known = self.chunks
             for chunk in chunks:
                 if chunk not in known:
-                    known[chunk] = self._chunk(chunk)
+                    known[chunk] = self.older.get(chunk) or self._chunk(chunk)
             return b"".join(map(known.__getitem__, chunks))
 
     def decode(self, ids: list[int]) -> str:

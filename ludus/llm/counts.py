@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludus.llm.common import replace_column, ship_package, tokenizer_path
-from ludus.llm.words import MAX_WORDS, split_words, texts_of, word_tokenizer
+from ludus.llm.words import split_words, texts_of, word_tokenizer
 
 FREQUENT_WORDS = 32_768     # size of the broadcast table; words of it have at most WORD_CHARS characters
 WORD_CHARS = 32
+MAX_WORDS = 500_000         # words a worker keeps besides
 COUNTED_WORDS = 200_000     # words a task counts at a time; the rarest half goes when there are more
 
 

@@ -59,8 +59,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     Filters on ``doc_id`` reach the row indexes and Bloom filters.
     """
     files = spark.read.schema(COLUMNS + ", file int").orc(path)
-    totals = files.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))   # one row per file
+    # One row of 16 bytes per file, so this side is small enough to broadcast at any size.
+    totals = files.groupBy("file").agg(F.sum("n_tokens").alias("tokens"))
     before = Window.orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("file", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    return files.join(bases, "file").select(
+    return files.join(F.broadcast(bases), "file").select(
         "doc_id", (F.col("base") + F.col("file_start")).alias("start"), "n_tokens", "ids")

@@ -19,7 +19,7 @@ from ludus.llm.bpe import SPACE, byte_characters
 
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a worker per core already
 
-MAX_WORDS = 1_000_000
+MAX_WORDS = 400_000         # words of a generation; a worker keeps two
 # str.split() also splits at these, which are no white space for a tokenizer.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 BLANKS = re.compile(f"[{SPACE}]+")
@@ -36,7 +36,7 @@ class WordTokenizer:
     """Word-wise encoder for one tokenizer file (``.json``).
 
     The file must drop white space between tokens, as word-level BPE does; others raise a
-    ValueError.  The cache of words starts anew when it is full.
+    ValueError.  Of the words met, those of the current and the last generation are kept.
     """
 
     def __init__(self, path: str):
@@ -48,6 +48,7 @@ class WordTokenizer:
         if self.encode_word("a b") != self.encode_word("a") + self.encode_word("b"):
             raise ValueError(f"{path}: its tokens depend on white space")
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.parts: dict[str, bytes] = {}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         spec = json.loads(self.tokenizer.to_str())
@@ -83,11 +84,12 @@ class WordTokenizer:
             return b"".join(map(known.__getitem__, words))
         except KeyError:
             if len(known) >= MAX_WORDS:
-                known.clear()
+                self.older, self.words = known, {}
+                known = self.words
                 self.parts.clear()
             for word in words:
                 if word not in known:
-                    known[word] = self._new_word(word)
+                    known[word] = self.older.get(word) or self._new_word(word)
             return b"".join(map(known.__getitem__, words))
 
 
