@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludus.llm.common import replace_column, ship_package, tokenizer_path
+from ludus.llm.common import replace_column, ship_package, tokenizer_path, written
 from ludus.llm.words import split_words, texts_of, word_tokenizer
 
 FREQUENT_WORDS = 32_768     # size of the broadcast table; words of it have at most WORD_CHARS characters
 WORD_CHARS = 32
+STEPS = 8                   # histogram steps for each doubling of a word's count
 MAX_WORDS = 500_000         # words a worker keeps besides
 COUNTED_WORDS = 200_000     # words a task counts at a time; the rarest half goes when there are more
 
 
 def frequent_words(df: DataFrame, text: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
-    """About the ``size`` most frequent short words of all texts, most frequent first.
+    """The most frequent short words of all texts, at most ``size`` of them.
 
     Each task sends only its own ``size`` leading words with their counts.
     """
@@ -42,9 +43,17 @@ def frequent_words(df: DataFrame, text: str = "text", size: int = FREQUENT_WORDS
         yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()),
                                           pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
 
-    counts = df.select(F.col(f"`{text}`")).mapInArrow(count, "word string, n long")
-    top = counts.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(size)
-    return [r.word for r in top.collect()]
+    counts = written(df.select(F.col(f"`{text}`")).mapInArrow(count, "word string, n long")
+                     .groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
+    # A histogram of a few hundred steps gives the count from which on at most ``size`` words are left.
+    step = F.floor(F.log2("n") * STEPS)
+    left, lowest = size, None
+    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        left -= r["count"]
+        if left < 0:
+            break
+        lowest = r.step
+    return [] if lowest is None else [r.word for r in counts.filter(step >= lowest).select("word").collect()]
 
 
 class TokenCounts(dict):

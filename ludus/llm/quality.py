@@ -19,7 +19,8 @@ from pyspark.sql import types as T
 from ludus.llm.common import replace_column, written
 from ludus.llm.words import texts_of
 
-FIT_ROWS = 20_000           # most labelled documents that the text model is fitted on
+FIT_ROWS = 20_000           # labelled documents that the text model is fitted on; of more, a share this large
+HASH_SPACE = 1 << 30
 THRESHOLD = 0.5             # documents rated lower are rejected
 RIDGE = 1.0
 LETTERS = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -77,7 +78,7 @@ def rate_documents(df: DataFrame, labels: DataFrame, host: str = "source", path:
     """(doc_id, host, path, text_quality, host_quality, path_quality, quality, keep) for every row.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; nulls are left out).  The text model is
-    fitted on at most ``fit_rows`` labelled documents, picked by a hash of their ids; every
+    fitted on about ``fit_rows`` labelled documents or all there are, picked by a hash of their ids; every
     document counts in the posteriors of its host and path.  A null text counts as empty, and
     a null host or path is a place of its own.  Without labels every document is rated 0.5
     and kept.
@@ -89,7 +90,10 @@ def rate_documents(df: DataFrame, labels: DataFrame, host: str = "source", path:
 
     docs = written(replace_column(docs, "text", "features", T.ArrayType(T.DoubleType()), make), "document-features")
     known = labels.filter("quality is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("label"))
-    sample = docs.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(fit_rows).select("features", "label").toPandas()
+    labelled = docs.join(known, "doc_id")
+    share = min(1.0, fit_rows / max(1, labelled.count()))
+    picked = F.pmod(F.xxhash64("doc_id"), F.lit(HASH_SPACE)) < int(share * HASH_SPACE)
+    sample = labelled.filter(picked).select("features", "label").toPandas()
     x = np.array(sample["features"].tolist()).reshape(-1, len(FEATURES))
     intercept, weights = fit(x, sample["label"].to_numpy(float))
 

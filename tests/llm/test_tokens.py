@@ -75,7 +75,7 @@ def test_counts_do_not_depend_on_the_frequent_words(odd_documents, tokenizers_di
     table = counts.TokenCounts(os.path.join(tokenizers_dir, WORD), counts.word_lengths(["the", "fox"], WORD))
     for text in ("the fox and the hound", "another <|endoftext|>fox", "the the the"):
         assert table.count(text) == len(library_ids(tokenizers_dir, WORD, text))
-    assert counts.frequent_words(odd_documents, size=4) == ["alpha", "beta", "delta", "gamma"]
+    assert sorted(counts.frequent_words(odd_documents, size=4)) == ["alpha", "beta", "delta", "gamma"]
 
 
 def test_differencing_balances_and_places_every_item():
