@@ -23,7 +23,7 @@ from ludus.session import ship_by_value
 ship_by_value(__name__)
 
 # Text starting like this may be a Python literal (string, number, list, tuple, dict, set, constant).
-LITERAL_START = r"^\s*([\[\(\{'\"0-9+\-.]|True|False|None)"
+LITERAL_START = r"^\s*([\[\(\{'\"0-9+\-.]|[uUbBrR]{1,2}['\"]|True|False|None)"
 
 
 def parse_literal_text(text: str) -> list[str]:
@@ -47,7 +47,7 @@ def safe_parse(c) -> Column:
     """Text value to list of strings: null -> []; literal list/tuple -> its items;
     other literal -> [value as text]; anything else -> [trimmed text] or [] when blank."""
     v = unescape_amp(as_column(c))
-    trimmed = F.trim(v)
+    trimmed = F.regexp_replace(v, r"(?U)^\s+|\s+\z", "")
     plain = F.when(trimmed == F.lit(""), F.array().cast("array<string>")).otherwise(F.array(trimmed))
     return (F.when(v.isNull(), F.array().cast("array<string>"))
             .when(v.rlike(LITERAL_START), _parse_literal(F.when(v.rlike(LITERAL_START), v)))

@@ -6,19 +6,29 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A decimal number with optional sign, fraction and exponent, as a whole string.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # The longest leading decimal number of a string.
 LEADING_DECIMAL_PATTERN = r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?)"
 # Price phrases that mean the game is free (compared lower-cased and trimmed).
 FREE_PHRASES = ["free to play", "free", "free demo", "play for free"]
 # Characters removed from a game name to make a file-safe image name.
-FILE_UNSAFE_CHARS = r"""[\\/*?:"<>|'%,]"""
+FILE_UNSAFE_CHARS = r"""[\\/*?:"<>|'%]"""
 
 
 def as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def is_json_object(text) -> Column:
+    """True if the whole text is one JSON object; a repeated key is allowed, text behind it is not.
+
+    The text is read as the first of two array elements, which fails on anything that goes on.
+    """
+    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",0]"))
+    item = lambda i: F.get_json_object(wrapped, f"$[{i}]")
+    return F.coalesce(item(0).startswith("{") & as_column(text).rlike(r"^\s*\{") & (item(1) == "0") & item(2).isNull(), F.lit(False))
+
+
 def unescape_amp(c) -> Column:
     """Replace the HTML entity ``&amp;`` by ``&``."""
     return F.replace(as_column(c), F.lit("&amp;"), F.lit("&"))

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludus.functions.text import as_column, parse_decimal
+from ludus.functions.text import as_column, is_json_object, parse_decimal
 
 # Accepted event types, in the event schema's order.
 EVENT_TYPES = ["click", "purchase", "add_to_cart", "impression", "playtime"]
 # Event types that mark a game as played (impression does not).
 PLAYED_TYPES = ["purchase", "playtime", "click", "add_to_cart"]
 # A valid user id: 1 to 128 ASCII letters, digits, underscores or hyphens.
-USER_ID_PATTERN = r"^[A-Za-z0-9_-]{1,128}$"
+USER_ID_PATTERN = r"^[A-Za-z0-9_-]{1,128}\z"
 NUMERIC_VARIANT = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
@@ -36,10 +36,6 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(as_column(ts)) / F.lit(86_400_000_000)).cast("int"))
 
 
-def is_json_object(text) -> Column:
-    return F.coalesce(F.schema_of_variant(F.try_parse_json(as_column(text))).startswith("OBJECT"), F.lit(False))
-
-
 def validation_reason(user_id="user_id", event_type="event_type", playtime="playtime", metadata="metadata") -> Column:
     """First failing check of the event schema, or null when the event is valid."""
     pt = as_column(playtime)

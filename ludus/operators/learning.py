@@ -96,21 +96,20 @@ def contrastive_loss(positives: DataFrame, user_vectors: DataFrame, item_vectors
     """Mean in-batch softmax cross-entropy (target: the pair's own item), weighted.
 
     Positive pairs with both vectors are put in a seeded order and cut into
-    batches of ``batch_size``; the incomplete last batch is dropped.
+    batches of ``batch_size``; the last one may be smaller, and batches count by their pairs.
     """
     rows = (positives.join(user_vectors.select("user_id", F.col("embedding").alias("u")), "user_id")
             .join(item_vectors.select("item_name", F.col("embedding").alias("v")), "item_name")
             .withColumn("_h", seeded_hash(seed, F.lit("batches"), "user_id", "item_name", "weight")))
     ranked = exact_rank(rows, [F.col("_h"), F.col("user_id"), F.col("item_name"), F.col("weight")],
-                        hash_bucket(F.col("_h")), "_r", "_n")
-    full = F.floor(F.col("_n") / batch_size)
+                        hash_bucket(F.col("_h")), "_r")
     batched = (ranked.withColumn("batch", F.floor((F.col("_r") - 1) / batch_size).cast("long"))
-               .filter(F.col("batch") < full).select("batch", "u", "v", "weight"))
+               .select("batch", "u", "v", "weight"))
     schema = T.StructType([T.StructField("batch", T.LongType()), T.StructField("loss", T.DoubleType()),
                            T.StructField("n", T.LongType())])
     per_batch = batched.groupBy("batch").applyInPandas(_batch_loss(temperature), schema)
     n_pairs = rows.agg(F.count(F.lit(1))).scalar()
-    return per_batch.agg(F.avg("loss").alias("loss"), F.count(F.lit(1)).alias("n_batches")).select(
+    return per_batch.agg((F.sum(F.col("loss") * F.col("n")) / F.sum("n")).alias("loss"), F.count(F.lit(1)).alias("n_batches")).select(
         "loss", "n_batches", n_pairs.alias("n_pairs"), F.lit(batch_size).alias("batch_size"),
         F.lit(temperature).alias("temperature"))
 

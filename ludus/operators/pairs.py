@@ -16,9 +16,6 @@ from ludus.operators.features import N_CONTENT, played_item_idx
 from ludus.operators.ranking import blocked_top_n, exact_rank, top_n_per_group
 
 PAIR_COLUMNS = ["user_id", "item_name", "label", "weight"]
-# Large primes used as permutation strides; a prime larger than the vocabulary
-# size is coprime with it, so (stride * j + offset) mod N visits every index once.
-PERMUTATION_STRIDES = [1000000007, 1000000009, 998244353, 2147483647, 1610612741, 805306457]
 
 
 def positive_pairs(interactions: DataFrame, vocab: DataFrame, min_interaction: float = 0.01) -> DataFrame:
@@ -59,8 +56,10 @@ def hard_negatives(interactions: DataFrame, vocab: DataFrame, content: DataFrame
              .withColumn("n_played", F.coalesce("n_played", F.lit(0)))
              .withColumn("n", 2 * F.col("p"))
              .withColumn("k", F.least(n_vocab - F.col("n_played"), F.greatest(F.lit(pool_floor), F.col("n")))))
-    # users with played items: exact pool from the blocked scorer
-    dense_centroid = (centroid.groupBy("user_id")
+    # users with played items: exact pool from the blocked scorer; the means times the number of
+    # played items are whole numbers, so that equal scores are exactly equal
+    dense_centroid = (centroid.join(n_played, "user_id")
+                      .withColumn("value", F.round(F.col("value") * F.col("n_played"))).groupBy("user_id")
                       .agg(F.collect_list(F.struct("feature_idx", "value")).alias("e"))
                       .select("user_id", dense_from_entries("e", N_CONTENT).alias("vec")))
     # a user whose played games have no content features has an all-zero centroid: every score is 0
@@ -91,33 +90,32 @@ def hard_negatives(interactions: DataFrame, vocab: DataFrame, content: DataFrame
 
 def random_negatives(interactions: DataFrame, vocab: DataFrame, seed: int = 42,
                      min_interaction: float = 0.01) -> DataFrame:
-    """min(2p, U) distinct unplayed vocabulary names per active user, drawn with a seeded permutation.
+    """min(2p, U) distinct unplayed vocabulary names per active user, drawn uniformly.
 
-    Each user walks a keyed affine permutation of the vocabulary indices,
-    (stride * j + offset) mod N, over its first min(N, 2p + |played|)
-    positions; played names are removed and the first 2p remaining are
-    kept, so exactly min(2p, U) names come out.
+    With s = 2p + |played|, a user with 2s < N draws 4s + 64 independent indices, each a
+    hash of (seed, user, draw), and keeps the first 2p unplayed ones: at least half of all
+    names are free at any time, so running short has a chance below 2^-60.  A user with a
+    larger s takes all N <= 2s names in the order of a hash per user and name.
     """
     active = _active_users(interactions, min_interaction)
     played_names = interactions.select("user_id", "item_name").distinct()
     played_in_vocab = (played_names.join(vocab.select("item_name"), "item_name", "left_semi")
                        .groupBy("user_id").agg(F.count(F.lit(1)).alias("n_played")))
     n_vocab = vocab.agg(F.count(F.lit(1))).scalar()
-    strides = F.array(*[F.lit(s) for s in PERMUTATION_STRIDES])
     users = (active.join(played_in_vocab, "user_id", "left")
-             .withColumn("n_played", F.coalesce("n_played", F.lit(0)))
-             .withColumn("want", 2 * F.col("p"))
-             .withColumn("walk", F.least(n_vocab, F.col("want") + F.col("n_played")))
-             .withColumn("stride", F.element_at(strides, (F.pmod(seeded_hash(seed, F.lit("stride"), "user_id"),
-                                                                  F.lit(len(PERMUTATION_STRIDES))) + 1).cast("int")))
-             .withColumn("offset", F.pmod(seeded_hash(seed, F.lit("offset"), "user_id"), F.lit(n_vocab))))
-    walked = (users.filter(F.col("walk") > 0)
-              .select("user_id", "want", "stride", "offset", F.explode(F.sequence(F.lit(0), F.col("walk") - 1)).alias("j"))
-              .select("user_id", "want", "j",
-                      F.pmod(F.col("stride") * F.col("j") + F.col("offset"), F.lit(n_vocab)).cast("int").alias("item_idx")))
-    named = walked.join(vocab.select("item_idx", "item_name"), "item_idx")
+             .select("user_id", (2 * F.col("p")).alias("want"),
+                     (2 * F.col("p") + F.coalesce("n_played", F.lit(0))).alias("s"), n_vocab.alias("size"))
+             .filter("size > 0").withColumn("all_names", 2 * F.col("s") >= F.col("size")))
+    draws = F.when(F.col("all_names"), F.col("size")).otherwise(4 * F.col("s") + 64)
+    drawn = users.select("user_id", "want", "size", "all_names", F.explode(F.sequence(F.lit(0), draws - 1)).alias("j"))
+    key = seeded_hash(seed, F.lit("random"), "user_id", "j")
+    drawn = drawn.select("user_id", "want",
+                         F.when(F.col("all_names"), F.col("j")).otherwise(F.pmod(key, F.col("size"))).cast("int").alias("item_idx"),
+                         F.when(F.col("all_names"), key).otherwise(F.col("j")).alias("place"))
+    named = (drawn.groupBy("user_id", "want", "item_idx").agg(F.min("place").alias("place"))
+             .join(vocab.select("item_idx", "item_name"), "item_idx"))
     unplayed = named.join(played_names, ["user_id", "item_name"], "left_anti")
-    kept = top_n_per_group(unplayed, ["user_id"], [F.asc("j")], F.col("want"), "_r")
+    kept = top_n_per_group(unplayed, ["user_id"], [F.asc("place"), F.asc("item_idx")], F.col("want"), "_r")
     return kept.select("user_id", "item_name", F.lit(0).alias("label"), F.lit(1.0).alias("weight"))
 
 

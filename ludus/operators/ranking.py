@@ -116,7 +116,7 @@ def grouped_top_n(left: DataFrame, right: DataFrame, groups: list[str], n: int |
 
 def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col: str | None = None,
                   exclude_self: bool = False, right_block_rows: int = 16384,
-                  left_blocks: int | None = None) -> DataFrame:
+                  left_block_rows: int = 16384) -> DataFrame:
     """Best right rows per left row by inner product, exactly.
 
     ``left`` and ``right`` have columns ``key`` (string) and ``vec`` (array);
@@ -124,12 +124,13 @@ def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col
     score, rank) with rank 1..n by score descending, ties by rkey ascending.
     Each task scores one left block against one right block and keeps only
     candidates at or above the row's n-th best score, so the final per-row
-    limit sees at most a few candidates per block.
+    limit sees at most a few candidates per block.  Blocks hold about
+    ``left_block_rows`` and ``right_block_rows`` rows however large the sides are.
     """
     spark = left.sparkSession
     n_right = right.count()
     nb_r = max(1, math.ceil(n_right / right_block_rows))
-    nb_l = left_blocks or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    nb_l = max(math.ceil(left.count() / left_block_rows), int(spark.conf.get("spark.sql.shuffle.partitions")))
     lcols = [F.col("key").alias("_key"), F.col("vec").alias("_vec")]
     if n_col:
         lcols.append(F.col(n_col).cast("long").alias("_n"))

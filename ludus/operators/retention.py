@@ -68,7 +68,7 @@ def reconcile(spark: SparkSession, manifest: DataFrame, archive_path: str) -> Da
               .when(~files_ok & (F.coalesce("actual", F.lit(0)) != F.col("expected")), F.lit("unreadable"))
               .when(F.coalesce("actual", F.lit(0)) == F.col("expected"), F.lit("valid"))
               .otherwise(F.lit("mismatch")))
-    actual = F.when(F.col("n_files").isNull(), F.lit(None).cast("long")).otherwise(F.coalesce("actual", F.lit(0)))
+    actual = F.when(F.col("n_files").isNotNull() & (status != "unreadable"), F.coalesce("actual", F.lit(0)))
     return joined.select("dt", F.col("expected").cast("long"), actual.cast("long").alias("actual"),
                          status.alias("status"))
 

@@ -18,6 +18,7 @@ from ludus.functions.hashing import seeded_hash
 from ludus.functions.text import name_key
 from ludus.functions.vectors import dot, l2_norm
 from ludus.operators.ranking import blocked_top_n, grouped_top_n, top_n_per_group
+from ludus.session import new_run_dir
 
 
 def latest_user_vectors(user_embeddings: DataFrame) -> DataFrame:
@@ -65,8 +66,9 @@ def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = N
     ``target_recall`` of those neighbors is used for every item.  Each item
     is then scored only against members of its probed clusters, inside
     tasks, and the exact dot product of every kept pair is reported.  On
-    strongly clustered vectors few probes suffice; when half the clusters or
-    more would be needed, the exact blocked search is cheaper and is used.
+    strongly clustered vectors few probes suffice.  An item goes on to further
+    clusters until those before hold more than ``n`` items, so that none is
+    short of neighbors.
     """
     spark = items.sparkSession
     n_items = items.count()
@@ -82,6 +84,9 @@ def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = N
                             F.concat(F.transform("embedding", lambda x: x.cast("double")), F.array(F.lit(1.0))).alias("vec"))
     cluster_rank = blocked_top_n(item_aug, center_aug, n=k).select(
         F.col("lkey").alias("item_name"), F.col("rkey").alias("cluster"), F.col("rank").alias("crank"))
+    ranked_path = new_run_dir(spark, "cluster-ranks")     # several steps below start from it
+    cluster_rank.write.parquet(ranked_path)
+    cluster_rank = spark.read.parquet(ranked_path)
     home = cluster_rank.filter(F.col("crank") == 1).select("item_name", F.col("cluster").alias("home"))
     side = items.select(F.col("item_name").alias("key"), F.col("embedding").alias("vec"))
     # probe count from the recall measured on a seeded sample of queries
@@ -94,10 +99,11 @@ def similar_items_approx(items: DataFrame, n: int = 10, clusters: int | None = N
                .select("crank"))
     needed = located.agg(F.percentile("crank", target_recall).alias("p")).first()["p"]
     probes = int(min(k, max(1, math.ceil(needed or 1))))
-    if 2 * probes >= k:
-        # probing half the clusters or more costs as much as the exact blocked search
-        return similar_items(items, n)
-    queries = (cluster_rank.filter(F.col("crank") <= probes)
+    sizes = home.groupBy(F.col("home").alias("cluster")).agg(F.count(F.lit(1)).alias("size"))
+    nearer = Window.partitionBy("item_name").orderBy("crank").rowsBetween(Window.unboundedPreceding, -1)
+    reached = (cluster_rank.join(sizes, "cluster", "left")
+               .withColumn("before", F.coalesce(F.sum("size").over(nearer), F.lit(0))))
+    queries = (reached.filter((F.col("crank") <= probes) | (F.col("before") <= n))
                .select(F.col("item_name").alias("key"), "cluster").join(side, "key"))
     members = home.select(F.col("item_name").alias("key"), F.col("home").alias("cluster")).join(side, "key")
     cands = grouped_top_n(queries, members, ["cluster"], n=n, exclude_self=True)
@@ -140,8 +146,8 @@ def rerank(cands: DataFrame, played_pairs: DataFrame, meta: DataFrame, count: in
 
 def recommend_all(users: DataFrame, reranked: DataFrame, cand_users: DataFrame, popular: DataFrame,
                   version: Column, count: int = 20) -> DataFrame:
-    """Model rows for users with candidates, the popularity list for everyone else."""
-    model_rows = reranked.select("user_id", "rank", "item_name", "score",
+    """Model rows for ``users`` with candidates, the popularity list for the other ``users``."""
+    model_rows = reranked.join(users, "user_id", "left_semi").select("user_id", "rank", "item_name", "score",
                                  F.lit(None).cast("string").alias("reason"), "boosted",
                                  F.lit("model").alias("source"))
     cold = users.join(cand_users, "user_id", "left_anti")

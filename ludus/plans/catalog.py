@@ -69,7 +69,7 @@ web AS (
               WHEN lead <> '' THEN NULL ELSE s END AS price_label,
          nullif(release_date, '') AS release_date, nullif(sentiment, '') AS sentiment,
          nullif(developer, '') AS developer, nullif(publisher, '') AS publisher,
-         trim(regexp_replace(name, '[\\/*?:"<>|''%,]', '', 'g')) AS image_filename
+         trim(regexp_replace(name, '[\\/*?:"<>|''%]', '', 'g')) AS image_filename
   FROM base WHERE id IS NOT NULL AND id <> '' AND name IS NOT NULL
 )
 """

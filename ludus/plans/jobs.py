@@ -70,8 +70,11 @@ def family_tables(sv: Serving) -> dict[str, DataFrame]:
 
 
 def publish_store(sv: Serving, store_dir: str, version: str) -> DataFrame:
-    """Write every family table (replacing the previous one), then the readiness record last."""
+    """Write every family table (replacing the previous one) between two readiness records: the
+    first says that the store is being rewritten, the last one that it is complete."""
     spark = sv.spark
+    write_json_record(spark, {"model_version": version, "published_at": _now(), "ready": False, "families": {}},
+                      f"{store_dir}/_ready")
     counts = []
     for family, df in family_tables(sv).items():
         path = f"{store_dir}/{family}"
@@ -228,9 +231,9 @@ def run_cleaning(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -
     st = Stages(spark, root, materialize=False)
     st.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     merged_path = f"{out_dir}/merged"
-    reused = path_exists(spark, merged_path)
+    reused = path_exists(spark, f"{merged_path}/_SUCCESS")
     if not reused:
-        st.merged.write.parquet(merged_path)
+        st.merged.write.mode("overwrite").parquet(merged_path)
     merged = spark.read.parquet(merged_path)
     transformed = cleaning.transform_rows(merged, st.tail)
     transformed.write.mode("overwrite").parquet(f"{out_dir}/transformed")

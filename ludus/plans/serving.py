@@ -205,6 +205,7 @@ SELECT user_id, new_rank AS rank, item_name, score, primary_genre, boosted FROM
 RECOMMEND_ALL_USERS_SQL = "WITH " + RERANK_CTES_SQL + """
 SELECT user_id, new_rank AS rank, item_name, score, NULL AS reason, boosted, 'model' AS source,
        (SELECT v FROM mv) AS model_version FROM reranked
+WHERE user_id IN (SELECT user_id FROM user_libraries)
 UNION ALL
 SELECT u.user_id, p.rank, p.item_name, p.score, 'popular', false, 'popularity_fallback', (SELECT v FROM mv)
 FROM (SELECT DISTINCT user_id FROM user_libraries

@@ -54,7 +54,7 @@ def played_sets_stream(spark: SparkSession, root: str, as_of: str | None = None)
 def nearline_profile_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Latest refreshed profile vector of every user with a live played set holding vocabulary games."""
     out = _run_refresh(spark, root)
-    profiles = refresh.latest_by_key(spark.read.parquet(f"{out}/profiles"), "user_id")
+    profiles = refresh.latest_by_key(spark.read.parquet(f"{out}/profiles"), "user_id").filter("n > 0")
     live = _final_played_sets(spark, root, out)
     return profiles.join(live.select("user_id"), "user_id", "left_semi").select("user_id", "features", "n",
                                                                               "refreshed_at")

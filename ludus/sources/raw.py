@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
-from ludus.functions.text import list_to_text
+from ludus.functions.text import is_json_object, list_to_text
 from ludus.operators.ranking import exact_rank
 from ludus.session import ship_by_value
 from ludus.sources.tables import LIBRARY_ITEM, SCHEMAS
@@ -99,7 +99,7 @@ def read_user_records(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
     dict with a user_id is quarantined here.
     """
     lines = numbered_lines(spark, path).filter(F.trim("text") != "")
-    is_json = F.coalesce(F.schema_of_variant(F.try_parse_json("text")).startswith("OBJECT"), F.lit(False))
+    is_json = is_json_object("text")
     flagged = lines.withColumn("_is_json", is_json)
     # only lines that are not JSON objects reach the Python literal parser
     json_rows = flagged.filter("_is_json").withColumn("r", F.from_json("text", RECORD_SCHEMA))
@@ -121,7 +121,7 @@ def read_catalog_jsonl(spark: SparkSession, path: str) -> tuple[DataFrame, DataF
     numeric price is kept as its text.
     """
     lines = numbered_lines(spark, path).filter(F.trim("text") != "")
-    ok = F.coalesce(F.schema_of_variant(F.try_parse_json("text")).startswith("OBJECT"), F.lit(False))
+    ok = is_json_object("text")
     parsed = lines.withColumn("_ok", ok).withColumn("r", F.from_json("text", CATALOG_RECORD_SCHEMA))
     records = parsed.filter("_ok").select("line_no", "r.*")
     corrupt = parsed.filter(~F.col("_ok")).select("line_no", "text")

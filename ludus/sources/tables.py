@@ -91,6 +91,10 @@ SCHEMAS: dict[str, T.StructType] = {
 }
 
 
+# Most files of one micro-batch, unless a job sets its own bound.
+FILES_PER_TRIGGER = 64
+
+
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under the data folder ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -104,11 +108,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None):
     """Read table ``name`` under ``root`` as a file stream with its declared schema.
 
-    New files named like the table (``<name>*.parquet``) that land in ``root``
-    are picked up by later micro-batches; ``max_files_per_trigger`` bounds the
-    size of one batch.
+    The table may be one file, several files named like it (``<name>*.parquet``) or a folder
+    of part files; files that land later are picked up by later micro-batches, each of at
+    most ``max_files_per_trigger`` files.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    return (spark.readStream.schema(SCHEMAS[name])
+            .option("maxFilesPerTrigger", str(max_files_per_trigger or FILES_PER_TRIGGER))
+            .parquet(f"{root.rstrip('/')}/{name}*.parquet"))

@@ -21,11 +21,19 @@ from ludus.session import path_exists
 from ludus.sources.tables import read_stream_table
 
 
+# The sinks are read with these, since a sink without rows has no file to take a schema from.
+VALID_SCHEMA = ("msg_id string, received_at timestamp, user_id string, item_name string, event_type string, "
+                "playtime double, metadata string, played boolean")
+DEAD_SCHEMA = ("msg_id string, received_at timestamp, caller string, user_id string, event_type string, "
+               "playtime string, metadata string, reason string")
+PARTITIONS = ", dt date, batch_id long"
+
+
 def _existing_ids(spark: SparkSession, path: str, batch_id: int, days: list) -> DataFrame | None:
     """msg_ids earlier batches wrote on the given days (partition pruning on ``dt``)."""
     if not path_exists(spark, path) or not days:
         return None
-    return (spark.read.parquet(path).filter(F.col("dt").isin(days) & (F.col("batch_id") != batch_id))
+    return (spark.read.schema("msg_id string" + PARTITIONS).parquet(path).filter(F.col("dt").isin(days) & (F.col("batch_id") != batch_id))
             .select("msg_id"))
 
 
@@ -68,10 +76,8 @@ def run_ingest(spark: SparkSession, source_root: str, out_dir: str, max_files_pe
 
 
 def read_valid(spark: SparkSession, out_dir: str) -> DataFrame:
-    cols = ["msg_id", "received_at", "user_id", "item_name", "event_type", "playtime", "metadata", "played"]
-    return spark.read.parquet(f"{out_dir}/events").select(*cols)
+    return spark.read.schema(VALID_SCHEMA + PARTITIONS).parquet(f"{out_dir}/events").drop("dt", "batch_id")
 
 
 def read_dead_letters(spark: SparkSession, out_dir: str) -> DataFrame:
-    cols = ["msg_id", "received_at", "caller", "user_id", "event_type", "playtime", "metadata", "reason"]
-    return spark.read.parquet(f"{out_dir}/dead_letter").select(*cols)
+    return spark.read.schema(DEAD_SCHEMA + PARTITIONS).parquet(f"{out_dir}/dead_letter").drop("dt", "batch_id")

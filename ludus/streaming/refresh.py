@@ -32,6 +32,9 @@ def profile_rows(updates: DataFrame, vocab: DataFrame, content: DataFrame) -> Da
     dense = (slots.join(n.select("user_id", "n"), "user_id")
              .withColumn("value", F.col("k") / (F.col("n") + F.lit(EPS)))
              .groupBy("user_id").agg(F.collect_list(F.struct("feature_idx", "value")).alias("e")))
+    # A user whose set holds no vocabulary game any more gets a row with n = 0, which ends an older profile.
+    n = (updates.select("user_id", F.col("last_at_us").alias("_last")).join(n.drop("last_at_us"), "user_id", "left")
+         .select("user_id", F.coalesce("n", F.lit(0)).alias("n"), F.col("_last").alias("last_at_us")))
     out = n.join(dense, "user_id", "left")
     zeros = F.array_repeat(F.lit(0.0), N_CONTENT)
     features = F.concat(F.coalesce(dense_from_entries("e", N_CONTENT), zeros),

@@ -5,7 +5,8 @@
   new set.  State: the set and its expiry (bounded by the user's games).
 * admission: per caller, accepted-event times (and ids) of the last 60
   seconds, at most ``limit`` of them; an event is rejected when ``limit``
-  accepted events fall in its window.  Rejected events do not count.
+  accepted events fall in its window.  Rejected events do not count; their
+  ids are kept for a day, so that a redelivery is not rejected again.
 
 Copies of one event are dropped inside a micro-batch; a copy arriving in a
 later batch is recognized while its original is still held in the state.
@@ -32,6 +33,7 @@ from ludus.session import ship_by_value
 ship_by_value(__name__)
 
 DAY_US = 86_400_000_000
+REJECTED_MEMORY_US = DAY_US     # how long the ids of rejected events are remembered
 
 PLAYED_OUTPUT = T.StructType([
     T.StructField("user_id", T.StringType()),
@@ -43,6 +45,7 @@ PLAYED_STATE = T.StructType([
     T.StructField("items", T.ArrayType(T.StringType())),
     T.StructField("expires_at_us", T.LongType()),
     T.StructField("last_at_us", T.LongType()),
+    T.StructField("since_us", T.LongType()),    # start of the current set if an earlier one expired
 ])
 
 ADMISSION_OUTPUT = T.StructType([
@@ -51,7 +54,9 @@ ADMISSION_OUTPUT = T.StructType([
     T.StructField("t_us", T.LongType()),
 ])
 ADMISSION_STATE = T.StructType([T.StructField("accepted_us", T.ArrayType(T.LongType())),
-                                T.StructField("accepted_ids", T.ArrayType(T.StringType()))])
+                                T.StructField("accepted_ids", T.ArrayType(T.StringType())),
+                                T.StructField("rejected_us", T.ArrayType(T.LongType())),
+                                T.StructField("rejected_ids", T.ArrayType(T.StringType()))])
 
 
 def _ordered(frames: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray]:
@@ -74,21 +79,22 @@ def played_sets_update(ttl_days: int = 30):
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            items_list, expires, last = state.get
+            items_list, expires, last, since = state.get
             items = set(items_list or [])
         else:
-            items, expires, last = set(), None, None
+            items, expires, last, since = set(), None, None, None
         rows = _ordered(frames, ["item_name", "played"])
         for t, name, played in zip(rows["t_us"].tolist(), rows["item_name"].tolist(), rows["played"].tolist()):
             last = t if last is None else max(last, t)
-            if not played:
+            if not played or (since is not None and t < since):     # a late copy from an expired set
                 continue
             if expires is not None and t >= expires:
                 items = set()
-                expires = None
+                expires, since = None, t
             items.add(name)
             expires = t + ttl if expires is None else max(expires, t + ttl)
-        state.update((sorted(items), None if expires is None else int(expires), int(last)))
+        state.update((sorted(items), None if expires is None else int(expires), int(last),
+                      None if since is None else int(since)))
         yield pd.DataFrame({"user_id": [key[0]], "items": [sorted(items)],
                             "expires_at_us": pd.array([expires], dtype="Int64"), "last_at_us": [int(last)]})
     return fn
@@ -99,23 +105,27 @@ def admission_update(limit: int = 100, window_seconds: int = 60):
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         if state.exists:
-            accepted, accepted_ids = list(state.get[0]), list(state.get[1])
+            accepted, accepted_ids, rejected_us, rejected_ids = map(list, state.get)
         else:
-            accepted, accepted_ids = [], []
+            accepted, accepted_ids, rejected_us, rejected_ids = [], [], [], []
+        known = dict(zip(rejected_ids, rejected_us))     # delivered again, these are not rejected twice
         rejected = []
         rows = _ordered(frames, [])
         for msg_id, t in zip(rows["msg_id"].tolist(), rows["t_us"].tolist()):
             keep = [i for i, a in enumerate(accepted) if t - a < window]
             accepted = [accepted[i] for i in keep]
             accepted_ids = [accepted_ids[i] for i in keep]
-            if msg_id in accepted_ids:
+            if msg_id in accepted_ids or msg_id in known:
                 continue
             if len(accepted) >= limit:
                 rejected.append((msg_id, t))
+                known[msg_id] = t
             else:
                 accepted.append(t)
                 accepted_ids.append(msg_id)
-        state.update((accepted, accepted_ids))
+        latest = max([*accepted, *known.values()], default=0)
+        known = {i: t for i, t in known.items() if latest - t < REJECTED_MEMORY_US}
+        state.update((accepted, accepted_ids, list(known.values()), list(known)))
         yield pd.DataFrame({"msg_id": [r[0] for r in rejected], "caller": [key[0]] * len(rejected),
                             "t_us": np.array([r[1] for r in rejected], dtype=np.int64)})
     return fn

@@ -35,7 +35,7 @@ def test_blocked_top_n_matches_brute_force(spark):
     # many partitions, no coalescing: rows of one block pair must still meet in one task
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        got = blocked_top_n(left, right, n=7, right_block_rows=16, left_blocks=3).collect()
+        got = blocked_top_n(left, right, n=7, right_block_rows=16, left_block_rows=5).collect()
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     got_map = {}
@@ -87,24 +87,25 @@ def test_normalize_interactions_rules(spark):
     assert out[("u3", "g4")] == pytest.approx(np.log1p(2) / np.log1p(5) * 5)
 
 
-def test_user_profile_toy_example(spark):
-    # five items, four content slots; history interactions 3.5, 2.0, 1.0 (made up for the test)
-    vocab = spark.createDataFrame([(i, f"item{i}") for i in range(5)], "item_idx int, item_name string")
-    content = spark.createDataFrame([(0, 0, 1.0), (0, 1, 1.0), (1, 1, 1.0), (2, 2, 1.0), (3, 3, 1.0)],
-                                    "item_idx int, feature_idx int, value double")
-    inter = spark.createDataFrame(
-        [("u", "item0", 3.5), ("u", "item1", 2.0), ("u", "item2", 1.0), ("v", "item3", 5.0),
-         ("v", "unknown", 4.0), ("v", "item4", 0.0), ("w", "unknown", 1.0)],
-        "user_id string, item_name string, interaction double")
-    prof = {r["user_id"]: r for r in features.user_profiles(inter, vocab, content).collect()}
-    assert prof["u"]["raw_total"] == 6.5 and prof["u"]["raw_count"] == 3
-    assert prof["v"]["raw_total"] == 5.0 and prof["v"]["raw_count"] == 1
-    u = prof["u"]["features"]
-    assert u[0] == pytest.approx(3.5 / 6.5, rel=1e-6) and u[1] == pytest.approx(5.5 / 6.5, rel=1e-6)
-    assert u[320] == pytest.approx(1.0, rel=1e-6) and u[321] == pytest.approx(1.0, rel=1e-6)
-    assert prof["v"]["features"][320] == pytest.approx(5.0 / 6.5, rel=1e-6)
-    assert all(x == 0 for x in prof["w"]["features"])
-    assert len(u) == 322
+def test_user_profiles_weigh_content_by_interaction(spark):
+    """Profiles against the definition, on random rows."""
+    rng = np.random.default_rng(11)
+    vocab = spark.createDataFrame([(i, f"game-{i}") for i in range(12)], "item_idx int, item_name string")
+    slots = {i: sorted(rng.choice(320, size=4, replace=False).tolist()) for i in range(12)}
+    content = spark.createDataFrame([(i, f, 1.0) for i, fs in slots.items() for f in fs], "item_idx int, feature_idx int, value double")
+    rows = [(f"user-{u}", f"game-{i}", float(rng.integers(1, 90)) / 8) for u in range(4) for i in rng.choice(12, size=u + 2, replace=False).tolist()]
+    inter = spark.createDataFrame([*rows, ("stranger", "no such game", 2.0)], "user_id string, item_name string, interaction double")
+    got = {r["user_id"]: r for r in features.user_profiles(inter, vocab, content).collect()}
+    totals = {u: sum(x for v, _, x in rows if v == u) for u in {r[0] for r in rows}}
+    counts = {u: sum(v == u for v, _, _ in rows) for u in totals}
+    for u, total in totals.items():
+        want = np.zeros(322)
+        for v, name, x in rows:
+            if v == u:
+                want[slots[int(name.split("-")[1])]] += x / total
+        want[320:] = total / max(totals.values()), counts[u] / max(counts.values())
+        assert np.allclose(got[u]["features"], want, atol=1e-5)
+    assert not any(got["stranger"]["features"])
 
 
 def test_rerank_rules(spark):

@@ -108,7 +108,8 @@ def test_contrastive_loss_matches_numpy(spark):
     lse = np.log(np.exp(logits - logits.max(1, keepdims=True)).sum(1)) + logits.max(1)
     assert row["loss"] == pytest.approx(np.mean((lse - np.diag(logits)) * w))
     assert row["n_batches"] == 1
-    assert learning.contrastive_loss(positives, users, items, batch_size=n + 1).first()["n_batches"] == 0
+    assert learning.contrastive_loss(positives, users, items, batch_size=n + 1).first()["loss"] == pytest.approx(row["loss"])
+    assert learning.contrastive_loss(positives, users, items, batch_size=4).first()["n_batches"] == 3
 
 
 def test_similar_items_approx_recall(spark, medium):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ludus.functions.parse import parse_literal_text, safe_parse
-from ludus.functions.text import file_safe_name, list_to_text, name_key, normalized_price, price_display
+from ludus.functions.text import file_safe_name, is_json_object, list_to_text, name_key, normalized_price, price_display
 from ludus.operators import events as ev
 
 
@@ -14,23 +14,18 @@ def one_column(spark, values, type_="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {type_}")
 
 
+# list texts made up for the test
 SAFE_PARSE_CASES = [
-    ("['Action', 'RPG']", ["Action", "RPG"]),
     (None, []),
-    ("{not: valid}", ["{not: valid}"]),  # not a literal: kept as trimmed text
-    ("['Action &amp; Adventure']", ["Action & Adventure"]),
-    ("Action", ["Action"]),
-    ("Action, RPG", ["Action, RPG"]),
-    ("2017", ["2017"]),
-    ("('a','b')", ["a", "b"]),
-    ("", []),
-    ("   ", []),
-    ("[]", []),
-    ("1.50", ["1.5"]),
-    ("'quoted'", ["quoted"]),
-    ("  padded  ", ["padded"]),
-    ("Tom's Game", ["Tom's Game"]),
-    ("[1, 'x']", ["1", "x"]),
+    ("\t \n", []),
+    ("\tCo-op play\n", ["Co-op play"]),
+    ("[u'Chess', 'Go &amp; Shogi']", ["Chess", "Go & Shogi"]),
+    ("u'prefixed'", ["prefixed"]),
+    ("(7, 'seven')", ["7", "seven"]),
+    ("3.140", ["3.14"]),
+    ("Dice; cards", ["Dice; cards"]),
+    ("[unclosed", ["[unclosed"]),
+    ("It's a board game", ["It's a board game"]),
 ]
 
 
@@ -72,7 +67,7 @@ def test_price_display(spark):
 
 def test_file_safe_name(spark):
     df = one_column(spark, ['A/B: C?', ' "Quoted" ', "100% <Fun> | 'x', y", None])
-    assert [r[0] for r in df.select(file_safe_name("v")).collect()] == ["AB C", "Quoted", "100 Fun  x y", None]
+    assert [r[0] for r in df.select(file_safe_name("v")).collect()] == ["AB C", "Quoted", "100 Fun  x, y", None]
 
 
 def test_name_key(spark):
@@ -126,3 +121,16 @@ def test_msg_order(spark, text, expected):
     ms, seq = ev.msg_order()
     row = spark.createDataFrame([(text,)], "msg_id string").select(ms, seq).first()
     assert tuple(row) == expected
+
+
+def test_json_objects_are_whole_texts(spark):
+    cases = [("{}", True), (' {"a": [1, {"b": 2}]} ', True), ('{"a": 1, "a": 2}', True), ('{"a": 1} tail', False), ("[1]", False),
+             ("{},0", False), ("{}],[0", False), ("", False), ("{", False), (None, False), ("1", False)]
+    got = [r[0] for r in one_column(spark, [c[0] for c in cases]).select(is_json_object("v")).collect()]
+    assert got == [c[1] for c in cases]
+
+
+def test_a_line_break_at_the_end_is_no_part_of_an_id_or_number(spark):
+    rows = spark.createDataFrame([("ok\n", "click", "1", "{}"), ("ok", "click", "1\n", "{}"), ("ok", "click", "1", "{}")],
+                                 "user_id string, event_type string, playtime string, metadata string")
+    assert [r[0] for r in rows.select(ev.validation_reason()).collect()] == ["user_id", "playtime", None]
