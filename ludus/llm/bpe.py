@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from ludus.llm.common import int_lists, replace_column, tokenizer_path
+from ludus.llm.common import int_lists, int_rows, replace_column, tokenizer_path
 
 # White space as Unicode defines it (Python's \s also takes the separators U+001C to U+001F).
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -186,6 +186,6 @@ def decode_column(df: DataFrame, tokenizer: str, ids: str = "ids", text: str = "
     """Replace token ids by their text; null ids give an empty text."""
     def make():
         decode = byte_bpe(tokenizer_path(tokenizer)).decode
-        return lambda column: pa.array([decode(i or []) for i in column.to_pylist()], pa.string())
+        return lambda column: pa.array([decode(ids) for ids in int_rows(column)], pa.string())
 
     return replace_column(df, ids, text, T.StringType(), make)

@@ -73,6 +73,14 @@ def int_lists(parts: list[bytes]) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def int_rows(column: pa.ListArray) -> list[list[int]]:
+    """The rows of a column of integer lists; null lists are empty, nulls in them are left out."""
+    if column.values.null_count:
+        return [[i for i in row or [] if i is not None] for row in column.to_pylist()]
+    offsets, values = column.offsets.to_numpy(), column.values.to_numpy()
+    return [[] if null else values[a:b].tolist() for null, a, b in zip(column.is_null().to_pylist(), offsets, offsets[1:])]
+
+
 def _running(lengths) -> Iterator[int]:
     total = 0
     for n in lengths:

@@ -8,11 +8,13 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ludus.llm import bpe, counts, packing, token_files, words
+from ludus.llm.common import int_rows
 from ludus.session import new_run_dir
 from tests.llm.conftest import TEXTS
 
@@ -64,6 +66,14 @@ def test_round_trip_of_odd_documents(odd_documents, tokenizers_dir):
         assert r.ids == library_ids(tokenizers_dir, BYTE, dict(TEXTS)[r.doc_id])
 
 
+def test_int_rows_of_slices_and_nulls():
+    rows = [[1, 2], None, [], [3], [4, 5, 6], None, [7]]
+    column = pa.array(rows, pa.list_(pa.int32()))
+    for at in range(len(rows)):
+        assert int_rows(column.slice(at, 4)) == [r or [] for r in rows[at:at + 4]]
+    assert int_rows(pa.array([[1, None, 2], None], pa.list_(pa.int32()))) == [[1, 2], []]
+
+
 def test_counts_of_odd_documents(odd_documents, tokenizers_dir):
     got = counts.count_tokens(odd_documents, WORD).select("doc_id", "n_tokens").collect()
     assert sorted((r.doc_id or 0, r.n_tokens) for r in got) == sorted(
