@@ -10,8 +10,10 @@ tables and manifests, so each stage can be rerun on its own.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 import json
 import re
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +38,7 @@ from ludus.functions.text import utc_timestamp
 from ludus.session import list_files, new_run_dir, path_exists
 from ludus.sources.tables import read_table
 
+CURRENT_RECORD = "model_version string, tables string, published_at string"
 FAMILIES = ["item_embedding", "item_meta", "similar", "user_vector", "played", "popular"]
 
 
@@ -97,6 +100,38 @@ def publish_feature_store(spark: SparkSession, root: str, version: str | None =
     return publish_store(sv, store, _version_text(sv))
 
 
+def publish_current(sv: Serving, store_dir: str, version: str) -> None:
+    """Write the tables of one version to a folder of their own, then make it the current one.
+
+    The record is one row appended to ``current``; a publication that stops before leaves the
+    row of the version before as the latest.
+    """
+    tables = f"{store_dir}/versions/{version}-{uuid.uuid4().hex[:12]}"
+    publish_store(sv, tables, version)
+    at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
+    sv.spark.createDataFrame([(version, tables, at)], CURRENT_RECORD).coalesce(1).write.mode("append").json(f"{store_dir}/current")
+
+
+def current_record(spark: SparkSession, store_dir: str) -> tuple[str, str]:
+    """Version and table folder that the latest publication left."""
+    row = spark.read.schema(CURRENT_RECORD).json(f"{store_dir}/current").orderBy(F.desc("published_at")).first()
+    return row.model_version, row.tables
+
+
+def current_version(spark: SparkSession, root: str, versions: list[str] | None = None,
+                    store_dir: str | None = None) -> DataFrame:
+    """Publish versions in turn (default: all, in text order) and count the keys of the current
+    one's serving tables, which are found through its record."""
+    names = Stages(spark, root).table("item_embeddings").select("model_version").distinct().orderBy("model_version")
+    store = store_dir or new_run_dir(spark, "store")
+    for version in versions or [r.model_version for r in names.collect()]:
+        publish_current(Serving(spark, root, version), store, version)
+    version, tables = current_record(spark, store)
+    counts = [spark.read.parquet(f"{tables}/{family}").agg(F.count(F.lit(1)).alias("n_keys")).select(
+        F.lit(family).alias("family"), F.lit(version).alias("model_version"), "n_keys") for family in FAMILIES]
+    return functools.reduce(DataFrame.unionByName, counts)
+
+
 def publish_version(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
     """Evaluate a version, and publish its tables and readiness record only if the gate passes."""
     sv = Serving(spark, root, version)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludus.operators import events as ev
+from ludus.operators.ranking import first_per_group
 from ludus.plans.events import EVENT_CTES_SQL
 from ludus.plans.stages import Stages
 from ludus.plans.training import STAGE_CTES_SQL
@@ -96,8 +97,36 @@ def played_sets_batch(spark: SparkSession, root: str, as_of: str | None = None)
     return out.filter(F.col("expires_at") > cutoff)
 
 
+def current_playtime(spark: SparkSession, root: str) -> DataFrame:
+    """Minutes per user and game from the libraries plus the streamed playtime events, written
+    as a table for the next retraining and read back."""
+    first = first_per_group(Stages(spark, root).flat, ["user_id", "item_id"], [F.asc("line_no"), F.asc("position")])
+    library = (first.filter(F.col("item_name").isNotNull()).groupBy("user_id", "item_name")
+               .agg(F.sum(F.greatest(F.coalesce("playtime", F.lit(0)), F.lit(0))).cast("long").alias("library_minutes")))
+    events = ev.valid_events(ev.distinct_events(read_table(spark, root, "game_events")))
+    streamed = (events.filter((F.col("event_type") == "playtime") & (F.col("playtime") > 0)).groupBy("user_id", "item_name")
+                .agg(F.sum("playtime").alias("event_minutes"), F.max("received_at").alias("last_event_at")))
+    both = library.join(streamed, ["user_id", "item_name"], "full_outer")
+    library_minutes, event_minutes = F.coalesce("library_minutes", F.lit(0)), F.coalesce("event_minutes", F.lit(0.0))
+    path = new_run_dir(spark, "current-playtime")
+    both.select("user_id", "item_name", library_minutes.alias("library_minutes"), event_minutes.alias("event_minutes"),
+                (library_minutes + event_minutes).alias("minutes"), "last_event_at").write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # Reference SQL (DuckDB): the final results of the streams stated in batch form.
 
+CURRENT_PLAYTIME_SQL = "WITH " + STAGE_CTES_SQL + "," + EVENT_CTES_SQL + """,
+owned AS (SELECT * FROM flat QUALIFY row_number() OVER (PARTITION BY user_id, item_id ORDER BY line_no, position) = 1),
+library AS (SELECT user_id, item_name, sum(greatest(coalesce(playtime, 0), 0)) AS m FROM owned
+            WHERE item_name IS NOT NULL GROUP BY ALL),
+streamed AS (SELECT user_id, item_name, sum(playtime_value) AS m, max(received_at) AS last_event_at FROM checked
+             WHERE reason IS NULL AND event_type = 'playtime' AND playtime_value > 0 GROUP BY user_id, item_name)
+SELECT user_id, item_name, CAST(coalesce(l.m, 0) AS BIGINT) AS library_minutes, coalesce(s.m, 0.0)::DOUBLE AS event_minutes,
+       (coalesce(l.m, 0) + coalesce(s.m, 0.0))::DOUBLE AS minutes, last_event_at
+FROM library l FULL JOIN streamed s USING (user_id, item_name)
+"""
+
 EVENT_INGEST_STREAM_SQL = "WITH " + EVENT_CTES_SQL + """
 SELECT msg_id, received_at, user_id, item_name, event_type, playtime_value AS playtime,
        CASE WHEN metadata = '' THEN '{}' ELSE metadata END AS metadata,

@@ -63,3 +63,20 @@ def test_popular_refresh_expires_after_an_hour(spark, small, tmp_path):
     assert written.count() == training.popularity_top50(spark, small).count()
     assert jobs.live_popular(spark, out, as_of="2026-04-30 10:59:59", k=6).count() == min(6, written.count())
     assert jobs.live_popular(spark, out, as_of="2026-04-30 11:00:00").count() == 0
+
+
+def test_the_record_leads_to_the_last_complete_version(spark, small):
+    from ludus.plans import jobs
+    from ludus.plans.serving import Serving
+    from ludus.session import new_run_dir
+
+    store = new_run_dir(spark, "store-test")
+    versions = sorted(r[0] for r in spark.read.parquet(f"{small}/item_embeddings.parquet").select("model_version").distinct().collect())
+    rows = jobs.current_version(spark, small, store_dir=store).collect()
+    assert {r.model_version for r in rows} == {versions[-1]} and {r.family for r in rows} == set(jobs.FAMILIES)
+    expected = {r.family: r.n_keys for r in jobs.publish_feature_store(spark, small, versions[-1]).collect()}
+    assert {r.family: r.n_keys for r in rows} == expected
+    # Tables written without the record, as by a publication that stopped halfway, change nothing.
+    before = jobs.current_record(spark, store)
+    jobs.publish_store(Serving(spark, small, versions[0]), f"{store}/versions/half", versions[0])
+    assert jobs.current_record(spark, store) == before
