@@ -19,14 +19,21 @@ def as_column(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+# Only standard JSON: Spark also takes single quotes and special numbers unless told not to.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def is_json_object(text) -> Column:
     """True if the whole text is one JSON object; a repeated key is allowed, text behind it is not.
 
-    The text is read as the first of two array elements, which fails on anything that goes on.
+    The text is read as the first element of an array that ends with the length of the text, so
+    that anything behind the object breaks the array or moves its end.
     """
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",0]"))
-    item = lambda i: F.get_json_object(wrapped, f"$[{i}]")
-    return F.coalesce(item(0).startswith("{") & as_column(text).rlike(r"^\s*\{") & (item(1) == "0") & item(2).isNull(), F.lit(False))
+    t = as_column(text)
+    wrapped = F.concat(F.lit("["), t, F.lit(","), F.length(t), F.lit("]"))
+    parts = F.from_json(wrapped, "array<string>", STRICT_JSON)
+    whole = (F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == F.length(t).cast("string"))
+    return F.coalesce(whole & t.rlike(r"^\s*\{"), F.lit(False))
 
 
 def unescape_amp(c) -> Column:

@@ -31,6 +31,12 @@ def bucket(user_id, name) -> Column:
     return sha256_mod(digest, 1000).cast("double") / F.lit(1000.0)
 
 
+def group_of(bucket_value, status, traffic_fraction) -> Column:
+    """Treatment for the buckets below the traffic fraction of a running experiment, else control."""
+    treated = (status == "running") & (bucket_value < traffic_fraction)
+    return F.when(treated, F.lit("treatment")).otherwise(F.lit("control"))
+
+
 def route(users: DataFrame, reg: DataFrame) -> DataFrame:
     """Group of every user in every experiment.
 
@@ -40,12 +46,33 @@ def route(users: DataFrame, reg: DataFrame) -> DataFrame:
     exps = reg.agg(F.collect_list(F.struct("name", "status", "traffic_fraction")).alias("e")).scalar()
     rows = users.select("user_id", F.explode(exps).alias("x"))
     b = bucket(F.col("user_id"), F.col("x.name"))
-    group = F.when((F.col("x.status") == "running") & (F.col("bucket") < F.col("x.traffic_fraction")),
-                   F.lit("treatment")).otherwise(F.lit("control"))
+    group = group_of(F.col("bucket"), F.col("x.status"), F.col("x.traffic_fraction"))
     return (rows.withColumn("bucket", b)
             .select("user_id", F.col("x.name").alias("experiment"), "bucket", group.alias("group_name")))
 
 
+def event_metrics(events: DataFrame, reg: DataFrame) -> DataFrame:
+    """Users, events by type and click rate of both groups of every running experiment.
+
+    An event counts from the creation of the experiment on.  Events are summed per user and
+    experiment before the user is routed, so a busy user is one row there.
+    """
+    running = reg.filter(F.col("status") == "running")
+    exps = running.agg(F.collect_list(F.struct("name", "status", "traffic_fraction", "created_at"))).scalar()
+    counts = {"impressions": "impression", "clicks": "click", "carts": "add_to_cart", "purchases": "purchase"}
+    per_user = (events.select("user_id", "event_type", "received_at", F.explode(exps).alias("x"))
+                .filter(F.col("received_at") >= F.col("x.created_at"))
+                .groupBy("user_id", F.col("x.name").alias("experiment"), F.col("x.status").alias("status"),
+                         F.col("x.traffic_fraction").alias("traffic_fraction"))
+                .agg(*[F.count_if(F.col("event_type") == kind).alias(name) for name, kind in counts.items()]))
+    group = group_of(bucket(F.col("user_id"), F.col("experiment")), F.col("status"), F.col("traffic_fraction"))
+    summed = (per_user.groupBy("experiment", group.alias("group_name"))
+              .agg(F.count(F.lit(1)).alias("n_users"), *[F.sum(name).alias(name) for name in counts]))
+    grid = running.select(F.col("name").alias("experiment"), F.explode(F.array(*map(F.lit, GROUPS))).alias("group_name"))
+    filled = grid.join(summed, ["experiment", "group_name"], "left").na.fill(0, ["n_users", *counts])
+    return filled.withColumn("ctr", F.try_divide("clicks", "impressions"))
+
+
 def accepted_metrics(metrics: DataFrame, log: DataFrame) -> DataFrame:
     """Metric values kept by the experiment documents.
 

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ludus.operators import experiments as ex
-from ludus.sources.tables import read_table
+from ludus.plans.events import EVENT_CTES_SQL, valid_events
+from ludus.session import new_run_dir, path_exists
+from ludus.sources.tables import SCHEMAS, read_table
+
+RELEASES = ["v20260501_020000", "v20260508_020000", "v20260515_020000"]
 
 
 def experiment_registry(spark: SparkSession, root: str) -> DataFrame:
@@ -41,6 +47,33 @@ def rotate_experiment(spark: SparkSession, root: str, new_version: str = "v20260
     return ex.rotate(experiment_registry(spark, root), new_version, now)
 
 
+def experiment_event_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """Users, impressions, clicks, carts, purchases and click rate per group of each running experiment."""
+    return ex.event_metrics(valid_events(spark, root), experiment_registry(spark, root))
+
+
+def full_log(spark: SparkSession, root: str, appended: str) -> DataFrame:
+    """The experiment log under ``root`` with the documents that releases appended."""
+    log = read_table(spark, root, "experiment_log")
+    if not path_exists(spark, appended):
+        return log
+    return log.unionByName(spark.read.schema(SCHEMAS["experiment_log"]).parquet(appended))
+
+
+def experiment_rollout(spark: SparkSession, root: str, releases: list[str] | None = None,
+                       appended: str | None = None) -> DataFrame:
+    """Rotate the experiments for each release in turn, append the documents and read the registry back.
+
+    ``appended`` is the folder that grows with the log; releases may come in one call or in several.
+    """
+    folder = appended or f"{new_run_dir(spark, 'rollout')}/experiment_log"
+    for version in RELEASES if releases is None else releases:
+        released = dt.datetime.strptime(version, "v%Y%m%d_%H%M%S").isoformat(sep=" ")
+        documents = ex.rotate(ex.registry(full_log(spark, root, folder)), version, released)
+        documents.write.mode("append").parquet(folder)
+    return ex.registry(full_log(spark, root, folder))
+
+
 def _bucket_sql(text: str) -> str:
     """DuckDB expression: SHA-256 of ``text`` as an unsigned integer, mod 1000, by Horner's rule."""
     acc = "0"
@@ -98,3 +131,41 @@ UNION ALL
 SELECT 'exp_v20260501_020000', coalesce((SELECT treatment_model FROM first_running), 'v1.0'), 'v20260501_020000',
        0.1, 'running', TIMESTAMPTZ '2026-05-01 00:00:00+00', NULL, TIMESTAMPTZ '2026-05-01 00:00:00+00'
 """
+
+EXPERIMENT_EVENT_METRICS_SQL = "WITH " + EVENT_CTES_SQL + "," + REGISTRY_CTE_SQL + """,
+running AS (SELECT * FROM reg WHERE status = 'running'),
+counted AS (SELECT r.name, e.user_id, e.event_type,
+                   CASE WHEN (""" + _bucket_sql("e.user_id || ':' || r.name") + """) / 1000.0 < r.traffic_fraction
+                        THEN 'treatment' ELSE 'control' END AS group_name
+            FROM checked e JOIN running r ON e.received_at >= r.created_at WHERE e.reason IS NULL)
+SELECT r.name AS experiment, g.group_name, count(DISTINCT c.user_id) AS n_users,
+       count(*) FILTER (c.event_type = 'impression') AS impressions, count(*) FILTER (c.event_type = 'click') AS clicks,
+       count(*) FILTER (c.event_type = 'add_to_cart') AS carts, count(*) FILTER (c.event_type = 'purchase') AS purchases,
+       count(*) FILTER (c.event_type = 'click') / nullif(count(*) FILTER (c.event_type = 'impression'), 0) AS ctr
+FROM running r CROSS JOIN (VALUES ('control'), ('treatment')) g(group_name)
+LEFT JOIN counted c ON c.name = r.name AND c.group_name = g.group_name
+GROUP BY r.name, g.group_name
+"""
+
+# Each release ends the running experiment with the smallest name; the one it starts joins the queue.
+EXPERIMENT_ROLLOUT_SQL = "WITH RECURSIVE " + REGISTRY_CTE_SQL + """,
+releases AS (SELECT * FROM (VALUES (1, 'v20260501_020000', TIMESTAMPTZ '2026-05-01 02:00:00+00'),
+                                   (2, 'v20260508_020000', TIMESTAMPTZ '2026-05-08 02:00:00+00'),
+                                   (3, 'v20260515_020000', TIMESTAMPTZ '2026-05-15 02:00:00+00')) t(step, version, released)),
+state AS (
+  SELECT 0 AS step, list(reg) AS docs FROM reg
+  UNION ALL
+  SELECT r.step, list_append(
+           list_transform(s.docs, lambda d: CASE WHEN d.name = s.first_name THEN
+             {'name': d.name, 'control_model': d.control_model, 'treatment_model': d.treatment_model,
+              'traffic_fraction': d.traffic_fraction, 'status': 'concluded', 'created_at': d.created_at,
+              'winner': d.treatment_model} ELSE d END),
+           {'name': 'exp_' || r.version,
+            'control_model': coalesce(list_filter(s.docs, lambda d: d.name = s.first_name)[1].treatment_model, 'v1.0'),
+            'treatment_model': r.version, 'traffic_fraction': 0.1::DOUBLE, 'status': 'running', 'created_at': r.released,
+            'winner': NULL::VARCHAR})
+  FROM (SELECT *, list_min(list_transform(list_filter(docs, lambda d: d.status = 'running'), lambda d: d.name)) AS first_name
+        FROM state) s JOIN releases r ON r.step = s.step + 1
+)
+SELECT unnest(docs, recursive := true) FROM state WHERE step = 3
+"""
