@@ -139,8 +139,11 @@ def oldest(events: DataFrame, n: int = 100_000) -> DataFrame:
                          .otherwise(F.col("metadata")).alias("metadata"))
 
 
-def newest(events: DataFrame, keep: int = 10_000) -> DataFrame:
+def newest_entries(events: DataFrame, keep: int = 10_000) -> DataFrame:
     """The ``keep`` greatest distinct entries in stream id order (all when fewer)."""
-    ms, seq = msg_order()
-    return (distinct_events(events).select("msg_id", "received_at", ms.alias("_ms"), seq.alias("_seq"))
-            .orderBy(F.desc("_ms"), F.desc("_seq")).limit(keep).select("msg_id", "received_at"))
+    return distinct_events(events).orderBy(*[part.desc() for part in msg_order()]).limit(keep)
+
+
+def newest(events: DataFrame, keep: int = 10_000) -> DataFrame:
+    """Ids and arrival times of the ``keep`` newest entries."""
+    return newest_entries(events.select("msg_id", "received_at"), keep)

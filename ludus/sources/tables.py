@@ -17,7 +17,13 @@ LIBRARY_ITEM = T.StructType([
     T.StructField("playtime_2weeks", T.IntegerType()),
 ])
 
+# a text input: one row per line
+RAW_LINES = T.StructType([T.StructField("line_no", T.LongType()), T.StructField("text", T.StringType())])
+
 SCHEMAS: dict[str, T.StructType] = {
+    "raw_user_lines": RAW_LINES,
+    "raw_catalog_lines": RAW_LINES,
+    "raw_catalog_jsonl": RAW_LINES,
     # raw user records, one per input line; items in source order
     "user_libraries": T.StructType([
         T.StructField("line_no", T.LongType()),
