@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 import math
 
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -160,17 +161,34 @@ def recommend_all(users: DataFrame, reranked: DataFrame, cand_users: DataFrame,
     return model_rows.unionByName(fallback).withColumn("model_version", version)
 
 
+def unit_sums(rows: DataFrame, weight: str | None = None) -> DataFrame:
+    """Sum of the (weighted) ``embedding`` rows per user at unit length; users whose sum is zero are left out.
+
+    The vectors are added up before the shuffle, so a user costs one row for each task.
+    """
+    total = Summarizer.sum(F.col("_vector"), F.col(weight)) if weight else Summarizer.sum(F.col("_vector"))
+    summed = (rows.withColumn("_vector", array_to_vector("embedding")).groupBy("user_id")
+              .agg(vector_to_array(total).alias("v")).withColumn("_norm", l2_norm("v")))
+    return (summed.filter(F.col("_norm") > 0)
+            .select("user_id", F.transform("v", lambda x: (x / F.col("_norm")).cast("float")).alias("embedding")))
+
+
 def fold_in_vectors(interactions: DataFrame, items: DataFrame, stored_users: DataFrame) -> DataFrame:
     """Unit-length interaction-weighted sum of item vectors for users without a stored vector."""
     rows = (interactions.join(stored_users.select("user_id"), "user_id", "left_anti")
             .join(items.select("item_name", "embedding"), "item_name"))
-    parts = (rows.select("user_id", "interaction", F.posexplode("embedding").alias("d", "x"))
-             .groupBy("user_id", "d").agg(F.sum(F.col("interaction") * F.col("x").cast("double")).alias("s")))
-    summed = (parts.groupBy("user_id").agg(F.array_sort(F.collect_list(F.struct("d", "s"))).alias("e"))
-              .select("user_id", F.transform("e", lambda p: p["s"]).alias("v")))
-    norm = l2_norm("v")
-    return (summed.withColumn("_norm", norm).filter(F.col("_norm") > 0)
-            .select("user_id", F.transform("v", lambda x: (x / F.col("_norm")).cast("float")).alias("embedding")))
+    return unit_sums(rows, "interaction")
+
+
+def merge_user_vectors(current: DataFrame, new: DataFrame) -> DataFrame:
+    """Current vectors with ``new`` ones merged in by user and version.
+
+    The later one stays, and at equal times the new one; ``refreshed`` tells which it was.
+    """
+    both = (current.withColumn("refreshed", F.lit(False))
+            .unionByName(new.select(current.columns).withColumn("refreshed", F.lit(True))))
+    latest = F.max_by(F.struct("embedding", "updated_at", "refreshed"), F.struct("updated_at", "refreshed"))
+    return both.groupBy("user_id", "model_version").agg(latest.alias("r")).select("user_id", "model_version", "r.*")
 
 
 def _grams(df: DataFrame, key: str, out: str) -> DataFrame:

@@ -8,8 +8,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ludus.operators import events as ev
+from ludus.operators import features
+from ludus.operators import retrieval as rt
 from ludus.operators.ranking import first_per_group
 from ludus.plans.events import EVENT_CTES_SQL
+from ludus.plans.serving import VECTOR_CTES_SQL, Serving
 from ludus.plans.stages import Stages
 from ludus.plans.training import STAGE_CTES_SQL
 from ludus.session import new_run_dir
@@ -61,6 +64,32 @@ def nearline_profile_refresh(spark: SparkSession, root: str) -> DataFrame:
                                                                               "refreshed_at")
 
 
+def nearline_recommendations(spark: SparkSession, root: str, version: str | None = None, count: int = 20) -> DataFrame:
+    """New recommendations for every user whose profile the event stream refreshed.
+
+    The vectors of the streamed games give the user a new vector, which is merged into the table
+    of current vectors; streamed games count as played.
+    """
+    sv = Serving(spark, root, version, count)
+    out = _run_refresh(spark, root)
+    profiles = refresh.latest_by_key(spark.read.parquet(f"{out}/profiles"), "user_id").filter("n > 0")
+    live = _final_played_sets(spark, root, out).select("user_id", F.explode("items").alias("item_name"))
+    users = profiles.join(live, "user_id", "left_semi").select("user_id", "refreshed_at")
+
+    streamed = live.join(users, "user_id", "left_semi").join(sv.items_v.select("item_name", "embedding"), "item_name")
+    new = rt.unit_sums(streamed).join(users, "user_id").select(
+        "user_id", sv.version.alias("model_version"), "embedding", F.col("refreshed_at").alias("updated_at"))
+    rt.merge_user_vectors(sv.latest, new).write.parquet(f"{out}/user_vectors")
+    current = spark.read.parquet(f"{out}/user_vectors").join(users, "user_id", "left_semi")
+
+    vectors = rt.version_users(current, sv.item_embeddings, sv.version)
+    rt.candidates(vectors, sv.items_v, 3 * count).write.parquet(f"{out}/candidates")
+    played = sv.normalized.select("user_id", "item_name").unionByName(live).distinct()
+    ranked = rt.rerank(spark.read.parquet(f"{out}/candidates"), played, features.item_meta(sv.vocab), count)
+    return (ranked.join(vectors.select("user_id", "refreshed"), "user_id")
+            .select("user_id", "rank", "item_name", "score", "refreshed"))
+
+
 def rate_limit_stream(spark: SparkSession, root: str, limit: int = 100, window_seconds: int = 60) -> DataFrame:
     """Events rejected by exact per-caller admission (accepted events only count)."""
     out = new_run_dir(spark, "admission")
@@ -168,4 +197,30 @@ SELECT n.user_id, CAST(list_concat(d.sl, [n.n::DOUBLE, n.n::DOUBLE]) AS FLOAT[])
 FROM n JOIN dense d USING (user_id)
 """
 
+NEARLINE_RECOMMENDATIONS_SQL = "WITH " + PLAYED_SETS_CTES_SQL + "," + VECTOR_CTES_SQL + """,
+streamed AS (SELECT DISTINCT l.user_id, t.item_name FROM live l CROSS JOIN unnest(l.items) AS t(item_name)),
+refreshed AS (SELECT user_id, (SELECT max(received_at) FROM valid v WHERE v.user_id = s.user_id) AS refreshed_at
+              FROM (SELECT DISTINCT user_id FROM streamed WHERE item_name IN (SELECT item_name FROM vocab)) s),
+dims AS (SELECT user_id, d, sum(e[d]) AS x
+         FROM (SELECT s.user_id, i.e, unnest(range(1, len(i.e) + 1)) AS d FROM streamed s JOIN items_v i USING (item_name))
+         GROUP BY user_id, d),
+sums AS (SELECT user_id, list(x ORDER BY d) AS v, sqrt(sum(x * x)) AS norm FROM dims GROUP BY user_id HAVING norm > 0),
+both_v AS (SELECT r.user_id, CAST(list_transform(s.v, lambda x: x / s.norm) AS FLOAT[])::DOUBLE[] AS e, r.refreshed_at AS t, true AS fresh
+           FROM refreshed r JOIN sums s USING (user_id)
+           UNION ALL
+           SELECT l.user_id, l.embedding::DOUBLE[], l.updated_at, false FROM latest l
+           WHERE l.model_version = (SELECT v FROM mv) AND l.user_id IN (SELECT user_id FROM refreshed)),
+now_v AS (SELECT * FROM both_v QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY t DESC, fresh DESC) = 1),
+near AS (SELECT u.user_id, u.fresh, i.item_name, list_dot_product(u.e, i.e) AS score,
+                row_number() OVER (PARTITION BY u.user_id ORDER BY list_dot_product(u.e, i.e) DESC, i.item_name) AS place
+         FROM now_v u, items_v i WHERE u.e IS NOT NULL QUALIFY place <= 60),
+open_games AS (SELECT n.*, coalesce(v.genres[1], 'Unknown') AS genre FROM near n LEFT JOIN vocab v USING (item_name)
+               WHERE (n.user_id, n.item_name) NOT IN (SELECT (user_id, item_name) FROM streamed)
+                 AND (n.user_id, n.item_name) NOT IN (SELECT (user_id, item_name) FROM normalized)),
+few AS (SELECT * FROM open_games QUALIFY row_number() OVER (PARTITION BY user_id, genre ORDER BY place) <= 3)
+SELECT user_id, CAST(row_number() OVER (PARTITION BY user_id ORDER BY place) AS INTEGER) AS rank, item_name, score,
+       fresh AS refreshed
+FROM few QUALIFY rank <= 20
+"""
+
 PLAYED_SETS_BATCH_SQL = PLAYED_SETS_STREAM_SQL
