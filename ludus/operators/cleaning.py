@@ -8,7 +8,7 @@ catalog line it was joined to (nulls first).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ludus.functions.hashing import hash_bucket, seeded_hash
@@ -51,6 +51,12 @@ def flatten_libraries(libraries: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows, quarantine
 
 
+def latest_rows(flat: DataFrame, tail: int = 20) -> DataFrame:
+    """Each user's last ``tail`` library rows in file order, more if rows share a place."""
+    latest_first = Window.partitionBy("user_id").orderBy(F.desc("line_no"), F.desc("position"))
+    return flat.withColumn("_recent", F.rank().over(latest_first)).filter(F.col("_recent") <= tail).drop("_recent")
+
+
 def catalog_rows(catalog: DataFrame) -> DataFrame:
     """Training-side catalog: id renamed ``item_id``, lists and title as stored."""
     return catalog.select("line_no", F.col("id").alias("item_id"), "genres", "tags", "title")

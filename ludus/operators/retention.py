@@ -1,8 +1,7 @@
 """Archive, validation and retention of the event stream and user-vector snapshots.
 
-The archive is Parquet partitioned by arrival day (``dt``); a day is
-rewritten with dynamic partition overwrite, so rerunning a day replaces only
-that day, and age-based purges drop whole partitions.
+The archive is Parquet partitioned by arrival day (``dt``), so that age-based
+purges drop whole partitions.
 """
 
 from __future__ import annotations
@@ -27,14 +26,13 @@ def archive_rows(events: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> DataFrame:
-    """Write rows partitioned by ``dt``, replacing only the days present; return the manifest."""
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dt").parquet(path))
+    """Write rows partitioned by ``dt`` to a new folder; return the manifest."""
+    rows.write.partitionBy("dt").parquet(path)
     return rows.groupBy("dt").agg(F.count(F.lit(1)).alias("expected"))
 
 
 def write_manifest(manifest: DataFrame, path: str) -> None:
-    manifest.coalesce(1).write.mode("overwrite").json(path)
+    manifest.coalesce(1).write.json(path)
 
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
@@ -86,7 +84,8 @@ def as_column_date(value) -> Column:
 
 
 def purge_partitions(spark: SparkSession, base_path: str, plan: DataFrame) -> list[str]:
-    """Delete the ``dt=`` folders the plan does not keep; returns the deleted paths.
+    """Delete the ``dt=`` folders the plan does not keep from an archive that this run wrote;
+    returns the deleted paths.
 
     Only the partition list (one row per day) reaches the driver.
     """

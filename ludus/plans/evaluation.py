@@ -172,7 +172,7 @@ def run_evaluation(spark: SparkSession, root: str, version: str | None = None, o
     base = out_dir or new_run_dir(spark, "evaluation")
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     (metrics.withColumn("model_version", job.version).withColumn("evaluated_at", F.lit(stamp))
-     .coalesce(1).write.mode("overwrite").json(f"{base}/metrics"))
+     .coalesce(1).write.json(f"{base}/metrics"))
     gate = ev.deploy_gate(metrics).first()
     return {"metrics_path": f"{base}/metrics", "passed": bool(gate["passed"]), "reason": gate["reason"],
             "recall_20": gate["recall_20"], "ndcg_20": gate["ndcg_20"]}

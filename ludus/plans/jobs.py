@@ -2,8 +2,9 @@
 retrain chain and the artifact inventory.
 
 Each job writes its tables and a JSON manifest into a fresh folder under the
-session's checkpoint folder (or a folder the caller passes) and returns a
-small DataFrame describing what it did.  Stages hand over through the written
+session's checkpoint folder (or a new folder the caller names: tables that are
+already there stop the job and are never replaced) and returns a small
+DataFrame describing what it did.  Stages hand over through the written
 tables and manifests, so each stage can be rerun on its own.
 """
 
@@ -27,7 +28,6 @@ from ludus.operators import features
 from ludus.operators import learning as lr
 from ludus.operators import pairs as pr
 from ludus.operators import retention as rn
-from ludus.operators.retrieval import latest_user_vectors
 from ludus.plans import events as event_plans
 from ludus.plans.evaluation import Evaluation, run_evaluation
 from ludus.plans.pairs import PairStages
@@ -35,7 +35,7 @@ from ludus.plans.serving import Serving
 from ludus.plans.stages import Stages
 from ludus.plans.training import TRANSFORMED_COLUMNS, stage_row_counts
 from ludus.functions.text import utc_timestamp
-from ludus.session import list_files, new_run_dir, path_exists
+from ludus.session import fresh_dir, last_written, list_files, new_run_dir, note_written
 from ludus.sources.tables import read_table
 
 CURRENT_RECORD = "model_version string, tables string, published_at string"
@@ -49,7 +49,7 @@ def _now() -> str:
 def write_json_record(spark: SparkSession, record: dict, path: str) -> None:
     """Write one JSON document (a manifest) as a one-row JSON dataset."""
     spark.createDataFrame([(json.dumps(record, default=str),)], "doc string") \
-        .coalesce(1).write.mode("overwrite").text(path)
+        .coalesce(1).write.text(path)
 
 
 def read_json_record(spark: SparkSession, path: str) -> dict:
@@ -73,15 +73,12 @@ def family_tables(sv: Serving) -> dict[str, DataFrame]:
 
 
 def publish_store(sv: Serving, store_dir: str, version: str) -> DataFrame:
-    """Write every family table (replacing the previous one) between two readiness records: the
-    first says that the store is being rewritten, the last one that it is complete."""
+    """Write every family table to ``store_dir``, a new folder, and last the record that it is complete."""
     spark = sv.spark
-    write_json_record(spark, {"model_version": version, "published_at": _now(), "ready": False, "families": {}},
-                      f"{store_dir}/_ready")
     counts = []
     for family, df in family_tables(sv).items():
         path = f"{store_dir}/{family}"
-        df.withColumn("model_version", F.lit(version)).write.mode("overwrite").parquet(path)
+        df.withColumn("model_version", F.lit(version)).write.parquet(path)
         counts.append((family, spark.read.parquet(path).count()))
     write_json_record(spark, {"model_version": version, "published_at": _now(), "ready": True,
                               "families": dict(counts)}, f"{store_dir}/_ready")
@@ -207,7 +204,7 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     counts = st.pairs.groupBy("label").count().collect()
     model, users = lr.fit_als(st.positives, st.vocab)
     vectors_path = f"{base}/model/vectors"
-    lr.unit_factors(model, users, st.vocab).write.mode("overwrite").parquet(vectors_path)
+    lr.unit_factors(model, users, st.vocab).write.parquet(vectors_path)
     record("retrain", "ok", {"vectors": vectors_path, "version": new_version,
                              "pairs": {str(r["label"]): r["count"] for r in counts}})
 
@@ -215,7 +212,7 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     vectors = spark.read.parquet(vectors_path)
     job = RetrainedEvaluation(spark, root, vectors, new_version)
     metrics = job._cut(job.metrics())
-    metrics.coalesce(1).write.mode("overwrite").json(f"{base}/metrics")
+    metrics.coalesce(1).write.json(f"{base}/metrics")
     gate = ev.deploy_gate(metrics).first()
     record("evaluate", "ok", {"metrics": f"{base}/metrics", "recall_20": gate["recall_20"], "ndcg_20": gate["ndcg_20"]})
 
@@ -260,27 +257,33 @@ def _last_dir(folder: str) -> str:
 
 
 def run_cleaning(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> dict:
-    """Cleaning and feature jobs: quarantine, merged table (reused when it already
-    exists), transformed table, 80/20 split tables and the stage row counts manifest."""
+    """Cleaning and feature jobs: quarantine, merged table, transformed table, 80/20 split
+    tables and the stage row counts manifest.
 
+    Each run writes to a folder of its own under ``out_dir``, named in the result; the merged
+    table of an earlier run is used again if it is complete.
+    """
     st = Stages(spark, root, materialize=False)
-    st.quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    merged_path = f"{out_dir}/merged"
-    reused = path_exists(spark, f"{merged_path}/_SUCCESS")
+    folder = fresh_dir(out_dir, "cleaning")
+    st.quarantine.write.parquet(f"{folder}/quarantine")
+    merged_path = last_written(spark, f"{out_dir}/merged_tables")
+    reused = merged_path is not None
     if not reused:
-        st.merged.write.mode("overwrite").parquet(merged_path)
+        merged_path = f"{folder}/merged"
+        st.merged.write.parquet(merged_path)
+        note_written(spark, f"{out_dir}/merged_tables", merged_path)
     merged = spark.read.parquet(merged_path)
     transformed = cleaning.transform_rows(merged, st.tail)
-    transformed.write.mode("overwrite").parquet(f"{out_dir}/transformed")
-    transformed = spark.read.parquet(f"{out_dir}/transformed")
+    transformed.write.parquet(f"{folder}/transformed")
+    transformed = spark.read.parquet(f"{folder}/transformed")
     split = cleaning.split_train_test(transformed, seed)
     for part in ("train", "test"):
         (split.filter(F.col("split") == part).select(*TRANSFORMED_COLUMNS)
-         .write.mode("overwrite").parquet(f"{out_dir}/{part}"))
+         .write.parquet(f"{folder}/{part}"))
     counts = {r["stage"]: r["n_rows"] for r in stage_row_counts(spark, root).collect()}
     write_json_record(spark, {"stage_row_counts": counts, "merged_reused": reused, "at": _now()},
-                      f"{out_dir}/manifest")
-    return {"merged_reused": reused, **counts}
+                      f"{folder}/manifest")
+    return {"folder": folder, "merged_reused": reused, **counts}
 
 
 def run_features(spark: SparkSession, root: str, out_dir: str) -> dict:
@@ -289,7 +292,7 @@ def run_features(spark: SparkSession, root: str, out_dir: str) -> dict:
     tables = {"items": st.items, "item_vocabulary": st.vocab, "feature_vocabularies": st.feature_vocab,
               "content_features": st.content, "user_profiles": st.profiles, "played_sets": st.played}
     for name, df in tables.items():
-        df.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        df.write.parquet(f"{out_dir}/{name}")
     return {name: spark.read.parquet(f"{out_dir}/{name}").count() for name in tables}
 
 
@@ -297,7 +300,7 @@ def run_pairs(spark: SparkSession, root: str, out_dir: str, seed: int = 42) -> d
     """Stage four: the training pair table written in a seeded shuffle order, with label counts logged."""
     st = PairStages(spark, root)
     st.pairs.withColumn("_order", pr.shuffle_key(seed)).orderBy("_order").drop("_order") \
-        .write.mode("overwrite").parquet(f"{out_dir}/training_pairs")
+        .write.parquet(f"{out_dir}/training_pairs")
     counts = pr.pair_counts(spark.read.parquet(f"{out_dir}/training_pairs")).first().asDict()
     write_json_record(spark, {"pair_counts": counts, "at": _now()}, f"{out_dir}/pairs_manifest")
     return counts
@@ -307,8 +310,8 @@ def run_serving_tables(spark: SparkSession, root: str, out_dir: str, version: st
     """Similarity and recommendation tables of one version, under ``version=<tag>`` folders."""
     sv = Serving(spark, root, version)
     tag = _version_text(sv)
-    sv.similar().write.mode("overwrite").parquet(f"{out_dir}/similar_items/version={tag}")
-    sv.recommendations().write.mode("overwrite").parquet(f"{out_dir}/recommendations/version={tag}")
+    sv.similar().write.parquet(f"{out_dir}/similar_items/version={tag}")
+    sv.recommendations().write.parquet(f"{out_dir}/recommendations/version={tag}")
     return {"version": tag,
             "similar_rows": spark.read.parquet(f"{out_dir}/similar_items/version={tag}").count(),
             "recommendation_rows": spark.read.parquet(f"{out_dir}/recommendations/version={tag}").count()}
@@ -318,42 +321,31 @@ def run_web_catalog(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Catalog build job: records sorted by name (root Unicode collation, then line), with counts."""
     raw = read_table(spark, root, "game_catalog")
     web = cat.build_web_catalog(raw)
-    web.orderBy(*cat.name_order()).write.mode("overwrite").parquet(f"{out_dir}/web_catalog")
+    web.orderBy(*cat.name_order()).write.parquet(f"{out_dir}/web_catalog")
     counts = cat.catalog_build_counts(raw, spark.read.parquet(f"{out_dir}/web_catalog")).first().asDict()
     write_json_record(spark, {**counts, "at": _now()}, f"{out_dir}/catalog_manifest")
     return counts
 
 
-def run_snapshot(spark: SparkSession, root: str, out_dir: str, as_of: str | None = None,
-                 retention_days: int = 90) -> dict:
-    """Daily user-vector snapshot: write (replace) partition ``dt=as_of``, then purge
-    snapshot partitions older than the retention period."""
-    rows = rn.snapshot_rows(latest_user_vectors(read_table(spark, root, "user_embeddings")), as_of)
-    path = f"{out_dir}/user_vector_snapshots"
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(path))
-    written = spark.read.schema("user_id string, model_version string, embedding array<float>, dt date").parquet(path)
-    parts = written.groupBy("dt").agg(F.count(F.lit(1)).alias("n_rows"))
-    day = F.lit(as_of).cast("date") if as_of else parts.agg(F.max("dt")).scalar()
-    # one row per day: the plan is read before any partition is deleted
-    plan = spark.createDataFrame(rn.retention_plan(parts, day, retention_days).collect(),
-                                 "dt date, n_rows long, kept boolean")
-    deleted = rn.purge_partitions(spark, path, plan)
-    return {"partitions": plan.count(), "purged": len(deleted)}
-
-
 def run_popular_refresh(spark: SparkSession, root: str, out_dir: str, now: str | None = None,
                         ttl_minutes: int = 60) -> DataFrame:
-    """Recompute the popular list and store it with its expiry (valid for ``ttl_minutes``)."""
+    """Recompute the popular list and add it to the stored ones with its expiry (valid for ``ttl_minutes``)."""
     st = Stages(spark, root)
     written_at = utc_timestamp(now) if now else F.current_timestamp()
     (st.popular.withColumn("written_at", written_at)
      .withColumn("expires_at", written_at + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(ttl_minutes)))
-     .write.mode("overwrite").parquet(f"{out_dir}/popular"))
-    return spark.read.parquet(f"{out_dir}/popular")
+     .coalesce(1).write.mode("append").parquet(f"{out_dir}/popular"))
+    return latest_popular(spark, out_dir)
+
+
+def latest_popular(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The popular list stored last; a refresh repeated for the same time counts once."""
+    stored = spark.read.parquet(f"{out_dir}/popular")
+    return stored.filter(F.col("written_at") == stored.agg(F.max("written_at")).scalar()).dropDuplicates(["rank"])
 
 
 def live_popular(spark: SparkSession, out_dir: str, as_of: str | None = None, k: int = 50) -> DataFrame:
-    """The stored popular list while it is valid at ``as_of`` (empty once expired), first ``k``."""
+    """The latest popular list while it is valid at ``as_of`` (empty once expired), first ``k``."""
     at = utc_timestamp(as_of) if as_of else F.current_timestamp()
-    stored = spark.read.parquet(f"{out_dir}/popular")
-    return stored.filter((F.col("expires_at") > at) & (F.col("rank") <= k)).select("rank", "item_name", "score", "source")
+    return (latest_popular(spark, out_dir).filter((F.col("expires_at") > at) & (F.col("rank") <= k))
+            .select("rank", "item_name", "score", "source"))

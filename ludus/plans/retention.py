@@ -33,10 +33,10 @@ def _read(spark: SparkSession, schema: str, path: str, kind: str = "parquet") ->
 
 
 def live_days(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
-    """Days of ``table`` that are not retired, with the rows they should hold: the last note on each day."""
+    """Days of ``table`` that are not retired, with the rows they should hold and the run that said so: the last note on each day."""
     notes = _read(spark, LEDGER, f"{out_dir}/{table}_manifest", "json")
-    last = notes.groupBy("dt").agg(F.max_by(F.struct("expected", "retired"), F.struct("run", "retired")).alias("n"))
-    return last.filter("not n.retired").select("dt", "n.expected")
+    last = notes.groupBy("dt").agg(F.max_by(F.struct("expected", "retired", "run"), F.struct("run", "retired")).alias("n"))
+    return last.filter("not n.retired").select("dt", "n.expected", "n.run")
 
 
 def read_archive(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -65,10 +65,10 @@ def _missing_folders(spark: SparkSession, out_dir: str, table: str, days: list)
 
 def run_retention(spark: SparkSession, stream: DataFrame, user_vectors: DataFrame, out_dir: str, run: int = 1,
                   as_of: str | None = None, retention_days: int = 90, keep: int = 10_000) -> DataFrame:
-    """One retention run; ``run`` numbers grow from day to day.  Returns a row for each archived day.
+    """One retention run; ``run`` numbers grow with every attempt.  Returns a row for each archived day.
 
-    Entries already archived are not added again, so that a run may be repeated.  The trimmed
-    stream is written to ``stream/run=<run>``.  Raises InvalidArchive, before any trimming, if a
+    Entries already archived are not added again, so that a failed run may be followed by
+    another, with the next number.  The trimmed stream is written to ``stream/run=<run>``.  Raises InvalidArchive, before any trimming, if a
     day doesn't read back as expected; ``validation/run=<run>`` names the days.
     """
     rows = rn.archive_rows(stream)
@@ -92,32 +92,48 @@ def run_retention(spark: SparkSession, stream: DataFrame, user_vectors: DataFram
 
     # 2. validation
     checks = rn.reconcile(spark, expected, f"{out_dir}/events")
-    checks.coalesce(1).write.mode("overwrite").json(f"{out_dir}/validation/run={run}")
+    checks.coalesce(1).write.json(f"{out_dir}/validation/run={run}")
     checks = spark.read.schema("dt date, expected long, actual long, status string").json(f"{out_dir}/validation/run={run}")
     bad = [str(r.dt) for r in checks.filter("status <> 'valid'").select("dt").collect()]
     if bad:
         raise InvalidArchive(f"archive days not valid: {', '.join(sorted(bad))}; the stream was not trimmed")
 
     # 3. trim
-    ev.newest_entries(stream, keep).write.mode("overwrite").parquet(f"{out_dir}/stream/run={run}")
+    ev.newest_entries(stream, keep).write.parquet(f"{out_dir}/stream/run={run}")
     left = (spark.read.schema(SCHEMAS["game_events"]).parquet(f"{out_dir}/stream/run={run}")
             .groupBy(rn.utc_date("received_at").alias("dt")).agg(F.count(F.lit(1)).alias("left_in_stream")))
     report = (checks.join(left, "dt", "left")
               .select("dt", F.col("expected").alias("archived"), F.col("actual").alias("read_back"),
                       (F.col("status") == "valid").alias("valid"),
                       F.coalesce("left_in_stream", F.lit(0)).alias("left_in_stream"), (~old).alias("kept")))
-    report.coalesce(1).write.mode("overwrite").parquet(f"{out_dir}/report/run={run}")
+    report.coalesce(1).write.parquet(f"{out_dir}/report/run={run}")
     report = spark.read.parquet(f"{out_dir}/report/run={run}")
 
     # 4. snapshot of the user vectors, then old days of both tables go
     _retire(spark, out_dir, "events", run, [r.dt for r in report.filter("not kept").select("dt").collect()], made)
-    snapshot = rn.snapshot_rows(latest_user_vectors(user_vectors), as_of)
-    snapshot.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("dt").parquet(f"{out_dir}/snapshots")
-    taken = _read(spark, SNAPSHOTS, f"{out_dir}/snapshots").groupBy("dt").agg(F.count(F.lit(1)).alias("expected"))
+    take_snapshot(user_vectors, out_dir, run, as_of, retention_days)
+    return report
+
+
+def take_snapshot(user_vectors: DataFrame, out_dir: str, run: int = 1, as_of: str | None = None,
+                  retention_days: int = 90) -> None:
+    """Write the current user vectors as the snapshot of their day and retire older days.
+
+    A later run's snapshot of the same day takes the place of the one before, whose files stay.
+    """
+    spark, path = user_vectors.sparkSession, f"{out_dir}/snapshots/run={run}"
+    rn.snapshot_rows(latest_user_vectors(user_vectors), as_of).write.parquet(path)
+    taken = spark.read.schema(SNAPSHOTS).parquet(path).groupBy("dt").agg(F.count(F.lit(1)).alias("expected"))
     _note(taken, out_dir, "snapshots", run, False)
-    past = live_days(spark, out_dir, "snapshots").filter(old).select("dt").collect()
+    live = live_days(spark, out_dir, "snapshots")
+    past = live.filter(F.col("dt") < F.date_sub(taken.agg(F.max("dt")).scalar(), retention_days)).select("dt").collect()
     _retire(spark, out_dir, "snapshots", run, [r.dt for r in past], set())
-    return report
+
+
+def read_snapshots(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest snapshot of every day within the retention period."""
+    stored = _read(spark, f"{SNAPSHOTS}, run long", f"{out_dir}/snapshots")
+    return stored.join(live_days(spark, out_dir, "snapshots"), ["dt", "run"], "left_semi").drop("run")
 
 
 def daily_retention(spark: SparkSession, root: str, as_of: str | None = None, retention_days: int = 90,

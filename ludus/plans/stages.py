@@ -73,7 +73,7 @@ class Stages:
             self._run_dir = new_run_dir(self.spark, "stages")
         self._n_cut += 1
         path = f"{self._run_dir}/t{self._n_cut}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.parquet(path)
         if key is not None:
             _WRITTEN[key] = path
         return self.spark.read.parquet(path)
@@ -111,7 +111,9 @@ class Stages:
 
     @cached_property
     def transformed(self) -> DataFrame:
-        return self._cut(cleaning.transform_rows(self.merged, self.tail), "transformed")
+        # Every library row gives a merged one at least, so only a user's last rows need the catalog.
+        last = cleaning.latest_rows(self.flat, self.tail)
+        return self._cut(cleaning.transform_rows(cleaning.merge_with_catalog(last, self.catalog), self.tail), "transformed")
 
     @cached_property
     def normalized(self) -> DataFrame:

@@ -13,6 +13,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 # Settings a job runner should use for these jobs; all are standard Spark keys.
 RECOMMENDED_CONF = {
@@ -63,6 +64,24 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{root}/ludus/{job}-{uuid.uuid4().hex[:12]}"
 
 
+def fresh_dir(parent: str, job: str) -> str:
+    """A folder of its own for one run of a job that keeps its results under ``parent``."""
+    return f"{parent.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def note_written(spark: SparkSession, record: str, path: str) -> None:
+    """Add the table at ``path``, now complete, to the list at ``record``."""
+    spark.range(1).select(F.lit(path).alias("path"), F.current_timestamp().alias("at")).write.mode("append").json(record)
+
+
+def last_written(spark: SparkSession, record: str) -> str | None:
+    """The table noted last at ``record``, if it is still complete."""
+    if not path_exists(spark, record):
+        return None
+    row = spark.read.schema("path string, at timestamp").json(record).orderBy(F.desc("at")).first()
+    return row.path if row and path_exists(spark, f"{row.path}/_SUCCESS") else None
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` on the session's file system."""
     jvm = spark.sparkContext._jvm

@@ -132,7 +132,7 @@ def write_csv(df: DataFrame, path: str) -> None:
     """Export a table as CSV with a header; list columns become ', '-joined text."""
     cols = [list_to_text(f.name).alias(f.name) if isinstance(f.dataType, T.ArrayType) else F.col(f.name)
             for f in df.schema.fields]
-    df.select(*cols).write.mode("overwrite").option("header", True).csv(path)
+    df.select(*cols).write.option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

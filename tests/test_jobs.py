@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import pytest
+from pyspark.errors import AnalysisException
 
 from ludus.plans import jobs, training
 
@@ -13,10 +14,12 @@ def test_cleaning_job_reuses_existing_merged_table(spark, small, tmp_path):
     assert first["merged_reused"] is False
     second = jobs.run_cleaning(spark, small, out)
     assert second["merged_reused"] is True
-    train = spark.read.parquet(f"{out}/train").count()
-    test = spark.read.parquet(f"{out}/test").count()
-    assert train + test == first["after_tail"] == spark.read.parquet(f"{out}/transformed").count()
-    assert spark.read.parquet(f"{out}/quarantine").count() == first["quarantined"]
+    assert first["folder"] != second["folder"]
+    for folder in (first["folder"], second["folder"]):
+        train = spark.read.parquet(f"{folder}/train").count()
+        test = spark.read.parquet(f"{folder}/test").count()
+        assert train + test == first["after_tail"] == spark.read.parquet(f"{folder}/transformed").count()
+        assert spark.read.parquet(f"{folder}/quarantine").count() == first["quarantined"]
 
 
 def test_feature_and_pair_jobs(spark, small, tmp_path):
@@ -34,8 +37,9 @@ def test_serving_tables_and_catalog(spark, small, tmp_path):
     counts = jobs.run_web_catalog(spark, small, out)
     names = [r["app_name"] for r in spark.read.parquet(f"{out}/web_catalog").select("app_name").collect()]
     assert counts["records_written"] == len(names)
-    again = jobs.run_web_catalog(spark, small, out)
-    assert again == counts
+    assert jobs.run_web_catalog(spark, small, f"{out}/again") == counts
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):     # nothing is replaced
+        jobs.run_web_catalog(spark, small, out)
 
 
 def test_retention_purge_deletes_only_old_partitions(spark, small):
@@ -46,23 +50,14 @@ def test_retention_purge_deletes_only_old_partitions(spark, small):
     assert plan[newest]
 
 
-def test_snapshot_replaces_day_and_purges_old_days(spark, small, tmp_path):
-    out = str(tmp_path / "snap")
-    jobs.run_snapshot(spark, small, out, as_of="2026-03-20")
-    first = jobs.run_snapshot(spark, small, out, retention_days=20)
-    again = jobs.run_snapshot(spark, small, out, retention_days=20)
-    assert first == {"partitions": 2, "purged": 1}
-    assert again == {"partitions": 1, "purged": 0}
-    days = {str(r["dt"]) for r in spark.read.parquet(f"{out}/user_vector_snapshots").select("dt").distinct().collect()}
-    assert "2026-03-20" not in days and len(days) == 1
-
-
 def test_popular_refresh_expires_after_an_hour(spark, small, tmp_path):
     out = str(tmp_path / "popular")
     written = jobs.run_popular_refresh(spark, small, out, now="2026-04-30 10:00:00")
     assert written.count() == training.popularity_top50(spark, small).count()
     assert jobs.live_popular(spark, out, as_of="2026-04-30 10:59:59", k=6).count() == min(6, written.count())
     assert jobs.live_popular(spark, out, as_of="2026-04-30 11:00:00").count() == 0
+    again = jobs.run_popular_refresh(spark, small, out, now="2026-04-30 11:00:00")
+    assert again.count() == written.count() == jobs.live_popular(spark, out, as_of="2026-04-30 11:00:00").count()
 
 
 def test_the_record_leads_to_the_last_complete_version(spark, small):

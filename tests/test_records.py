@@ -44,7 +44,7 @@ def test_complete_merged_table_is_reused(spark, odd, tmp_path):
     assert first.select("line_no", "position").distinct().count() <= sum(len(u[4] or []) for u in users) <= first.count()
     files = set(first.inputFiles())
     assert set(jobs.clean_raw_records(spark, odd, out).inputFiles()) == files
-    (tmp_path / "records" / "merged" / "_SUCCESS").unlink()
+    next((tmp_path / "records").glob("*/merged/_SUCCESS")).unlink()
     assert set(jobs.clean_raw_records(spark, odd, out).inputFiles()) != files
 
 

@@ -46,3 +46,17 @@ def test_replaying_again_adds_nothing(spark, odd, tmp_path):
     some = retention.replay(spark, archive, stream, days[0], days[1]).count()
     everything = retention.replay(spark, archive, stream).count()
     assert 0 < some < everything == retention.replay(spark, archive, stream).count()
+
+
+def test_snapshots_of_a_day_replace_each_other_and_old_days_retire(spark, odd, tmp_path):
+    out, vectors = str(tmp_path / "snapshots"), read_table(spark, odd, "user_embeddings")
+    retention.take_snapshot(vectors, out, 1, as_of="2026-03-20")
+    retention.take_snapshot(vectors, out, 2, retention_days=90)
+    assert retention.read_snapshots(spark, out).select("dt").distinct().count() == 2
+    for run in (3, 4):
+        retention.take_snapshot(vectors, out, run, retention_days=20)
+        kept = retention.read_snapshots(spark, out)
+        expected = events.snapshot_user_vectors(spark, odd)
+        assert kept.count() == expected.count() == kept.select("user_id", "model_version").distinct().count()
+        assert kept.select("dt").distinct().collect() == expected.select("dt").distinct().collect()
+    assert (tmp_path / "snapshots" / "snapshots" / "run=1").exists()       # earlier files are left alone
