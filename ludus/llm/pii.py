@@ -46,10 +46,31 @@ SPELLED = re.compile(rf"\b(?:plus[ ])?{_DIGIT}(?:{_GAP}(?:{_DIGIT}|[0-9]+)\b){{3
 SPELLED_PART = re.compile(rf"(plus)|({_DIGIT})|(dot|point)|([0-9])|[ ,-]+")
 BRACKETED = re.compile(r"[\[({<]\s{0,3}(?:(at|@)|dot|\.)\s{0,3}[\])}>]\s{0,3}")
 # Without brackets "at" and "dot" are common words: they count only in a whole address that
-# ends in one of these domains.
-TOP_DOMAINS = "com|org|net|edu|gov|info|biz|io|co|uk|de|fr|es|it|nl|eu|ch|at|us|ca"
-ADDRESS = re.compile(rf"(?<=[a-z0-9])(?:\s{{1,3}}at\s{{1,3}}|@)[a-z0-9-]{{1,63}}(?:(?:\s{{1,3}}dot\s{{1,3}}|\.)[a-z0-9-]{{1,63}}){{0,5}}"
-                     rf"\s{{1,3}}dot\s{{1,3}}(?:{TOP_DOMAINS})\b")
+# ends in a country-code domain or a common generic one.
+TOP_DOMAINS = """
+    ac ad ae af ag ai al am ao aq ar as at au aw ax az ba bb bd be bf bg bh bi bj bm bn bo br bs bt bv bw by bz
+    ca cc cd cf cg ch ci ck cl cm cn co cr cu cv cw cx cy cz de dj dk dm do dz ec ee eg er es et eu fi fj fk fm fo fr
+    ga gb gd ge gf gg gh gi gl gm gn gp gq gr gs gt gu gw gy hk hm hn hr ht hu id ie il im in io iq ir is it
+    je jm jo jp ke kg kh ki km kn kp kr kw ky kz la lb lc li lk lr ls lt lu lv ly
+    ma mc md me mg mh mk ml mm mn mo mp mq mr ms mt mu mv mw mx my mz na nc ne nf ng ni nl no np nr nu nz om
+    pa pe pf pg ph pk pl pm pn pr ps pt pw py qa re ro rs ru rw sa sb sc sd se sg sh si sj sk sl sm sn so sr ss st su sv sx sy sz
+    tc td tf tg th tj tk tl tm tn to tr tt tv tw tz ua ug uk us uy uz va vc ve vg vi vn vu wf ws ye yt za zm zw
+    com org net edu gov mil int info biz name pro aero asia cat coop jobs mobi museum post tel travel
+    academy agency app art bank blog careers center chat church cloud club codes community company consulting design dev
+    digital education email energy engineering events expert finance foundation fun games global group guru health help
+    host icu institute international law legal life link live ltd management marketing media network news ngo one online
+    ong page partners photography press school science services shop site social software solutions space store studio
+    support systems team tech technology today tools top training university ventures video vip website wiki work works
+    world xyz zone
+    africa amsterdam bayern berlin brussels cologne hamburg istanbul koeln london melbourne moscow nyc paris quebec
+    scot swiss sydney tokyo vegas vlaanderen wales wien""".split()
+# "look at the dot in the middle" has the shape of an address too: before an ending that is a
+# common word, these words are no domain.
+COMMON_WORDS = "am as at be do in is it me my no so to us help live one post support top work works".split()
+ARTICLES = "a an the this that each every any another one your my his her its our their".split()
+ADDRESS = re.compile(rf"(?<=[a-z0-9])(?:\s{{1,3}}at\s{{1,3}}(?!(?:{'|'.join(ARTICLES)})\s{{1,3}}dot\s{{1,3}}(?:{'|'.join(COMMON_WORDS)})\b)|@)"
+                     rf"[a-z0-9-]{{1,63}}(?:(?:\s{{1,3}}dot\s{{1,3}}|\.)[a-z0-9-]{{1,63}}){{0,5}}"
+                     rf"\s{{1,3}}dot\s{{1,3}}(?:{'|'.join(TOP_DOMAINS)})\b")
 ADDRESS_PART = re.compile(r"\s+(?:(at)|dot)\s+")
 
 

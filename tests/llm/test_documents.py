@@ -125,7 +125,10 @@ def test_plain_identifiers_equal_the_patterns():
     ("so j​ane@example.com", ["email:j​ane@example.com", "email:ane@example.com"]),
     ("call plus one five five five one two three four five six seven ok", ["phone:plus one five five five one two three four five six seven"]),
     ("４" + "１" * 15, ["card:４" + "１" * 15]),
+    *[(f"napisz jan at firma dot {end}, ok", [f"email:jan at firma dot {end}"]) for end in "pl ru br jp in au se dev com.br".split()],
+    ("jan at firma dot co dot in", ["email:jan at firma dot co dot in"]),
     ("look at the dot on it, at example.com, one two three four", []),
+    ("look at the dot in the middle, at this dot is a line, stop at every dot to rest", []),
 ])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
     assert [f"{s['kind']}:{text[s['start']:s['end']]}" for s in pii.spans(text)] == found
