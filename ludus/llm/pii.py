@@ -70,7 +70,11 @@ COMMON_WORDS = "am as at be do in is it me my no so to us help live one post sup
 ARTICLES = "a an the this that each every any another one your my his her its our their".split()
 ADDRESS = re.compile(rf"(?<=[a-z0-9])(?:\s{{1,3}}at\s{{1,3}}(?!(?:{'|'.join(ARTICLES)})\s{{1,3}}dot\s{{1,3}}(?:{'|'.join(COMMON_WORDS)})\b)|@)"
                      rf"[a-z0-9-]{{1,63}}(?:(?:\s{{1,3}}dot\s{{1,3}}|\.)[a-z0-9-]{{1,63}}){{0,5}}"
-                     rf"\s{{1,3}}dot\s{{1,3}}(?:{'|'.join(TOP_DOMAINS)})\b")
+                     rf"\s{{1,3}}dot\s{{1,3}}(?:{'|'.join(TOP_DOMAINS)})\b"
+                     r"|@[a-z0-9-]++(?:\.[a-z0-9-]++)+")
+# The words before an "at" that "dot" ties together, last letter first.
+_NAME = f"[{re.escape(LOCAL_CHARACTERS)}]++"
+NAME_BACKWARDS = re.compile(rf"{_NAME}(?:\s{{1,3}}tod\s{{1,3}}{_NAME})*+")
 ADDRESS_PART = re.compile(r"\s+(?:(at)|dot)\s+")
 
 
@@ -147,8 +151,12 @@ def _bracketed(text: str) -> Iterator[tuple[int, int, str]]:
 
 
 def _addresses(text: str) -> Iterator[tuple[int, int, str]]:
+    last = 0
     for address in ADDRESS.finditer(text) if "dot" in text else ():
-        for m in ADDRESS_PART.finditer(text, address.start(), address.end()):
+        # Read backwards from the "at", no further than the address before: linear in all.
+        name = NAME_BACKWARDS.match(text[last:address.start()][::-1])
+        last = address.end()
+        for m in ADDRESS_PART.finditer(text, address.start() - (name.end() if name else 0), last):
             yield m.start(), m.end(), "@" if m[1] else "."
 
 

@@ -127,6 +127,10 @@ def test_plain_identifiers_equal_the_patterns():
     ("４" + "１" * 15, ["card:４" + "１" * 15]),
     *[(f"napisz jan at firma dot {end}, ok", [f"email:jan at firma dot {end}"]) for end in "pl ru br jp in au se dev com.br".split()],
     ("jan at firma dot co dot in", ["email:jan at firma dot co dot in"]),
+    ("ask jane dot doe at example dot com", ["email:jane dot doe at example dot com"]),
+    ("ask jane dot m dot doe (at) example (dot) com", ["email:jane dot m dot doe (at) example (dot) com"]),
+    ("jan at firma dot pl jane dot doe at example dot com", ["email:jan at firma dot pl", "email:jane dot doe at example dot com"]),
+    ("jane dot doe@example.com", ["email:jane dot doe@example.com", "email:doe@example.com"]),
     ("look at the dot on it, at example.com, one two three four", []),
     ("look at the dot in the middle, at this dot is a line, stop at every dot to rest", []),
 ])
@@ -135,10 +139,15 @@ def test_disguised_identifiers_map_back_to_the_source(text, found):
 
 
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000, "@" * 300_000, "1" * 300_000, "+1" + "(" * 300_000, "a@" * 150_000, "one " * 80_000, "[ " * 150_000):
+    for text in ("a" * 300_000, "@" * 300_000, "1" * 300_000, "+1" + "(" * 300_000, "a@" * 150_000, "one " * 80_000, "[ " * 150_000,
+                 "a dot " * 60_000, "a dot " * 60_000 + "a at b dot com", "a dot b at c dot com " * 20_000, "dot a@b" * 40_000):
         pii.spans(text)
 
 
+def test_masking_leaves_no_part_of_a_spoken_name():
+    assert pii.masked("ask jane dot doe at example dot com now") == "ask <email> now"     # made up
+
+
 def test_masking_keeps_rows_and_columns(spark, odd_documents):
     made = spark.createDataFrame([(1, "write to a@b.de or +49 30 12345678", 5), (2, None, 6)], "doc_id long, text string, spans int")
     assert [tuple(r) for r in pii.mask_pii(made).orderBy("doc_id").collect()] == [(1, "write to <email> or <phone>", 5), (2, None, 6)]
