@@ -31,7 +31,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 
 # Cyrillic and Greek letters, each before the Latin letter it looks like.
-LOOK_ALIKES = ("аa еe оo рp сc уy хx іi ѕs јj ԁd һh ԛq ԝw ѵv ɡg ıi АA ВB ЕE КK МM НH ОO РP СC ТT УY ХX ІI ЅS ЈJ "
+LOOK_ALIKES = ("аa еe оo рp сc уy хx іi ѕs јj ԁd һh ԛq ԝw ѵv ɡg ıi İI АA ВB ЕE КK МM НH ОO РP СC ТT УY ХX ІI ЅS ЈJ "
                "οo νv ρp ιi κk ΑA ΒB ΕE ΖZ ΗH ΙI ΚK ΜM ΝN ΟO ΡP ΤT ΥY ΧX")
 LETTERS = {ord(pair[0]): pair[1] for pair in LOOK_ALIKES.split()} | {c: chr(c - 0xFEE0) for c in range(0xFF01, 0xFF5F)}
 INVISIBLE = "\u200b\u200c\u200d\u2060\ufeff\xad"
@@ -105,6 +105,12 @@ def plain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
+def lowered(text: str) -> str:
+    """The text in lower case, as long as before: a letter that would grow stays as it is."""
+    lower = text.lower()
+    return lower if len(lower) == len(text) else "".join(c if len(low := c.lower()) > 1 else low for c in text)
+
+
 class Rewritten:
     """A text after some of its pieces were replaced, which knows the source of every character."""
 
@@ -167,8 +173,7 @@ def disguised_spans(text: str) -> list[tuple[int, int, int]]:
         now = text.translate(LETTERS)                    # one character for one
         steps.append(Rewritten(now, ((m.start(), m.end(), "") for m in re.finditer(f"[{INVISIBLE}]", now))))
         now = steps[-1].text
-    lower = now.lower()
-    now = lower if len(lower) == len(now) else now       # a few letters grow in lower case
+    now = lowered(now)
     for edits in (_spelled, _bracketed, _addresses):
         step = Rewritten(now, edits(now))
         if len(step.begins) > 1:

@@ -131,6 +131,10 @@ def test_plain_identifiers_equal_the_patterns():
     ("ask jane dot m dot doe (at) example (dot) com", ["email:jane dot m dot doe (at) example (dot) com"]),
     ("jan at firma dot pl jane dot doe at example dot com", ["email:jan at firma dot pl", "email:jane dot doe at example dot com"]),
     ("jane dot doe@example.com", ["email:jane dot doe@example.com", "email:doe@example.com"]),
+    ("İyi: ayse (AT) ornek (DOT) com", ["email:ayse (AT) ornek (DOT) com"]),
+    ("İyi: JANE at EXAMPLE dot COM", ["email:JANE at EXAMPLE dot COM"]),
+    ("İyi: Plus One Five Five Five One Two Three Four Five Six", ["phone:Plus One Five Five Five One Two Three Four Five Six"]),
+    ("BİLGİ at İZMİR dot COM", ["email:BİLGİ at İZMİR dot COM"]),
     ("look at the dot on it, at example.com, one two three four", []),
     ("look at the dot in the middle, at this dot is a line, stop at every dot to rest", []),
 ])
@@ -144,6 +148,12 @@ def test_long_runs_take_linear_time():
         pii.spans(text)
 
 
+def test_lower_case_keeps_every_place():
+    text = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    low = pii.lowered(text)
+    assert len(low) == len(text) and all(b == a.lower() or len(a.lower()) > 1 and a == b for a, b in zip(text, low))
+
+
 def test_masking_leaves_no_part_of_a_spoken_name():
     assert pii.masked("ask jane dot doe at example dot com now") == "ask <email> now"     # made up
 
