@@ -7,7 +7,7 @@ before it wrote.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.llm import packing, pii, quality, simhash
@@ -15,18 +15,27 @@ from ludus.llm.queries import PACKED_END, RADIUS_BITS, SHINGLE_WORDS, TOKEN_LIMI
 from ludus.session import new_run_dir
 
 
+def row_key(docs: DataFrame) -> Column:
+    """A hash of the whole row: rows with the same id and the same key are repeats of one row."""
+    return F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns])
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without those whose id is rated below the quality threshold."""
-    rated = quality.rate_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return docs.join(rated.filter(~F.col("keep")).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without the rows rated below the quality threshold."""
+    keyed = docs.select("doc_id", "source", "lang", "text", row_key(docs).alias("row_key"))
+    rated = quality.rate_documents(keyed, spark.read.parquet(f"{sf_dir}/labels.parquet"), also=["row_key"])
+    rejected = rated.filter(~F.col("keep")).select(F.col("doc_id").alias("rejected_id"), "row_key").distinct()
+    same = docs["doc_id"].eqNullSafe(rejected["rejected_id"]) & (row_key(docs) == rejected["row_key"])
+    return docs.join(rejected, same, "left_anti")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once; those without an id stay."""
-    groups = simhash.near_duplicates(docs, SHINGLE_WORDS, RADIUS_BITS)
-    copies = groups.filter("doc_id <> component_id").select("doc_id").distinct()
-    left = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    return left.filter("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(left.filter("doc_id is null"))
+    known = docs.filter("doc_id is not null")
+    keyed = known.select("doc_id", row_key(known).alias("row_key"), "text")
+    first = simhash.first_of_each_group(keyed, ["doc_id", "row_key"], SHINGLE_WORDS, RADIUS_BITS)
+    left = known.withColumn("row_key", row_key(known)).join(first, ["doc_id", "row_key"], "left_semi")
+    return left.dropDuplicates(["doc_id", "row_key"]).select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

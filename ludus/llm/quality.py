@@ -9,6 +9,7 @@ final rating adds what its place says, without its own share, to what its text s
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -74,17 +75,18 @@ def _strength(means: DataFrame) -> Column:
 
 
 def rate_documents(df: DataFrame, labels: DataFrame, host: str = "source", path: str = "lang", doc_id: str = "doc_id",
-                   text: str = "text", fit_rows: int = FIT_ROWS, threshold: float = THRESHOLD) -> DataFrame:
+                   text: str = "text", fit_rows: int = FIT_ROWS, threshold: float = THRESHOLD,
+                   also: Sequence[str] = ()) -> DataFrame:
     """(doc_id, host, path, text_quality, host_quality, path_quality, quality, keep) for every row.
 
     ``labels`` has doc_id and quality (1 good, 0 bad; nulls are left out).  The text model is
     fitted on about ``fit_rows`` labelled documents or all there are, picked by a hash of their ids; every
     document counts in the posteriors of its host and path.  A null text counts as empty, and
     a null host or path is a place of its own.  Without labels every document is rated 0.5
-    and kept.
+    and kept.  Columns named in ``also`` go along with their rows.
     """
     docs = df.select(F.col(f"`{doc_id}`").cast("long").alias("doc_id"), F.col(f"`{host}`").cast("string").alias("host"),
-                     F.col(f"`{path}`").cast("string").alias("path"), F.col(f"`{text}`").alias("text"))
+                     F.col(f"`{path}`").cast("string").alias("path"), F.col(f"`{text}`").alias("text"), *also)
     def make():
         return lambda column: pa.array([features(t) for t in texts_of(column)], pa.list_(pa.float64()))
 
@@ -100,7 +102,7 @@ def rate_documents(df: DataFrame, labels: DataFrame, host: str = "source", path:
     score = F.lit(intercept)
     for i, w in enumerate(weights):
         score = score + F.col("features")[i] * w
-    docs = docs.select("doc_id", "host", "path", (1 / (1 + F.exp(-score))).alias("p"))
+    docs = docs.select("doc_id", "host", "path", (1 / (1 + F.exp(-score))).alias("p"), *also)
 
     paths = written(docs.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("p").alias("total"),
                                                      F.sum(F.col("p") ** 2).alias("squares")), "places")
@@ -121,4 +123,4 @@ def rate_documents(df: DataFrame, labels: DataFrame, host: str = "source", path:
     here = here.withColumn("path_quality", path_quality)
     rated = _logit(F.col("p")) + _logit(F.col("path_quality")) - _logit(F.lit(mean))
     return here.select("doc_id", "host", "path", F.col("p").alias("text_quality"), "host_quality", "path_quality",
-                       (1 / (1 + F.exp(-rated))).alias("quality")).withColumn("keep", F.col("quality") >= threshold)
+                       (1 / (1 + F.exp(-rated))).alias("quality"), *also).withColumn("keep", F.col("quality") >= threshold)

@@ -9,7 +9,7 @@ of them, and star contraction joins the forests to components.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -180,3 +180,15 @@ def near_duplicates(df: DataFrame, shingle: int, radius: int, doc_id: str = "doc
         F.col("fingerprint"), F.coalesce("component", "id").alias("component_id"))
     return docs.join(groups, "fingerprint", "left").select(
         "doc_id", "fingerprint", F.when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id"))
+
+
+def first_of_each_group(df: DataFrame, order: Sequence[str], shingle: int, radius: int, text: str = "text") -> DataFrame:
+    """The smallest values of the columns ``order`` in each near-duplicate group.
+
+    Groups are those of the texts alone: rows that share an id but not their text are not linked by it.
+    """
+    rows = fingerprint_column(df.select(*order, F.col(f"`{text}`").alias("text")), shingle)
+    prints = written(rows.groupBy("fingerprint").agg(F.min(F.struct(*order)).alias("first")), "distinct-fingerprints")
+    joined = components(links(prints.select(F.col("fingerprint").alias("id"), "fingerprint"), radius))
+    return (prints.join(joined, F.col("fingerprint") == F.col("id"), "left")
+            .groupBy(F.coalesce("component", "fingerprint").alias("component")).agg(F.min("first").alias("first")).select("first.*"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import corpus_pipeline
 from ludus.llm import simhash
+from ludus.session import new_run_dir
 
 
 def test_stages_keep_columns_and_take_effect(spark, small):
@@ -18,6 +19,25 @@ def test_stages_keep_columns_and_take_effect(spark, small):
     assert sorted(r.doc_id for r in one.collect()) == sorted(groups) and one.columns == docs.columns
 
 
+def test_filters_tell_rows_with_the_same_id_apart(spark, small):
+    """Made-up documents: junk, a copy and two different texts share ids with clean ones."""
+    clean = [" ".join(f"{word}{i}" for word in "calm plain words of a text that goes on and on".split()) + "." for i in range(4)]
+    junk = "#### $$$$ !!!! #### |||| " * 20
+    schema = "doc_id long, text string, lang string, source string"
+    rows = [(1, clean[0], "en", "a"), (1, junk, "en", "a"), (2, clean[1], "en", "a"), (None, clean[2], "en", "a")]
+    docs = spark.createDataFrame(rows, schema)
+    labels = spark.createDataFrame([(10 + i, i % 2) for i in range(100)], "doc_id long, quality int")
+    folder = new_run_dir(spark, "labels")
+    labels.write.parquet(f"{folder}/labels.parquet")
+    docs = docs.unionByName(spark.createDataFrame([(10 + i, clean[3] if i % 2 else junk, "en", "a") for i in range(100)], schema))
+    good = corpus_pipeline.keep_good_documents(spark, docs, folder).filter("doc_id is null or doc_id < 10").collect()
+    assert sorted(r.text for r in good) == clean[:3]
+
+    rows = [(1, clean[0]), (2, clean[0]), (2, clean[1]), (3, clean[2]), (3, clean[3]), (3, clean[3])]
+    one = corpus_pipeline.keep_one_of_each_group(spark, spark.createDataFrame(rows, "doc_id long, text string"), small)
+    assert sorted(tuple(r) for r in one.collect()) == [(1, clean[0]), (2, clean[1]), (3, clean[2]), (3, clean[3])]
+
+
 def test_pipeline_on_odd_documents(spark, odd_documents, small):
     docs = odd_documents.select("doc_id", "text", "lang", "source")
     for name, stage in corpus_pipeline.STAGES[:-1]:
