@@ -2,7 +2,8 @@
 
 Tier one is a compact table of the most frequent words with their token counts, broadcast to
 every worker; tier two is each worker's cache of the other words, encoded when first met.
-Documents and words are never shuffled.
+Documents are never shuffled.  Words are only to choose those of tier one: each task sends its
+leading words with their counts, at most as many as the table holds, to be added up by word.
 """
 
 from __future__ import annotations
