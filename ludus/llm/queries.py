@@ -13,12 +13,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludus.llm import bpe, counts, graph_index, packing, pii, quality, simhash, token_files, top_k
+from ludus.llm import alignment, bpe, collocations, counts, graph_index, packing, pii, quality, rules, simhash, token_files, top_k
 from ludus.llm.common import replace_column
 from ludus.session import new_run_dir
 
 BYTE_TOKENIZER = "byte_bpe_50k.json"    # files in TOKENIZER_DIR
 WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 2048                      # tokens that fit the context window
 SHINGLE_WORDS, RADIUS_BITS = 3, 3
 PACKED_END, FILED_END = 1, 2            # ids that end a document
@@ -98,3 +99,20 @@ def personal_data(spark: SparkSession, root: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     return plain.select("doc_id", *[count(kind) for kind in pii.KINDS],
                         F.sha2(_listed(F.col("found")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def aligned_tokenizers(spark: SparkSession, root: str) -> DataFrame:
+    """Every document aligned in two tokenizers: figures, and a digest of its token groups."""
+    found = alignment.align_documents(_table(spark, root, "documents"), BYTE_TOKENIZER, PIECE_TOKENIZER)
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return found.withColumn("groups_sha256", digest).drop("groups")
+
+
+def collocated_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
+
+
+def judged_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with the figures that quality rules look at, and whether it and its host pass."""
+    return rules.judge_documents(_table(spark, root, "documents"))
