@@ -1,79 +1,50 @@
 """Token counts of whole texts by a two-tier lookup on the map side.
 
-Tier one is a compact table of the most frequent words with their token counts, broadcast to
-every worker; tier two is each worker's cache of the other words, encoded when first met.
-Documents are never shuffled.  Words are only to choose those of tier one: each task sends its
-leading words with their counts, at most as many as the table holds, to be added up by word.
+Tier one is a compact table of frequent words with their token counts, broadcast to every
+worker: the whole words of the tokenizer's own vocabulary, which it has because they are
+frequent.  Tier two is each worker's cache of the other words, encoded when first met.  Neither
+documents nor words are shuffled.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Iterator
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ludus.llm.common import replace_column, ship_package, tokenizer_path, written
-from ludus.llm.words import split_words, texts_of, word_tokenizer
+from ludus.llm.common import replace_column, tokenizer_path
+from ludus.llm.words import WordTokenizer, split_words, texts_of, word_tokenizer
 
-FREQUENT_WORDS = 32_768     # size of the broadcast table; words of it have at most WORD_CHARS characters
-WORD_CHARS = 32
-STEPS = 8                   # histogram steps for each doubling of a word's count
+FREQUENT_WORDS = 32_768     # vocabulary words in the broadcast table, small and capitalized
 MAX_WORDS = 500_000         # words a worker keeps besides
-COUNTED_WORDS = 200_000     # words a task counts at a time; the rarest half goes when there are more
-
 
-def frequent_words(df: DataFrame, text: str = "text", size: int = FREQUENT_WORDS) -> list[str]:
-    """The most frequent short words of all texts, at most ``size`` of them.
 
-    Each task sends only its own ``size`` leading words with their counts.
-    """
-    ship_package(df.sparkSession)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for batch in batches:
-            for value in texts_of(batch.column(0)):
-                seen.update(split_words(value))
-                if len(seen) > COUNTED_WORDS:
-                    seen = Counter(dict(seen.most_common(COUNTED_WORDS // 2)))
-        top = [(w, n) for w, n in seen.most_common(size) if len(w) <= WORD_CHARS and n > 1]
-        yield pa.RecordBatch.from_arrays([pa.array([w for w, _ in top], pa.string()),
-                                          pa.array([n for _, n in top], pa.int64())], names=["word", "n"])
-
-    counts = written(df.select(F.col(f"`{text}`")).mapInArrow(count, "word string, n long")
-                     .groupBy("word").agg(F.sum("n").alias("n")), "frequent-words")
-    # A histogram of a few hundred steps gives the count from which on at most ``size`` words are left.
-    step = F.floor(F.log2("n") * STEPS)
-    left, lowest = size, None
-    for r in counts.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
-        left -= r["count"]
-        if left < 0:
-            break
-        lowest = r.step
-    return [] if lowest is None else [r.word for r in counts.filter(step >= lowest).select("word").collect()]
+def frequent_lengths(tokenizer: WordTokenizer, size: int = FREQUENT_WORDS) -> dict[str, int]:
+    """Token counts of the first ``size`` vocabulary words, as they are and with a capital."""
+    words = tokenizer.vocabulary_words()[:size]
+    words = list(dict.fromkeys([*words, *(w.capitalize() for w in words)]))
+    return {word: len(ids) // 4 for word, ids in tokenizer.encode_words(words).items()}
 
 
 class TokenCounts(dict):
-    """Token count of each word: the frequent ones from the start, others when first asked for."""
+    """Token count of each word: the frequent ones from the start, others when first met."""
 
-    def __init__(self, path: str, frequent: dict[str, int]):
+    def __init__(self, tokenizer: WordTokenizer, frequent: dict[str, int]):
         super().__init__(frequent)
         self.frequent = frequent
-        self.encode = word_tokenizer(path).encode
-
-    def __missing__(self, word: str) -> int:
-        n = self[word] = len(self.encode(word)) // 4
-        return n
+        self.tokenizer = tokenizer
 
     def count(self, text: str) -> int:
-        if len(self) > MAX_WORDS:
-            self.clear()
-            self.update(self.frequent)
-        return sum(map(self.__getitem__, split_words(text)))
+        words = split_words(text)
+        try:
+            return sum(map(self.__getitem__, words))
+        except KeyError:
+            if len(self) > MAX_WORDS:
+                self.clear()
+                self.update(self.frequent)
+            new = self.tokenizer.encode_words([w for w in set(words) if w not in self])
+            self.update((word, len(ids) // 4) for word, ids in new.items())
+            return sum(map(self.__getitem__, words))
 
 
 def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", tokens: str = "n_tokens") -> DataFrame:
@@ -82,18 +53,10 @@ def count_tokens(df: DataFrame, tokenizer: str, text: str = "text", tokens: str
     Counts are those of the ``tokenizers`` library without begin, end or padding tokens,
     whatever words the broadcast table holds.
     """
-    words = frequent_words(df, text)
-    lengths = word_lengths(words, tokenizer)
-    table = df.sparkSession.sparkContext.broadcast(lengths)
+    table = df.sparkSession.sparkContext.broadcast(frequent_lengths(word_tokenizer(tokenizer_path(tokenizer))))
 
     def make():
-        counts = TokenCounts(tokenizer_path(tokenizer), table.value)
+        counts = TokenCounts(word_tokenizer(tokenizer_path(tokenizer)), table.value)
         return lambda column: pa.array([counts.count(t) for t in texts_of(column)], pa.int64())
 
     return replace_column(df, text, tokens, T.LongType(), make)
-
-
-def word_lengths(words: list[str], tokenizer: str) -> dict[str, int]:
-    """Token count of each word."""
-    encode = word_tokenizer(tokenizer_path(tokenizer)).encode
-    return {w: len(encode(w)) // 4 for w in words}

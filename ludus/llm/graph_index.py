@@ -17,7 +17,7 @@ from ludus.llm.common import ship_package, written
 from ludus.llm.top_k import ranked
 from ludus.llm.vectors import BLOCK_ROWS, against_all, matrix, parts_of, usable
 
-SHARD_ROWS = 4096
+SHARD_ROWS = 16_384         # large enough for a search to measure less than a tenth of them
 DEGREE = 32                 # most edges of a node
 BEAM = 64                   # nodes a search keeps
 WIDTH = 4                   # nodes it expands at a time
@@ -126,7 +126,8 @@ def build_index(rows: DataFrame, vector: str = "vector") -> DataFrame:
                          vector: table[vector], "edges": pa.array(list(edges), pa.list_(pa.int64()))})
 
     dealt = rows.select(F.size(vector).alias("dim"), F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int").alias("shard"), "id", vector)
-    return written(dealt.groupBy("dim", "shard").applyInArrow(
+    # A stated number of partitions, so that the few large shards aren't put together in one task.
+    return written(dealt.repartition(4 * shards, "dim", "shard").groupBy("dim", "shard").applyInArrow(
         build, f"dim int, shard int, place long, id long, {vector} array<double>, edges array<long>"), "graph-index")
 
 
@@ -159,9 +160,11 @@ def nearest(queries: DataFrame, rows: DataFrame, k: int, id: str = "vec_id", vec
 
     A query's own row (same id) is no candidate.  Null ids and vectors, zero vectors and those
     with null or non-finite components take no part; vectors meet those of the same length.
+    Of rows that share an id the one with the smallest vector counts.
     """
     shape = lambda df: df.filter(F.col(f"`{id}`").isNotNull() & usable(vector) & F.exists(vector, lambda x: x != 0)).select(
-        F.col(f"`{id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").cast("array<double>").alias("vector"))
+        F.col(f"`{id}`").cast("long").alias("vec_id"), F.col(f"`{vector}`").cast("array<double>").alias("vector")).groupBy("vec_id").agg(
+        F.min("vector").alias("vector"))
     # Of equal vectors only the k + 1 smallest ids can be in a result: one may be the query itself.
     copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     known = written(shape(rows).withColumn("copy", copy).filter(F.col("copy") <= k + 1)

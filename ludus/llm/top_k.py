@@ -42,10 +42,11 @@ def exact_top_k(queries: DataFrame, rows: DataFrame, k: int, id: str = "vec_id",
     Vectors hold whole numbers.  A query's own row (same id) is no candidate, ties go to the
     smaller id, and there are fewer than ``k`` rows only if there are no more candidates.
     Null vectors and ids, and vectors that hold nulls, take no part; vectors are compared with
-    those of the same length.  A repeated row counts as often as it occurs.
+    those of the same length.  Of rows that share an id the one with the smallest vector counts.
     """
     shape = lambda df: df.select(F.col(f"`{id}`").cast("long").alias("id"), F.col(f"`{vector}`").cast("array<long>").alias("vector")).filter(
-        F.col("id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False))).withColumn("dim", F.size("vector"))
+        F.col("id").isNotNull() & F.coalesce(F.forall("vector", lambda x: x.isNotNull()), F.lit(False))).groupBy("id").agg(
+        F.min("vector").alias("vector")).withColumn("dim", F.size("vector"))
     square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     size = lambda df: df.agg(F.count("*").alias("n"), F.max(square).alias("most")).first()
     rows, queries = written(shape(rows), "candidates"), written(shape(queries), "queries")

@@ -80,12 +80,14 @@ def test_counts_of_odd_documents(odd_documents, tokenizers_dir):
         (i or 0, len(library_ids(tokenizers_dir, WORD, t or ""))) for i, t in TEXTS)
 
 
-def test_counts_do_not_depend_on_the_frequent_words(odd_documents, tokenizers_dir, monkeypatch):
+def test_counts_do_not_depend_on_the_frequent_words(tokenizers_dir, monkeypatch):
     monkeypatch.setattr(counts, "MAX_WORDS", 2)
-    table = counts.TokenCounts(os.path.join(tokenizers_dir, WORD), counts.word_lengths(["the", "fox"], WORD))
-    for text in ("the fox and the hound", "another <|endoftext|>fox", "the the the"):
-        assert table.count(text) == len(library_ids(tokenizers_dir, WORD, text))
-    assert sorted(counts.frequent_words(odd_documents, size=4)) == ["alpha", "beta", "delta", "gamma"]
+    tokenizer = words.WordTokenizer(os.path.join(tokenizers_dir, WORD))
+    frequent = counts.frequent_lengths(tokenizer, 2000)
+    assert frequent["the"] == frequent["The"] == 1 and len(frequent) > 2000
+    for table in ({}, {"the": 1}, frequent):
+        for text in ("the fox and the hound", "another <|endoftext|>fox", "the the the", "the Grüße\0 Привет it's 1984", "x" * 5000):
+            assert counts.TokenCounts(tokenizer, table).count(text) == len(library_ids(tokenizers_dir, WORD, text))
 
 
 def test_differencing_balances_and_places_every_item():
@@ -132,8 +134,21 @@ def test_token_files_of_odd_documents(spark, odd_documents, tokenizers_dir):
     assert [r.start for r in rows] == [0, *np.cumsum([r.n_tokens for r in rows]).tolist()][:-1]
     for r in rows:
         assert r.ids == library_ids(tokenizers_dir, WORD, dict(TEXTS)[r.doc_id] or "") + [2] and r.n_tokens == len(r.ids)
-    one = token_files.read_token_files(spark, path).filter("doc_id = 4")
-    assert one.count() == 1
+    assert token_files.read_token_files(spark, path, doc_id=4).collect() == [r for r in rows if r.doc_id == 4]
+    assert token_files.read_token_files(spark, path, doc_id=99).count() == 0
+
+
+def test_a_lookup_opens_only_the_file_that_has_the_document(spark, small):
+    path, part = new_run_dir(spark, "token-files-test"), new_run_dir(spark, "token-files-test")
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    token_files.write_token_files(docs.repartition(8), path, WORD, end_id=2)
+    want = next(r for r in token_files.read_token_files(spark, path).collect() if r.doc_id == 77)
+    files = spark.read.orc(f"{path}/files")
+    number = files.filter("first_id <= 77 and last_id >= 77").first().file
+    # A copy without the other files gives the same document.
+    spark.read.orc(f"{path}/documents").filter(F.col("file") == number).write.partitionBy("file").orc(f"{part}/documents")
+    files.write.orc(f"{part}/files")
+    assert token_files.read_token_files(spark, part, doc_id=77).collect() == [want]
 
 
 def test_empty_tables(spark, odd_documents):

@@ -74,6 +74,15 @@ def test_recall_of_the_graph_index(spark, medium):
     assert np.mean([len({i for _, i in got[q]} & {i for _, i in want[q]}) / 10 for q in want]) >= 0.9
 
 
+def test_repeated_rows_change_nothing(spark):
+    once = spark.createDataFrame(rows(3), SCHEMA)
+    often = once.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(14)))).drop("copy")
+    whole = lambda df: top_k.usable_vectors(df, "embedding")
+    exact = lambda df: grouped(top_k.exact_top_k(whole(df).filter("vec_id % 50 = 0"), whole(df), 3))
+    near = lambda df: grouped(graph_index.nearest(df.filter("vec_id % 100 = 0"), df, 3))
+    assert exact(often) == exact(once) and near(often) == near(once)
+
+
 def test_pruning_keeps_neighbours_in_different_directions():
     points = np.array([[0.0, 0.0], [1.0, 0.0], [1.1, 0.0], [0.0, 2.0]])
     assert graph_index.robust_prune(points, np.array([0]), np.array([[1, 2, 3, -1, 0]]), 4, 1.2).tolist() == [[1, 3, -1, -1]]
