@@ -22,6 +22,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -153,6 +154,41 @@ def blocked_top_n(left: DataFrame, right: DataFrame, n: int | None = None, n_col
     return top_n_per_group(cands, ["lkey"], [F.desc("score"), F.asc("rkey")], n)
 
 
+def best_products(left: DataFrame, right: DataFrame, n: int, block_rows: int = 8192) -> DataFrame:
+    """(left_id, rank, right_id, score): the ``n`` right rows with the highest inner product for each left row.
+
+    Both sides have ``id`` (long) and ``vector``; ``left`` also has ``taken``, ids of right rows
+    that are no candidates for it.  Ties go to the smaller id.  Tasks compare a block of one side with a
+    block of the other and pass on ``n`` candidates a row.
+    """
+    blocks = [max(1, math.ceil(side.count() / block_rows)) for side in (left, right)]
+    dealt = lambda side, own, other, mine, its: side.withColumn(own, F.pmod(F.xxhash64("id"), F.lit(mine)).cast("int")).withColumn(
+        other, F.explode(F.sequence(F.lit(0), F.lit(its - 1)))).groupBy("l", "r")
+
+    def compare(rows: pa.Table, others: pa.Table) -> pa.Table:
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        if len(rows) and len(others):
+            others = others.sort_by("id")
+            matrix = lambda t: t["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(len(t), -1)
+            ids, names, vectors, wanted = others["id"].to_numpy(), rows["id"].to_numpy(), matrix(others), matrix(rows)
+            taken = rows["taken"].to_pylist()
+            for at in range(0, len(names), 256):
+                scores = wanted[at:at + 256] @ vectors.T
+                for row, gone in enumerate(taken[at:at + 256]):
+                    place = np.minimum(np.searchsorted(ids, gone), len(ids) - 1)
+                    scores[row, place[ids[place] == gone]] = -np.inf
+                least = np.partition(scores, max(len(ids) - n, 0), axis=1)[:, max(len(ids) - n, 0), None]
+                tied = scores == least
+                room = n - (scores > least).sum(axis=1, keepdims=True)
+                row, place = np.nonzero(((scores > least) | tied & (tied.cumsum(axis=1) <= room)) & (scores > -np.inf))
+                found.append((names[at:at + 256][row], ids[place], scores[row, place]))
+        return pa.table(dict(zip(("left_id", "right_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+    pairs = dealt(left.select("id", "vector", "taken"), "l", "r", *blocks).cogroup(
+        dealt(right.select("id", "vector"), "r", "l", *blocks[::-1])).applyInArrow(compare, "left_id long, right_id long, score double")
+    return top_n_per_group(pairs, ["left_id"], [F.desc("score"), F.asc("right_id")], n).select("left_id", "rank", "right_id", "score")
+
+
 def exact_percentiles(df: DataFrame, keys: list[str], value: str, qs: list[float],
                       accuracy: int = 10000) -> DataFrame:
     """Exact linear-interpolation percentiles per group, without holding a group in one task.
