@@ -1,8 +1,8 @@
 """Embedding learning and model-quality values.
 
-User and item vectors are learned with implicit-feedback alternating least
-squares (Spark ML ALS) on the weighted positive pairs and normalized to unit
-length, so users and items share one space scored by inner product.  The
+User and item vectors are learned by gradient descent (see `ludus.operators.towers`) from the
+weighted positive pairs; what a user doesn't play is negative.  They have unit length, so users
+and items share one space scored by inner product.  The
 contrastive loss is computed per batch of pairs in a grouped pandas function
 (each group is one batch of at most ``batch_size`` rows).
 """
@@ -11,47 +11,43 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ludus.functions.hashing import hash_bucket, seeded_hash
-from ludus.functions.vectors import dot, l2_norm
+from ludus.functions.vectors import dot
+from ludus.operators import towers
 from ludus.operators.ranking import exact_rank
-from ludus.session import ship_by_value
+from ludus.session import fresh_dir, ship_by_value
 
 ship_by_value(__name__)
 
 
-def user_index(users: DataFrame, seed: int = 42) -> DataFrame:
-    """Dense integer id per user (0-based, seeded hash order), as ALS needs integer ids."""
-    keyed = users.select("user_id").distinct().withColumn("_h", seeded_hash(seed, F.lit("user-index"), "user_id"))
-    ranked = exact_rank(keyed, [F.col("_h"), F.col("user_id")], hash_bucket(F.col("_h")), "_r")
-    return ranked.select("user_id", (F.col("_r") - 1).cast("int").alias("user_idx"))
+EPOCHS = 6
 
 
-def fit_als(positives: DataFrame, vocab: DataFrame, rank: int = 32, max_iter: int = 10, reg: float = 0.05,
-            alpha: float = 1.0, seed: int = 42):
-    """Fit implicit ALS on (user, item, weight); returns (model, user index)."""
-    users = user_index(positives, seed)
-    ratings = (positives.join(users, "user_id").join(vocab.select("item_name", "item_idx"), "item_name")
-               .groupBy("user_idx", "item_idx").agg(F.sum("weight").alias("rating")))
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, alpha=alpha, implicitPrefs=True, seed=seed,
-              userCol="user_idx", itemCol="item_idx", ratingCol="rating", coldStartStrategy="drop")
-    return als.fit(ratings), users
+class Training:
+    """A training on (user_id, item_name, weight) pairs, stored and continued below ``folder``.
 
+    ``vocab`` has the item_name, genres and tags of every game that gets a vector.
+    """
+
+    def __init__(self, positives: DataFrame, vocab: DataFrame, folder: str, epochs: int = EPOCHS, seed: int = 42):
+        spark = positives.sparkSession
+        self.features = towers.game_features(vocab, "item_name", ["genres", "tags"])
+        paths = {name: fresh_dir(folder, name) for name in ("plays", "histories")}
+        (positives.groupBy(F.col("user_id").alias("player"), F.col("item_name").alias("game")).agg(F.sum("weight").alias("weight"))
+         .write.parquet(paths["plays"]))
+        self.plays = spark.read.parquet(paths["plays"])
+        towers.packed_histories(self.plays, self.features).write.parquet(paths["histories"])
+        self.shards = spark.read.parquet(paths["histories"])
+        self.epochs = towers.train(spark, self.shards, f"{folder}/training", epochs, seed)
 
-def unit_factors(model, users: DataFrame, vocab: DataFrame) -> DataFrame:
-    """Learned factors as unit-length float vectors: (kind, name, embedding)."""
-    def unit(col):
-        n = l2_norm(col)
-        return F.transform(col, lambda x: (x / n).cast("float"))
-    u = (model.userFactors.join(users, model.userFactors["id"] == users["user_idx"])
-         .select(F.lit("user").alias("kind"), F.col("user_id").alias("name"), unit(F.col("features")).alias("embedding")))
-    i = (model.itemFactors.join(vocab.select("item_idx", "item_name"), F.col("id") == F.col("item_idx"))
-         .select(F.lit("item").alias("kind"), F.col("item_name").alias("name"), unit(F.col("features")).alias("embedding")))
-    return u.unionByName(i).filter(F.aggregate("embedding", F.lit(True), lambda acc, x: acc & ~F.isnan(x)))
+    def vectors(self, epoch: int = -1) -> DataFrame:
+        """(kind, name, embedding) after an epoch, the last one by default."""
+        weights = self.epochs[epoch].weights
+        return towers.unit_vectors(towers.player_vectors(self.shards, weights), towers.game_vectors(self.features, self.plays, weights))
 
 
 def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
@@ -61,18 +57,15 @@ def pair_scores(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     return pairs.join(users, "user_id").join(items, "item_name").withColumn("score", dot("u", "v"))
 
 
-def history(positives: DataFrame, pairs: DataFrame, vocab: DataFrame, epochs: int = 5, rank: int = 32,
-            seed: int = 42) -> DataFrame:
-    """Per number of ALS sweeps: weighted squared loss on the pairs and mean scores by label."""
+def history(training: Training, pairs: DataFrame) -> DataFrame:
+    """Per epoch: the training loss, and the mean score of the pairs with either label."""
     out = None
-    for epoch in range(1, epochs + 1):
-        model, users = fit_als(positives, vocab, rank=rank, max_iter=epoch, seed=seed)
-        scored = pair_scores(pairs, unit_factors(model, users, vocab))
+    for number, epoch in enumerate(training.epochs, 1):
+        scored = pair_scores(pairs, training.vectors(number - 1))
         row = scored.agg(
-            F.avg(F.col("weight") * (F.col("label") - F.col("score")) ** 2).alias("loss"),
             F.avg(F.when(F.col("label") == 1, F.col("score"))).alias("pos_score"),
             F.avg(F.when(F.col("label") == 0, F.col("score"))).alias("neg_score"),
-        ).select(F.lit(epoch).alias("epoch"), "loss", "pos_score", "neg_score")
+        ).select(F.lit(number).alias("epoch"), F.lit(epoch.loss).alias("loss"), "pos_score", "neg_score")
         out = row if out is None else out.unionByName(row)
     return out
 

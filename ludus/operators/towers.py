@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ludus.session import fresh_dir, last_written, note_written, ship_by_value
+from ludus.session import all_written, fresh_dir, note_written, ship_by_value
 
 ship_by_value(__name__)
 
@@ -53,10 +54,15 @@ def _rows_of(column: str, row) -> Column:
 
 
 def packed_histories(plays: DataFrame, features: DataFrame) -> DataFrame:
-    """Shards of histories, one row each, over distinct plays (player, game).
+    """Shards of histories, one row each, over distinct plays (player, game) that may have a ``weight``.
 
     A shard lists its games once: their weight rows and the log of their share of all plays.
+    Weights are relative to their mean.
     """
+    if "weight" in plays.columns:
+        plays = plays.withColumn("weight", F.col("weight") / F.lit(plays.agg(F.avg("weight")).first()[0] or 1.0))
+    else:
+        plays = plays.withColumn("weight", F.lit(1.0))
     total = plays.count()
     shards = max(1, math.ceil(total / SHARD_PLAYS))
     share = F.log((F.count("*") + 0.5) / F.lit(float(max(total, 1))))
@@ -65,7 +71,7 @@ def packed_histories(plays: DataFrame, features: DataFrame) -> DataFrame:
     rows = (plays.join(sizes, "player").join(games, "game")
             .withColumn("part", F.pmod(F.xxhash64("game"), F.col("parts")))
             .withColumn("shard", F.pmod(F.xxhash64("player", "part"), F.lit(shards)).cast("int"))
-            .select("shard", "player", "part", "game", F.array_append("content", F.col("own")).alias("rows"), "share"))
+            .select("shard", "player", "part", "game", F.array_append("content", F.col("own")).alias("rows"), "share", "weight"))
 
     def pack(table: pa.Table) -> pa.Table:
         table = table.sort_by([("player", "ascending"), ("part", "ascending"), ("game", "ascending")])
@@ -77,11 +83,12 @@ def packed_histories(plays: DataFrame, features: DataFrame) -> DataFrame:
         one = lambda values, kind: pa.array([values], pa.list_(kind))
         return pa.table({"shard": table["shard"][:1], "players": one(table["player"].take(start).to_pylist(), table["player"].type),
                          "lengths": one(np.diff(np.r_[start, len(index)]), pa.int32()), "plays": one(index, pa.int32()),
+                         "weights": one(table["weight"].to_pylist(), pa.float32()),
                          "rows": one(table["rows"].take(first).to_pylist(), pa.list_(pa.int32())),
                          "shares": one(table["share"].take(first).to_pylist(), pa.float32())})
 
     player = plays.schema["player"].dataType.simpleString()
-    return rows.groupBy("shard").applyInArrow(pack, f"shard int, players array<{player}>, lengths array<int>, plays array<int>, "
+    return rows.groupBy("shard").applyInArrow(pack, f"shard int, players array<{player}>, lengths array<int>, plays array<int>, weights array<float>, "
                                                     "rows array<array<int>>, shares array<float>")
 
 
@@ -99,7 +106,7 @@ def mixed(rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return used, mix
 
 
-def batch_step(v: np.ndarray, share: np.ndarray, owner: np.ndarray, game: np.ndarray) -> tuple[np.ndarray, float]:
+def batch_step(v: np.ndarray, share: np.ndarray, owner: np.ndarray, game: np.ndarray, weight: np.ndarray) -> tuple[np.ndarray, float]:
     """Gradient by game vectors, and the loss, of predicting each play from the rest of its history.
 
     ``owner`` and ``game`` say which history and which game a play belongs to.
@@ -116,8 +123,9 @@ def batch_step(v: np.ndarray, share: np.ndarray, owner: np.ndarray, game: np.nda
     logits -= logits.max(axis=1, keepdims=True)
     p = np.exp(logits)
     p /= p.sum(axis=1, keepdims=True)
-    loss = -float(np.log(p[play, game] + 1e-30).sum())
+    loss = -float(np.log(p[play, game] + 1e-30) @ weight)
     p[play, game] -= 1
+    p *= weight[:, None]
     by_others = (p @ v) * scale
     by_history = np.zeros((len(played), v.shape[1]), np.float32)
     np.add.at(by_history, owner, by_others)
@@ -130,14 +138,15 @@ def shard_pass(weights: np.ndarray, shard: dict, seed: int) -> tuple[np.ndarray,
     """Weights after one pass over the histories of a shard in random order, and the summed loss."""
     weights, squares, loss = weights.copy(), np.full(len(weights), 0.01, np.float32), 0.0
     rows, shares = [np.array(r) for r in shard["rows"]], np.array(shard["shares"], np.float32)
-    lengths, plays = np.array(shard["lengths"]), np.array(shard["plays"])
+    lengths, plays, weight = np.array(shard["lengths"]), np.array(shard["plays"]), np.array(shard["weights"], np.float32)
     ends = lengths.cumsum()
     order = np.random.default_rng(seed).permutation(len(lengths))
     for batch in np.split(order, np.flatnonzero(np.diff(lengths[order].cumsum() // BATCH_PLAYS)) + 1):
         owner = np.repeat(np.arange(len(batch)), lengths[batch])
-        games, game = np.unique(np.concatenate([plays[ends[h] - lengths[h]:ends[h]] for h in batch]), return_inverse=True)
+        own = np.concatenate([np.arange(ends[h] - lengths[h], ends[h]) for h in batch])
+        games, game = np.unique(plays[own], return_inverse=True)
         used, mix = mixed([rows[g] for g in games])
-        gradient, lost = batch_step(mix @ weights[used], shares[games], owner, game)
+        gradient, lost = batch_step(mix @ weights[used], shares[games], owner, game, weight[own])
         step = mix.T @ gradient / len(batch) + DECAY * weights[used]
         squares[used] += (step * step).mean(axis=1)
         weights[used] -= RATE * step / np.sqrt(squares[used])[:, None]
@@ -183,25 +192,32 @@ def _epoch(shards: DataFrame, weights: np.ndarray, seed: int) -> tuple[np.ndarra
     return weights, loss / max(plays, 1)
 
 
-def train(spark: SparkSession, shards: DataFrame, folder: str, epochs: int, seed: int = 42) -> tuple[np.ndarray, list[float]]:
-    """The weights after ``epochs`` epochs in all, and the mean loss of a play in each of them.
+class Epoch(NamedTuple):
+    """The weights after an epoch, and the mean loss of a play in it."""
 
-    Each finished epoch is a table of its own below ``folder``; training goes on from the last.
+    weights: np.ndarray
+    loss: float
+
+
+def train(spark: SparkSession, shards: DataFrame, folder: str, epochs: int, seed: int = 42) -> list[Epoch]:
+    """Train for ``epochs`` epochs in all.
+
+    Each finished epoch is a table of its own below ``folder``; a stopped training goes on from
+    the last of them.
     """
-    weights, losses = first_weights(seed), []
-    last = last_written(spark, f"{folder}/finished")
-    if last:
-        for row in spark.read.parquet(last).collect():
-            weights[row.block * BLOCK:(row.block + 1) * BLOCK] = np.frombuffer(row.weights, np.float32).reshape(-1, DIM)
-            losses = row.losses
-    for epoch in range(len(losses) + 1, epochs + 1):
+    out: list[Epoch] = []
+    for path in all_written(spark, f"{folder}/finished")[:epochs]:
+        rows = spark.read.parquet(path).orderBy("block").collect()
+        out.append(Epoch(np.frombuffer(b"".join(r.weights for r in rows), np.float32).reshape(-1, DIM), rows[0].loss))
+    weights = out[-1].weights if out else first_weights(seed)
+    for epoch in range(len(out) + 1, epochs + 1):
         weights, loss = _epoch(shards, weights, seed + epoch)
-        losses = [*losses, loss]
         path = fresh_dir(folder, f"epoch-{epoch:03d}")
-        rows = [(b, weights[b * BLOCK:(b + 1) * BLOCK].tobytes(), losses) for b in range(BUCKETS // BLOCK)]
-        spark.createDataFrame(rows, "block int, weights binary, losses array<double>").coalesce(1).write.parquet(path)
+        rows = [(b, weights[b * BLOCK:(b + 1) * BLOCK].tobytes(), loss) for b in range(BUCKETS // BLOCK)]
+        spark.createDataFrame(rows, "block int, weights binary, loss double").coalesce(1).write.parquet(path)
         note_written(spark, f"{folder}/finished", path)
-    return weights, losses
+        out.append(Epoch(weights, loss))
+    return out
 
 
 def game_vectors(features: DataFrame, plays: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -245,3 +261,23 @@ def player_vectors(shards: DataFrame, weights: np.ndarray) -> DataFrame:
     parts = shards.mapInArrow(run, f"player {player}, n long, total array<double>")
     sums = parts.groupBy("player").agg(F.sum("n").alias("n"), *[F.sum(F.col("total")[i]).alias(f"t{i}") for i in range(DIM)])
     return sums.select("player", F.array(*[F.col(f"t{i}") / F.sqrt("n") for i in range(DIM)], F.lit(1.0), F.log("n")).alias("vector"))
+
+
+def unit_vectors(players: DataFrame, games: DataFrame) -> DataFrame:
+    """(kind, name, embedding): the vectors of 'user's and 'item's at unit length.
+
+    All games are scaled by the longest one, and a component that no player has fills them up,
+    so each player's products keep their order.
+    """
+    mean = games.agg(F.avg(F.col("vector")[DIM])).first()[0] or 0.0
+    square = lambda v: F.aggregate(v, F.lit(0.0), lambda a, x: a + x * x)
+    centred = games.select("game", F.array_append(F.slice("vector", 1, DIM), F.col("vector")[DIM] - mean).alias("v"))
+    longest = math.sqrt(centred.agg(F.max(square("v"))).first()[0] or 1.0) or 1.0
+    scaled = centred.select("game", F.transform("v", lambda x: x / longest).alias("v"))
+    items = scaled.select(F.lit("item").alias("kind"), F.col("game").alias("name"),
+                          F.array_append("v", F.sqrt(F.greatest(1 - square("v"), F.lit(0.0)))).alias("embedding"))
+    own = F.slice("vector", 1, DIM + 1)
+    users = players.select("player", own.alias("v"), F.sqrt(square(own)).alias("length")).select(
+        F.lit("user").alias("kind"), F.col("player").alias("name"),
+        F.array_append(F.transform("v", lambda x: x / F.col("length")), F.lit(0.0)).alias("embedding"))
+    return users.unionByName(items).withColumn("embedding", F.col("embedding").cast("array<float>"))

@@ -202,9 +202,8 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     # 3. retrain: stage tables, training pairs, embeddings
     st = PairStages(spark, root)
     counts = st.pairs.groupBy("label").count().collect()
-    model, users = lr.fit_als(st.positives, st.vocab)
     vectors_path = f"{base}/model/vectors"
-    lr.unit_factors(model, users, st.vocab).write.parquet(vectors_path)
+    lr.Training(st.positives, st.vocab, f"{base}/model").vectors().write.parquet(vectors_path)
     record("retrain", "ok", {"vectors": vectors_path, "version": new_version,
                              "pairs": {str(r["label"]): r["count"] for r in counts}})
 

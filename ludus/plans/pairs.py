@@ -10,6 +10,7 @@ from ludus.operators import learning as lr
 from ludus.operators import pairs as pr
 from ludus.plans.serving import Serving
 from ludus.plans.training import STAGE_CTES_SQL
+from ludus.session import new_run_dir
 
 
 class PairStages(Serving):
@@ -68,17 +69,16 @@ def pair_features(spark: SparkSession, root: str) -> DataFrame:
     return pr.pair_features(st.pairs, st.profiles, st.vocab, st.content)
 
 
-def learn_embeddings(spark: SparkSession, root: str, rank: int = 32, max_iter: int = 10) -> DataFrame:
-    """Unit-length user and item vectors in one space from implicit ALS on the positive pairs."""
+def learn_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Unit-length user and item vectors in one space, learned from the positive pairs."""
     st = PairStages(spark, root)
-    model, users = lr.fit_als(st.positives, st.vocab, rank=rank, max_iter=max_iter)
-    return lr.unit_factors(model, users, st.vocab)
+    return lr.Training(st.positives, st.vocab, new_run_dir(spark, "embeddings")).vectors()
 
 
 def training_history(spark: SparkSession, root: str, epochs: int = 5) -> DataFrame:
-    """Loss and mean pair scores after each number of ALS sweeps."""
+    """Loss and mean pair scores after each epoch of one training."""
     st = PairStages(spark, root)
-    return lr.history(st.positives, st.pairs, st.vocab, epochs=epochs)
+    return lr.history(lr.Training(st.positives, st.vocab, new_run_dir(spark, "embeddings"), epochs), st.pairs)
 
 
 def contrastive_loss(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:

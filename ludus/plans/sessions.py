@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ludus.operators import towers
 from ludus.operators.ranking import best_products
-from ludus.session import new_run_dir
+from ludus.session import fresh_dir, last_written, new_run_dir, note_written
 
 CUTOFF = "2026-04-17 00:00:00"
 EPOCHS = 6
@@ -26,7 +26,7 @@ class SessionModel:
 
 def earlier_plays(spark: SparkSession, root: str, cutoff: str) -> DataFrame:
     """Distinct (player, game) of the sessions before ``cutoff`` in which a known game was played."""
-    sessions = spark.read.parquet(f"{root}/play_sessions.parquet").filter((F.col("minutes") > 0) & (F.col("started_at") < F.lit(cutoff).cast("timestamp")))
+    sessions = spark.read.parquet(f"{root}/play_sessions.parquet").filter((F.col("minutes") > 0) & (F.col("started_at") < F.lit(f"{cutoff}+00:00").cast("timestamp")))
     games = spark.read.parquet(f"{root}/store_games.parquet")
     return sessions.join(games, "game_id", "left_semi").select(F.col("player_id").alias("player"), F.col("game_id").alias("game")).distinct()
 
@@ -34,23 +34,24 @@ def earlier_plays(spark: SparkSession, root: str, cutoff: str) -> DataFrame:
 def train_model(spark: SparkSession, root: str, folder: str, cutoff: str = CUTOFF, epochs: int = EPOCHS) -> SessionModel:
     """Learn vectors from the sessions before ``cutoff`` and write them as a model version below ``folder``.
 
-    The version has the plays, the packed histories, a table for each epoch with the loss of all so far, and the
+    The version has the plays, the packed histories, a table for each
+    epoch with its weights and loss, and the
     vectors of players and games.  Called again with the folder of a stopped run, it goes on
     from the last finished epoch.
     """
     def stored(name: str, make) -> DataFrame:
         path = f"{folder}/{name}"
-        done = towers.last_written(spark, f"{path}/finished")
+        done = last_written(spark, f"{path}/finished")
         if not done:
-            done = towers.fresh_dir(path, "table")
+            done = fresh_dir(path, "table")
             make().write.parquet(done)
-            towers.note_written(spark, f"{path}/finished", done)
+            note_written(spark, f"{path}/finished", done)
         return spark.read.parquet(done)
 
     features = towers.game_features(spark.read.parquet(f"{root}/store_games.parquet"), "game_id", ["genres", "tags"])
     plays = stored("plays", lambda: earlier_plays(spark, root, cutoff))
     shards = stored("histories", lambda: towers.packed_histories(plays, features))
-    weights, _ = towers.train(spark, shards, f"{folder}/training", epochs)
+    weights = towers.train(spark, shards, f"{folder}/training", epochs)[-1].weights
     return SessionModel(plays, stored("players", lambda: towers.player_vectors(shards, weights)),
                         stored("games", lambda: towers.game_vectors(features, plays, weights)))
 

@@ -37,8 +37,7 @@ def split_evaluation(spark: SparkSession, root: str, seed: int = 42) -> DataFram
     train, test = rows.filter("split = 'train'"), rows.filter("split = 'test'")
     interactions = stored(cleaning.normalize_interactions(train), "interactions")
     vocab = stored(cleaning.item_vocabulary(cleaning.first_items(train)), "vocabulary")
-    model, index = lr.fit_als(positive_pairs(interactions, vocab), vocab, seed=seed)
-    vectors = stored(lr.unit_factors(model, index, vocab), "vectors")
+    vectors = stored(lr.Training(positive_pairs(interactions, vocab), vocab, f"{folder}/model", seed=seed).vectors(), "vectors")
     users = vectors.filter("kind = 'user'").select(F.col("name").alias("user_id"), "embedding")
     items = vectors.filter("kind = 'item'").select(F.col("name").alias("item_name"), "embedding")
 

@@ -82,6 +82,13 @@ def last_written(spark: SparkSession, record: str) -> str | None:
     return row.path if row and path_exists(spark, f"{row.path}/_SUCCESS") else None
 
 
+def all_written(spark: SparkSession, record: str) -> list[str]:
+    """The tables noted at ``record``, in the order of their names."""
+    if not path_exists(spark, record):
+        return []
+    return sorted(r.path for r in spark.read.schema("path string, at timestamp").json(record).collect())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """True when a file or folder exists at ``path`` on the session's file system."""
     jvm = spark.sparkContext._jvm
