@@ -39,19 +39,19 @@ def _final_played_sets(spark: SparkSession, root: str, out: str, as_of=None) ->
             .filter(F.col("expires_at") > cutoff).select("user_id", "items", "expires_at"))
 
 
-def _run_refresh(spark: SparkSession, root: str, with_profiles: bool = True) -> str:
+def _run_refresh(spark: SparkSession, root: str, with_profiles: bool = True, max_files_per_trigger: int | None = None) -> str:
     out = new_run_dir(spark, "refresh")
     if with_profiles:
         stages = Stages(spark, root)
-        refresh.run_refresh(spark, root, out, stages.vocab, stages.content)
+        refresh.run_refresh(spark, root, out, stages.vocab, stages.content, max_files_per_trigger)
     else:
-        refresh.run_refresh(spark, root, out)
+        refresh.run_refresh(spark, root, out, max_files_per_trigger=max_files_per_trigger)
     return out
 
 
-def played_sets_stream(spark: SparkSession, root: str, as_of: str | None = None) -> DataFrame:
+def played_sets_stream(spark: SparkSession, root: str, as_of: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Per-user played sets kept by the stream, live at ``as_of`` (default: last arrival)."""
-    out = _run_refresh(spark, root, with_profiles=False)
+    out = _run_refresh(spark, root, False, max_files_per_trigger)
     return _final_played_sets(spark, root, out, as_of)
 
 
@@ -90,16 +90,16 @@ def nearline_recommendations(spark: SparkSession, root: str, version: str | None
             .select("user_id", "rank", "item_name", "score", "refreshed"))
 
 
-def rate_limit_stream(spark: SparkSession, root: str, limit: int = 100, window_seconds: int = 60) -> DataFrame:
+def rate_limit_stream(spark: SparkSession, root: str, limit: int = 100, window_seconds: int = 60,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
     """Events rejected by exact per-caller admission (accepted events only count)."""
     out = new_run_dir(spark, "admission")
-    events = read_stream_table(spark, root, "game_events")
-    rejected = state.admissions(events, limit, window_seconds)
-    query = (rejected.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rejected")
+    events = read_stream_table(spark, root, "game_events", max_files_per_trigger)
+    revisions = state.admissions(events, limit, window_seconds)
+    query = (revisions.writeStream.outputMode("append").format("parquet").option("path", f"{out}/decisions")
              .option("checkpointLocation", f"{out}/checkpoints/admission").trigger(availableNow=True).start())
     query.awaitTermination()
-    return (spark.read.schema(state.ADMISSION_OUTPUT).parquet(f"{out}/rejected")
-            .select("msg_id", "caller", F.timestamp_micros("t_us").alias("received_at")))
+    return state.rejected_events(spark.read.schema(state.ADMISSION_OUTPUT).parquet(f"{out}/decisions"))
 
 
 def dead_letter_stream(spark: SparkSession, root: str) -> DataFrame:

@@ -1,19 +1,15 @@
-"""Stateful per-key stream operators (``applyInPandasWithState``).
-
-* played sets: per user, the set of played games; the whole set expires 30
-  days after its last write and an event at or after the expiry starts a
-  new set.  State: the set and its expiry (bounded by the user's games).
-* admission: per caller, accepted-event times (and ids) of the last 60
-  seconds, at most ``limit`` of them; an event is rejected when ``limit``
-  accepted events fall in its window.  Rejected events do not count; their
-  ids are kept for a day, so that a redelivery is not rejected again.
-
-Copies of one event are dropped inside a micro-batch; a copy arriving in a
-later batch is recognized while its original is still held in the state.
-
-Rows of one key inside a micro-batch are sorted by (received_at, stream id)
-before they are applied; the micro-batch size, and so the rows per key in
-one call, is bounded by the source's ``maxFilesPerTrigger``.
+"""Stateful per-key stream operators (``applyInPandasWithState``) whose results don't depend on
+the order in which files arrive.
+
+* played sets: a user's played events form chains, each event less than 30 days after the one
+  before; the last chain holds the current set.  An event joins the chains it is near to, which
+  gives the same chains in any order, and a repeated event changes nothing.
+* admission: an event is rejected when ``limit`` accepted events of its caller fall in the 60
+  seconds before it.  The state keeps the events of a caller in order; when some come late, the
+  decisions after them are made again and those that change are sent out as revisions.
+
+Event time drives both: rows may come up to ``lateness`` after later ones.  What no row can
+change any more leaves the state, and a timer removes keys that have nothing left.
 """
 
 from __future__ import annotations
@@ -24,7 +20,6 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ludus.operators import events as ev
@@ -33,101 +28,83 @@ from ludus.session import ship_by_value
 ship_by_value(__name__)
 
 DAY_US = 86_400_000_000
-REJECTED_MEMORY_US = DAY_US     # how long the ids of rejected events are remembered
-
-PLAYED_OUTPUT = T.StructType([
-    T.StructField("user_id", T.StringType()),
-    T.StructField("items", T.ArrayType(T.StringType())),
-    T.StructField("expires_at_us", T.LongType()),
-    T.StructField("last_at_us", T.LongType()),
-])
-PLAYED_STATE = T.StructType([
-    T.StructField("items", T.ArrayType(T.StringType())),
-    T.StructField("expires_at_us", T.LongType()),
-    T.StructField("last_at_us", T.LongType()),
-    T.StructField("since_us", T.LongType()),    # start of the current set if an earlier one expired
-])
-
-ADMISSION_OUTPUT = T.StructType([
-    T.StructField("msg_id", T.StringType()),
-    T.StructField("caller", T.StringType()),
-    T.StructField("t_us", T.LongType()),
-])
-ADMISSION_STATE = T.StructType([T.StructField("accepted_us", T.ArrayType(T.LongType())),
-                                T.StructField("accepted_ids", T.ArrayType(T.StringType())),
-                                T.StructField("rejected_us", T.ArrayType(T.LongType())),
-                                T.StructField("rejected_ids", T.ArrayType(T.StringType()))])
-
-
-def _ordered(frames: Iterator[pd.DataFrame], columns: list[str]) -> dict[str, np.ndarray]:
-    """Columns of one key's rows as arrays, copies of a msg_id dropped, sorted by (time, stream id)."""
-    chunks = list(frames)
-    pdf = chunks[0] if len(chunks) == 1 else pd.concat(chunks, ignore_index=True)
-    arrays = {c: pdf[c].to_numpy() for c in set(columns) | {"t_us", "ms", "seq", "msg_id"}}
-    order = np.lexsort((arrays["seq"], arrays["ms"], arrays["t_us"]))
-    arrays = {c: a[order] for c, a in arrays.items()}
-    if len(order) > 1:
-        _, first = np.unique(arrays["msg_id"], return_index=True)
-        if len(first) < len(order):
-            keep = np.sort(first)
-            arrays = {c: a[keep] for c, a in arrays.items()}
-    return arrays
+LATENESS = "90 days"
+
+PLAYED_OUTPUT = "user_id string, items array<string>, expires_at_us long, last_at_us long"
+PLAYED_STATE = "starts array<long>, ends array<long>, items array<array<string>>, last_at_us long"
+ADMISSION_OUTPUT = "msg_id string, caller string, t_us long, rejected boolean, revision long"
+ADMISSION_STATE = "events binary, rejected binary, revision long"
+
+
+def join_chains(chains: list[tuple[int, int, set[str]]], t: int, item: str, gap: int) -> list[tuple[int, int, set[str]]]:
+    """Chains (start, end, items) in order, with an event at ``t`` added to those less than ``gap`` away."""
+    near = [c for c in chains if c[0] - gap < t < c[1] + gap]
+    joined = (min([t, *(c[0] for c in near)]), max([t, *(c[1] for c in near)]), {item}.union(*(c[2] for c in near)))
+    return sorted([*(c for c in chains if not c[0] - gap < t < c[1] + gap), joined], key=lambda c: c[0])
 
 
 def played_sets_update(ttl_days: int = 30):
     ttl = ttl_days * DAY_US
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        chains, last = [], None
         if state.exists:
-            items_list, expires, last, since = state.get
-            items = set(items_list or [])
-        else:
-            items, expires, last, since = set(), None, None, None
-        rows = _ordered(frames, ["item_name", "played"])
-        for t, name, played in zip(rows["t_us"].tolist(), rows["item_name"].tolist(), rows["played"].tolist()):
-            last = t if last is None else max(last, t)
-            if not played or (since is not None and t < since):     # a late copy from an expired set
-                continue
-            if expires is not None and t >= expires:
-                items = set()
-                expires, since = None, t
-            items.add(name)
-            expires = t + ttl if expires is None else max(expires, t + ttl)
-        state.update((sorted(items), None if expires is None else int(expires), int(last),
-                      None if since is None else int(since)))
-        yield pd.DataFrame({"user_id": [key[0]], "items": [sorted(items)],
-                            "expires_at_us": pd.array([expires], dtype="Int64"), "last_at_us": [int(last)]})
+            starts, ends, items, last = state.get
+            chains = [(s, e, set(i)) for s, e, i in zip(starts, ends, items, strict=True)]
+        for rows in frames:
+            last = max([int(rows["t_us"].max()), *([] if last is None else [last])])
+            played = rows[rows["played"]]
+            for t, name in zip(played["t_us"].tolist(), played["item_name"].tolist(), strict=True):
+                chains = join_chains(chains, t, name, ttl)
+        final = state.getCurrentWatermarkMs() * 1000            # no row before this comes any more
+        chains = [c for c in chains[:-1] if c[1] + ttl > final] + chains[-1:]
+        state.update(([c[0] for c in chains], [c[1] for c in chains], [sorted(c[2]) for c in chains], last))
+        until = chains[-1][1] + ttl if chains else last
+        state.setTimeoutTimestamp(max(until, final) // 1000 + 1)
+        yield pd.DataFrame({"user_id": [key[0]], "items": [sorted(chains[-1][2]) if chains else []],
+                            "expires_at_us": pd.array([chains[-1][1] + ttl if chains else None], dtype="Int64"), "last_at_us": [last]})
     return fn
 
 
+def decide(times: np.ndarray, rejected: np.ndarray, first: int, limit: int, window: int) -> np.ndarray:
+    """Which of the events, in order, are rejected, if those before ``first`` are decided."""
+    rejected = rejected.copy()
+    accepted = times[:first][~rejected[:first]][-limit:].tolist()
+    for i, t in enumerate(times[first:].tolist(), first):
+        rejected[i] = len(accepted) >= limit and t - accepted[-limit] < window
+        if not rejected[i]:
+            accepted.append(t)
+    return rejected
+
+
 def admission_update(limit: int = 100, window_seconds: int = 60):
     window = window_seconds * 1_000_000
 
     def fn(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        known, rejected, revision = np.zeros((0, 3), np.int64), np.zeros(0, bool), 0
         if state.exists:
-            accepted, accepted_ids, rejected_us, rejected_ids = map(list, state.get)
-        else:
-            accepted, accepted_ids, rejected_us, rejected_ids = [], [], [], []
-        known = dict(zip(rejected_ids, rejected_us))     # delivered again, these are not rejected twice
-        rejected = []
-        rows = _ordered(frames, [])
-        for msg_id, t in zip(rows["msg_id"].tolist(), rows["t_us"].tolist()):
-            keep = [i for i, a in enumerate(accepted) if t - a < window]
-            accepted = [accepted[i] for i in keep]
-            accepted_ids = [accepted_ids[i] for i in keep]
-            if msg_id in accepted_ids or msg_id in known:
-                continue
-            if len(accepted) >= limit:
-                rejected.append((msg_id, t))
-                known[msg_id] = t
-            else:
-                accepted.append(t)
-                accepted_ids.append(msg_id)
-        latest = max([*accepted, *known.values()], default=0)
-        known = {i: t for i, t in known.items() if latest - t < REJECTED_MEMORY_US}
-        state.update((accepted, accepted_ids, list(known.values()), list(known)))
-        yield pd.DataFrame({"msg_id": [r[0] for r in rejected], "caller": [key[0]] * len(rejected),
-                            "t_us": np.array([r[1] for r in rejected], dtype=np.int64)})
+            known, rejected, revision = state.get
+            known, rejected = np.frombuffer(known, np.int64).reshape(-1, 3), np.frombuffer(rejected, bool)
+        new = [rows[["t_us", "ms", "seq"]].to_numpy(np.int64) for rows in frames]
+        # Sorted by time and stream id; of equal rows the known one comes first and stays.
+        rows, first = np.unique(np.concatenate([known, *new]), axis=0, return_index=True)
+        fresh = first >= len(known)
+        before = np.zeros(len(rows), bool)
+        before[~fresh] = rejected[first[~fresh]]
+        after = decide(rows[:, 0], before, int(fresh.argmax()), limit, window) if fresh.any() else before
+        changed = np.flatnonzero(after != before)
+        final = state.getCurrentWatermarkMs() * 1000            # decisions before this stand
+        keep = rows[:, 0] >= final - window
+        state.update((rows[keep].tobytes(), after[keep].tobytes(), revision + 1))
+        state.setTimeoutTimestamp(max(int(rows[-1, 0]) + window, final) // 1000 + 1)
+        yield pd.DataFrame({"msg_id": [f"{ms}-{seq}" for _, ms, seq in rows[changed].tolist()], "caller": [key[0]] * len(changed),
+                            "t_us": rows[changed, 0], "rejected": after[changed], "revision": np.full(len(changed), revision + 1)})
     return fn
 
 
@@ -136,20 +113,25 @@ def with_order_columns(events: DataFrame) -> DataFrame:
     return events.withColumn("t_us", F.unix_micros("received_at")).withColumn("ms", ms).withColumn("seq", seq)
 
 
-def played_sets(valid: DataFrame, ttl_days: int = 30) -> DataFrame:
+def played_sets(valid: DataFrame, ttl_days: int = 30, lateness: str = LATENESS) -> DataFrame:
     """Per-user played-set updates from a stream of valid events (update mode).
 
     Every valid event advances the user's last activity time; played events
     also add their game and extend the expiry.
     """
-    rows = with_order_columns(valid).select("user_id", "msg_id", "item_name", "played", "t_us", "ms", "seq")
+    rows = with_order_columns(valid).withWatermark("received_at", lateness).select("user_id", "item_name", "played", "t_us", "received_at")
     return rows.groupBy("user_id").applyInPandasWithState(
-        played_sets_update(ttl_days), PLAYED_OUTPUT, PLAYED_STATE, "update", GroupStateTimeout.NoTimeout)
+        played_sets_update(ttl_days), PLAYED_OUTPUT, PLAYED_STATE, "update", GroupStateTimeout.EventTimeTimeout)
 
 
-def admissions(events: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
-    """Rejected events per caller from a stream of distinct events (append mode)."""
-    rows = with_order_columns(events).select("caller", "msg_id", "t_us", "ms", "seq")
+def admissions(events: DataFrame, limit: int = 100, window_seconds: int = 60, lateness: str = LATENESS) -> DataFrame:
+    """Revisions of decisions on events of a stream (append mode); see `rejected_events`."""
+    rows = with_order_columns(events).withWatermark("received_at", lateness).select("caller", "t_us", "ms", "seq", "received_at")
     return rows.groupBy("caller").applyInPandasWithState(
-        admission_update(limit, window_seconds), ADMISSION_OUTPUT, ADMISSION_STATE, "append",
-        GroupStateTimeout.NoTimeout)
+        admission_update(limit, window_seconds), ADMISSION_OUTPUT, ADMISSION_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+
+
+def rejected_events(revisions: DataFrame) -> DataFrame:
+    """(msg_id, caller, received_at) of the events whose last decision is a rejection."""
+    last = revisions.groupBy("caller", "msg_id").agg(F.max_by(F.struct("t_us", "rejected"), "revision").alias("r"))
+    return last.filter("r.rejected").select("msg_id", "caller", F.timestamp_micros("r.t_us").alias("received_at"))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ludus.operators import events as ev
 from ludus.operators import pairs as pr
+from ludus.plans import streams
 from ludus.session import new_run_dir
 from ludus.sources.tables import SCHEMAS, read_stream_table, read_table
 from ludus.streaming import ingest, refresh, state
@@ -46,14 +49,38 @@ def test_ingest_of_a_folder_after_a_batch_without_invalid_events(spark, small):
 
 def test_a_rejected_event_is_rejected_once(spark):
     burst = [event(i, i / 1000) for i in range(105)]
-    root, out = folder_table(spark, [burst, burst[100:], [event(200, 120.0)], burst[103:]]), new_run_dir(spark, "stream-test")
-    rejected = state.admissions(read_stream_table(spark, root, "game_events", 1))
-    rejected.writeStream.outputMode("append").format("parquet").option("path", f"{out}/rejected").option(
-        "checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start().awaitTermination()
-    got = [r.msg_id for r in spark.read.schema(state.ADMISSION_OUTPUT).parquet(f"{out}/rejected").collect()]
+    root = folder_table(spark, [burst, burst[100:], [event(200, 120.0)], burst[103:]])
+    got = [r.msg_id for r in streams.rate_limit_stream(spark, root, max_files_per_trigger=1).collect()]
     assert sorted(got) == sorted(e[0] for e in burst[100:])
 
 
+@pytest.mark.parametrize("seed", [1, 2])
+def test_results_do_not_depend_on_the_order_of_files(spark, seed):
+    draw = random.Random(seed)
+    day = 86_400
+    # Made-up events of three users over 80 days, dense at times, with pauses around 30 days and repeats.
+    times = [draw.choice([0, 10, 29.5, 45, 80]) * day + draw.choice([0.0, 20, 59.999, 60, 61]) + draw.randrange(3) for _ in range(240)]
+    events = [event(i, t, f"u{i % 3}", f"game {draw.randrange(9)}", f"key {i % 2}") for i, t in enumerate(times)]
+    events += draw.sample(events, 30)
+    whole, parts = folder_table(spark, [events]), folder_table(spark, [events[k::6] for k in range(6)])
+    rows = lambda df: sorted(map(tuple, df.collect()))
+    sets = rows(streams.played_sets_batch(spark, whole))
+    assert sets and rows(streams.played_sets_stream(spark, parts, max_files_per_trigger=1)) == sets
+    late = rows(streams.rate_limit_stream(spark, parts, limit=4, max_files_per_trigger=1))
+    assert late and late == rows(streams.rate_limit_stream(spark, whole, limit=4))
+
+
+def test_old_keys_leave_the_state(spark):
+    day = 86_400
+    root, out = folder_table(spark, [[event(i, i * 40.0 * day, f"u{i}", caller=f"key {i}")] for i in range(5)]), new_run_dir(spark, "stream-test")
+    events = read_stream_table(spark, root, "game_events", 1)
+    for name, rows in (("sets", state.played_sets(ev.valid_events(events), lateness="1 day")), ("admission", state.admissions(events, lateness="1 day"))):
+        query = (rows.writeStream.outputMode("update" if name == "sets" else "append").foreachBatch(lambda df, _: df.count())
+                 .option("checkpointLocation", f"{out}/{name}").trigger(availableNow=True).start())
+        query.awaitTermination()
+        assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= 2
+
+
 def test_expired_sets_stay_gone_and_end_their_profiles(spark):
     day = 86_400
     old, new = event(1, 0.0, item="Chess"), event(2, 40.0 * day, item="Unlisted")
