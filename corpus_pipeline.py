@@ -15,6 +15,14 @@ from ludus.llm.queries import PACKED_END, RADIUS_BITS, SHINGLE_WORDS, TOKEN_LIMI
 from ludus.session import new_run_dir
 
 
+def free_name(docs: DataFrame) -> str:
+    """A column name that the documents don't have, whatever its case."""
+    taken, name = {c.lower() for c in docs.columns}, "row_key"
+    while name in taken:
+        name += "_"
+    return name
+
+
 def row_key(docs: DataFrame) -> Column:
     """A hash of the whole row: rows with the same id and the same key are repeats of one row."""
     return F.xxhash64(*[docs[f"`{c}`"] for c in docs.columns])
@@ -32,10 +40,11 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, once; those without an id stay."""
     known = docs.filter("doc_id is not null")
-    keyed = known.select("doc_id", row_key(known).alias("row_key"), "text")
-    first = simhash.first_of_each_group(keyed, ["doc_id", "row_key"], SHINGLE_WORDS, RADIUS_BITS)
-    left = known.withColumn("row_key", row_key(known)).join(first, ["doc_id", "row_key"], "left_semi")
-    return left.dropDuplicates(["doc_id", "row_key"]).select(docs.columns).unionByName(docs.filter("doc_id is null"))
+    key = free_name(docs)
+    keyed = known.select("doc_id", row_key(known).alias(key), "text")
+    first = simhash.first_of_each_group(keyed, ["doc_id", key], SHINGLE_WORDS, RADIUS_BITS)
+    left = known.withColumn(key, row_key(known)).join(first, ["doc_id", key], "left_semi")
+    return left.dropDuplicates(["doc_id", key]).select(docs.columns).unionByName(docs.filter("doc_id is null"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -26,16 +26,23 @@ ship_by_value(__name__)
 LITERAL_START = r"^\s*([\[\(\{'\"0-9+\-.]|[uUbBrR]{1,2}['\"]|True|False|None)"
 
 
-def parse_literal_text(text: str) -> list[str]:
-    """Rules for one text value (after '&amp;' has been replaced by '&')."""
+NO_LITERAL = object()
+
+
+def _literal(text: str) -> object:
+    """The value that a text spells as a Python literal, else NO_LITERAL."""
     try:
-        value = ast.literal_eval(text)
+        return ast.literal_eval(text)
     except (ValueError, SyntaxError, TypeError, MemoryError, RecursionError):
-        stripped = text.strip()
-        return [stripped] if stripped else []
-    if isinstance(value, (list, tuple)):
-        return [str(x) for x in value]
-    return [str(value)]
+        return NO_LITERAL
+
+
+def parse_literal_text(text: str) -> list[str]:
+    """The items of a literal list; any other literal, tuples included, is one element as Python prints it."""
+    spelled = _literal(text)
+    if spelled is NO_LITERAL:
+        return [text.strip()] if text.strip() else []
+    return [str(item) for item in (spelled if isinstance(spelled, list) else [spelled])]
 
 
 @pandas_udf(T.ArrayType(T.StringType()))
@@ -44,7 +51,7 @@ def _parse_literal(texts: pd.Series) -> pd.Series:
 
 
 def safe_parse(c) -> Column:
-    """Text value to list of strings: null -> []; literal list/tuple -> its items;
+    """Text value to list of strings: null -> []; literal list -> its items;
     other literal -> [value as text]; anything else -> [trimmed text] or [] when blank."""
     v = unescape_amp(as_column(c))
     trimmed = F.regexp_replace(v, r"(?U)^\s+|\s+\z", "")

@@ -15,6 +15,7 @@ from ludus.functions.text import parse_decimal, utc_timestamp
 from ludus.operators.events import distinct_events, utc_date
 from ludus.session import delete_path, path_exists
 
+ARCHIVE_SCHEMA = "dt date, msg_id string, user_id string, item_name string, event_type string, playtime double, metadata string"
 ARCHIVE_COLUMNS = ["dt", "msg_id", "user_id", "item_name", "event_type", "playtime", "metadata"]
 
 

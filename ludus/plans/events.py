@@ -7,13 +7,15 @@ incrementally; these batch forms define their final results.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ludus.operators import events as ev
 from ludus.operators import retention as rn
 from ludus.operators.retrieval import latest_user_vectors as latest_vectors
-from ludus.session import new_run_dir
+from ludus.session import fresh_dir, new_run_dir
 from ludus.sources.tables import read_table
 
 
@@ -57,18 +59,34 @@ def trim_stream(spark: SparkSession, root: str, keep: int = 10_000) -> DataFrame
 
 
 def run_archive(spark: SparkSession, root: str, out_dir: str | None = None) -> tuple[str, str]:
-    """Archive job: write every distinct entry by UTC day, then the manifest. Returns (archive, manifest) paths."""
-    base = out_dir or new_run_dir(spark, "archive")
+    """Archive job: write every distinct entry by UTC day, then the manifest. Returns (archive, manifest) paths.
+
+    Every run writes to a folder of its own below ``out_dir`` and then notes there which days it
+    holds; the last run of a day is the valid one (see `read_archived`).
+    """
+    home = out_dir or new_run_dir(spark, "archive")
+    base = fresh_dir(home, "run")
     archive_path, manifest_path = f"{base}/events", f"{base}/manifest"
     manifest = rn.write_archive(rn.archive_rows(game_events(spark, root)), archive_path)
     rn.write_manifest(manifest, manifest_path)
+    (rn.read_manifest(spark, manifest_path).select("dt", F.lit(archive_path).alias("path"), F.current_timestamp().alias("at"))
+     .coalesce(1).write.mode("append").json(f"{home}/days"))
     return archive_path, manifest_path
 
 
-def archive_events(spark: SparkSession, root: str) -> DataFrame:
+def read_archived(spark: SparkSession, folder: str) -> DataFrame:
+    """The archived entries of all runs into ``folder``, each day from the last run that wrote it."""
+    days = spark.read.schema("dt date, path string, at timestamp").json(f"{folder}/days").groupBy("dt").agg(F.max_by("path", "at").alias("path")).collect()
+    parts = [spark.read.parquet(path).filter(F.col("dt").isin([r.dt for r in days if r.path == path])) for path in sorted({r.path for r in days})]
+    rows = functools.reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], rn.ARCHIVE_SCHEMA)
+    return rows.select(*rn.ARCHIVE_COLUMNS)
+
+
+def archive_events(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """Runs the archive job and reads the archive back."""
-    archive_path, _ = run_archive(spark, root)
-    return spark.read.parquet(archive_path).select(*rn.ARCHIVE_COLUMNS)
+    folder = folder or new_run_dir(spark, "archive")
+    run_archive(spark, root, folder)
+    return read_archived(spark, folder)
 
 
 def archive_reconcile(spark: SparkSession, root: str) -> DataFrame:

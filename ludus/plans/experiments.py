@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ludus.operators import experiments as ex
 from ludus.plans.events import EVENT_CTES_SQL, valid_events
@@ -83,6 +84,34 @@ def _bucket_sql(text: str) -> str:
     return acc
 
 
+def create_experiment(spark: SparkSession, root: str, now: str = "2026-05-15 08:30:00", name: str = "v2_test", control_model: str = "v1.0",
+                      traffic_fraction: float = 0.1, log: str | None = None) -> DataFrame:
+    """Start an experiment for the model trained at ``now`` (UTC), and count the users in both groups of every running one.
+
+    The experiment's document is appended to the log at ``log``, by default a new copy of the one
+    under ``root``; nothing else is changed.
+    """
+    if log is None:
+        log = new_run_dir(spark, "experiment-log")
+        read_table(spark, root, "experiment_log").write.parquet(log)
+    at = dt.datetime.fromisoformat(now).replace(tzinfo=dt.timezone.utc)
+    document = (name, control_model, model_version(at), traffic_fraction, "running", at, None, at)
+    spark.createDataFrame([document], SCHEMAS["experiment_log"]).write.mode("append").parquet(log)
+
+    running = ex.registry(spark.read.schema(SCHEMAS["experiment_log"]).parquet(log)).filter("status = 'running'")
+    users = read_table(spark, root, "user_libraries").select("user_id").distinct()
+    sizes = ex.route(users, running).groupBy("experiment", "group_name").agg(F.count("*").alias("n_users"))
+    groups = running.select(F.col("name").alias("experiment"), "created_at", F.explode(F.create_map(
+        F.lit("control"), "control_model", F.lit("treatment"), "treatment_model")).alias("group_name", "model"))
+    return groups.join(sizes, ["experiment", "group_name"], "left").select(
+        "experiment", "group_name", "model", "created_at", F.coalesce("n_users", F.lit(0)).alias("n_users"))
+
+
+def model_version(at: dt.datetime) -> str:
+    """Version text of a model trained at a moment."""
+    return at.astimezone(dt.timezone.utc).strftime("v%Y%m%d_%H%M%S")
+
+
 REGISTRY_CTE_SQL = """
 reg AS (SELECT name, control_model, treatment_model, traffic_fraction, status, created_at, winner
         FROM experiment_log QUALIFY row_number() OVER (PARTITION BY name ORDER BY written_at DESC) = 1)
@@ -169,3 +198,15 @@ state AS (
 )
 SELECT unnest(docs, recursive := true) FROM state WHERE step = 3
 """
+
+CREATE_EXPERIMENT_SQL = """
+WITH log AS (SELECT * FROM experiment_log UNION ALL
+             SELECT 'v2_test', 'v1.0', 'v20260515_083000', 0.1, 'running', TIMESTAMPTZ '2026-05-15 08:30:00+00', NULL, TIMESTAMPTZ '2026-05-15 08:30:00+00'),
+running AS (SELECT * FROM (SELECT * FROM log QUALIFY row_number() OVER (PARTITION BY name ORDER BY written_at DESC) = 1) WHERE status = 'running'),
+routed AS (SELECT r.name, CASE WHEN (""" + _bucket_sql("u.user_id || ':' || r.name") + """) / 1000.0 < r.traffic_fraction
+                               THEN 'treatment' ELSE 'control' END AS group_name
+           FROM (SELECT DISTINCT user_id FROM user_libraries) u, running r)
+SELECT r.name AS experiment, g.group_name, CASE g.group_name WHEN 'control' THEN r.control_model ELSE r.treatment_model END AS model, r.created_at,
+       (SELECT count(*) FROM routed x WHERE x.name = r.name AND x.group_name = g.group_name) AS n_users
+FROM running r, (VALUES ('control'), ('treatment')) g(group_name)
+"""

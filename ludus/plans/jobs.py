@@ -97,16 +97,18 @@ def publish_feature_store(spark: SparkSession, root: str, version: str | None =
     return publish_store(sv, store, _version_text(sv))
 
 
-def publish_current(sv: Serving, store_dir: str, version: str) -> None:
+def publish_current(sv: Serving, store_dir: str, version: str) -> int:
     """Write the tables of one version to a folder of their own, then make it the current one.
+    Returns the number of tables.
 
     The record is one row appended to ``current``; a publication that stops before leaves the
     row of the version before as the latest.
     """
     tables = f"{store_dir}/versions/{version}-{uuid.uuid4().hex[:12]}"
-    publish_store(sv, tables, version)
+    families = publish_store(sv, tables, version).count()
     at = dt.datetime.now(dt.timezone.utc).isoformat(timespec="microseconds")
     sv.spark.createDataFrame([(version, tables, at)], CURRENT_RECORD).coalesce(1).write.mode("append").json(f"{store_dir}/current")
+    return families
 
 
 def current_record(spark: SparkSession, store_dir: str) -> tuple[str, str]:
@@ -137,7 +139,7 @@ def publish_version(spark: SparkSession, root: str, version: str | None = None)
     gate = run_evaluation(spark, root, text, f"{base}/evaluation")
     published = 0
     if gate["passed"]:
-        published = publish_store(sv, f"{base}/store", text).count()
+        published = publish_current(sv, f"{base}/store", text)
     return spark.createDataFrame(
         [(text, gate["passed"], gate["reason"], float(gate["recall_20"]), float(gate["ndcg_20"]),
           published > 0, published)],
@@ -195,8 +197,8 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     kept = plan.filter("kept").select("dt", F.col("n_rows").alias("expected"))
     checks = rn.reconcile(spark, kept, previous["archive"])
     bad = checks.filter(F.col("status") != "valid").count()
-    record("validation", "ok" if bad == 0 else "failed", {"days_checked": checks.count(), "days_failed": bad})
-    if bad:
+    validation = record("validation", "ok" if bad == 0 else "failed", {"days_checked": checks.count(), "days_failed": bad})
+    if read_json_record(spark, validation)["days_failed"]:
         return spark.createDataFrame(steps, "step string, status string, detail string, manifest string")
 
     # 3. retrain: stage tables, training pairs, embeddings
@@ -204,26 +206,29 @@ def retrain_schedule(spark: SparkSession, root: str, new_version: str = "v202605
     counts = st.pairs.groupBy("label").count().collect()
     vectors_path = f"{base}/model/vectors"
     lr.Training(st.positives, st.vocab, f"{base}/model").vectors().write.parquet(vectors_path)
-    record("retrain", "ok", {"vectors": vectors_path, "version": new_version,
+    retrained = record("retrain", "ok", {"vectors": vectors_path, "version": new_version,
                              "pairs": {str(r["label"]): r["count"] for r in counts}})
 
     # 4. evaluate the new vectors
-    vectors = spark.read.parquet(vectors_path)
-    job = RetrainedEvaluation(spark, root, vectors, new_version)
+    previous = read_json_record(spark, retrained)
+    job = RetrainedEvaluation(spark, root, spark.read.parquet(previous["vectors"]), previous["version"])
     metrics = job._cut(job.metrics())
     metrics.coalesce(1).write.json(f"{base}/metrics")
     gate = ev.deploy_gate(metrics).first()
-    record("evaluate", "ok", {"metrics": f"{base}/metrics", "recall_20": gate["recall_20"], "ndcg_20": gate["ndcg_20"]})
+    evaluated = record("evaluate", "ok", {"metrics": f"{base}/metrics", "version": previous["version"], "passed": gate["passed"],
+                                          "reason": gate["reason"], "recall_20": gate["recall_20"], "ndcg_20": gate["ndcg_20"]})
 
     # 5. gate and publish
-    if not gate["passed"]:
-        record("gate", "failed", {"reason": gate["reason"]})
+    previous = read_json_record(spark, evaluated)
+    if not previous["passed"]:
+        record("gate", "failed", {"reason": previous["reason"]})
         return spark.createDataFrame(steps, "step string, status string, detail string, manifest string")
-    publish_store(job, f"{base}/store", new_version)
-    record("publish", "ok", {"store": f"{base}/store", "version": new_version})
+    publish_current(job, f"{base}/store", previous["version"])
+    published = record("publish", "ok", {"store": f"{base}/store", "version": previous["version"]})
 
     # 6. rotate the running experiment
-    docs = ex.rotate(ex.registry(read_table(spark, root, "experiment_log")), new_version, now)
+    current, _ = current_record(spark, read_json_record(spark, published)["store"])
+    docs = ex.rotate(ex.registry(read_table(spark, root, "experiment_log")), current, now)
     docs.write.mode("append").parquet(f"{base}/experiment_log")
     record("rotate", "ok", {"documents": docs.count()})
     return spark.createDataFrame(steps, "step string, status string, detail string, manifest string")

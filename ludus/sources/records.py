@@ -79,7 +79,7 @@ def user_record(text: str | None) -> tuple:
     if "user_id" not in record:
         return True, "no user_id", None, None, None
     user_id = as_text(record["user_id"])
-    if not isinstance(record.get("items"), (list, tuple)):
+    if not isinstance(record.get("items"), list):
         return True, "no item list", None, user_id, None
     items = []
     for item in record["items"]:

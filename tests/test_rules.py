@@ -21,7 +21,8 @@ SAFE_PARSE_CASES = [
     ("\tCo-op play\n", ["Co-op play"]),
     ("[u'Chess', 'Go &amp; Shogi']", ["Chess", "Go & Shogi"]),
     ("u'prefixed'", ["prefixed"]),
-    ("(7, 'seven')", ["7", "seven"]),
+    ("(7, 'seven')", ["(7, 'seven')"]),
+    ("1, 2", ["(1, 2)"]),
     ("3.140", ["3.14"]),
     ("Dice; cards", ["Dice; cards"]),
     ("[unclosed", ["[unclosed"]),
