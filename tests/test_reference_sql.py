@@ -12,7 +12,7 @@ import pytest
 from tests.conftest import data_root
 from tests.oracle import assert_same
 
-PLAN_MODULES = ["training", "catalog", "serving", "events", "experiments", "evaluation", "pairs", "streams", "retention", "upkeep"]
+PLAN_MODULES = ["training", "catalog", "serving", "events", "experiments", "evaluation", "pairs", "streams", "retention", "upkeep", "erasure"]
 
 
 def _cases():
