@@ -185,7 +185,7 @@ def best_products(left: DataFrame, right: DataFrame, n: int, block_rows: int = 8
         return pa.table(dict(zip(("left_id", "right_id", "score"), map(np.concatenate, zip(*found, strict=True)), strict=True)))
 
     pairs = dealt(left.select("id", "vector", "taken"), "l", "r", *blocks).cogroup(
-        dealt(right.select("id", "vector"), "r", "l", *blocks[::-1])).applyInArrow(compare, "left_id long, right_id long, score double")
+        dealt(right.select(F.col("id").alias("id"), F.col("vector").alias("vector")), "r", "l", *blocks[::-1])).applyInArrow(compare, "left_id long, right_id long, score double")
     return top_n_per_group(pairs, ["left_id"], [F.desc("score"), F.asc("right_id")], n).select("left_id", "rank", "right_id", "score")
 
 
