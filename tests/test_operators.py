@@ -224,3 +224,11 @@ def test_resolve_name_tiers(spark):
     assert out[""] == ("star quest ", 3)                       # empty query: the first key's name
     assert out["zzz"] == (None, None)
     assert out["Core Ore"] == ("Ore", 3)
+
+
+def test_folding_in_skips_users_whose_games_all_have_weight_zero(spark):
+    interactions = spark.createDataFrame([("idle", "a", 0.0), ("idle", "b", 0.0), ("busy", "a", 0.0), ("busy", "b", 2.0)],
+                                         "user_id string, item_name string, interaction double")
+    items = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 3.0])], "item_name string, embedding array<float>")
+    got = retrieval.fold_in_vectors(interactions, items, spark.createDataFrame([], "user_id string")).collect()
+    assert [(r.user_id, r.embedding) for r in got] == [("busy", [0.0, 1.0])]
