@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -121,3 +122,13 @@ def test_hard_negatives_come_from_the_exact_pool(spark):
         pool = sorted((i for i in items if i not in owned), key=lambda i: (-score(i), i))[:50]
         mine = [int(r.item_name[1:]) for r in drawn if r.user_id == u]
         assert len(mine) == len(set(mine)) == 2 * len(owned) and set(mine) <= set(pool)
+
+
+def test_events_of_a_busy_caller_reach_the_state_in_one_row():
+    # made-up events: one caller sends 30,000 in three batches, another one a single event
+    batches = [pa.RecordBatch.from_pydict({"caller": ["busy"] * 10_000 + ["rare"] * (k == 1), "t_us": [*range(k, 30_000, 3)] + [5] * (k == 1),
+                                           "ms": [k] * (10_000 + (k == 1)), "seq": [0] * (10_000 + (k == 1))}) for k in range(3)]
+    rows = [r for batch in state.pack_events(iter(batches)) for r in batch.to_pylist()]
+    assert [r["caller"] for r in rows] == ["busy", "rare"]
+    events = np.frombuffer(rows[0]["events"], np.int64).reshape(-1, 3)
+    assert sorted(events[:, 0].tolist()) == list(range(30_000)) and (events[:, 1] == events[:, 0] % 3).all()
