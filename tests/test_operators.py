@@ -6,11 +6,12 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from ludus.functions.hashing import hash_bucket, seeded_hash
-from ludus.operators import cleaning, evaluation, events, experiments, features, retention, retrieval
+from ludus.operators import cleaning, evaluation, events, experiments, features, pairs, ranking, retention, retrieval
 from ludus.operators.ranking import blocked_top_n, exact_rank
 
 
@@ -232,3 +233,19 @@ def test_folding_in_skips_users_whose_games_all_have_weight_zero(spark):
     items = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [0.0, 3.0])], "item_name string, embedding array<float>")
     got = retrieval.fold_in_vectors(interactions, items, spark.createDataFrame([], "user_id string")).collect()
     assert [(r.user_id, r.embedding) for r in got] == [("busy", [0.0, 1.0])]
+
+
+def test_random_negatives_send_on_only_what_they_keep(spark):
+    vocab = spark.createDataFrame([(i, f"game {i}") for i in range(300)], "item_idx int, item_name string")
+    played = spark.createDataFrame([("u", f"game {i}", 1.0) for i in range(5)], "user_id string, item_name string, interaction double")
+    drawn = pairs.random_negatives(played, vocab)
+    names = [r.item_name for r in drawn.collect()]
+    assert len(set(names)) == len(names) == 10 and not {f"game {i}" for i in range(5)} & set(names)
+    assert "explode(sequence" not in drawn._jdf.queryExecution().optimizedPlan().toString()      # a row for every draw
+
+
+def test_equal_scores_leave_a_block_only_up_to_the_limit():
+    left = pd.DataFrame({"_key": ["u", "v"], "_vec": [[0], [2]], "_n": [2, 3]})
+    right = pd.DataFrame({"_key": [f"i{k}" for k in (4, 2, 0, 3, 1)], "_vec": [[1], [1], [1], [5], [1]]})
+    best = ranking._block_scores(0, False, True)(left, right)
+    assert sorted(best.itertuples(index=False, name=None)) == [("u", "i0", 0.0), ("u", "i1", 0.0), ("v", "i0", 2.0), ("v", "i1", 2.0), ("v", "i3", 10.0)]
