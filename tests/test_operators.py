@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import random
 
@@ -13,6 +14,9 @@ from pyspark.sql import functions as F
 from ludus.functions.hashing import hash_bucket, seeded_hash
 from ludus.operators import cleaning, evaluation, events, experiments, features, pairs, ranking, retention, retrieval
 from ludus.operators.ranking import blocked_top_n, exact_rank
+from ludus.plans import serving
+from ludus.session import new_run_dir
+from ludus.sources.tables import SCHEMAS
 
 
 def test_exact_rank_matches_sorting(spark):
@@ -249,3 +253,15 @@ def test_equal_scores_leave_a_block_only_up_to_the_limit():
     right = pd.DataFrame({"_key": [f"i{k}" for k in (4, 2, 0, 3, 1)], "_vec": [[1], [1], [1], [5], [1]]})
     best = ranking._block_scores(0, False, True)(left, right)
     assert sorted(best.itertuples(index=False, name=None)) == [("u", "i0", 0.0), ("u", "i1", 0.0), ("v", "i0", 2.0), ("v", "i1", 2.0), ("v", "i3", 10.0)]
+
+
+def test_users_who_never_started_their_games_are_cold(spark):
+    root = new_run_dir(spark, "tiers-test")
+    at = dt.datetime(2026, 3, 1, tzinfo=dt.timezone.utc)
+    tables = {"user_libraries": [(i, user, user, user, 1, [("1", "Chess", minutes, 0)]) for i, (user, minutes) in enumerate({"idle": 0, "busy": 60}.items())],
+              "game_catalog": [(0, "1", "Chess", "Chess", ["Board"], ["Board"], [], "1", None, None, None, None, None, False)],
+              "item_embeddings": [("Chess", "v1", [0.0, 2.0])], "user_embeddings": [("other", "v1", [1.0, 0.0], at)]}
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
+    got = {r.user_id: (r.tier, r.embedding) for r in serving.user_vector_tiers(spark, root).collect()}
+    assert got == {"idle": ("cold", None), "busy": ("folded", [0.0, 1.0])}
