@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -118,3 +119,12 @@ def test_new_games_find_their_players(spark, small):
     busiest = sorted(active, key=lambda p: (-active[p], p))[:100]
     assert Counter(r.game_id for r in got) == dict.fromkeys(games, 100)
     assert sum((r.player_id, r.game_id) in late for r in got) >= 1.5 * sum((p, g) in late for g in games for p in busiest)
+
+
+def test_shards_of_a_batch_are_read_one_by_one():
+    batch = pa.RecordBatch.from_pydict({"shard": [0, 1], "players": [["p"], ["q"]], "lengths": [[1], [2]], "plays": [[0], [0, 1]], "rows": [[[3, 4]], [[5], [6]]]})
+    rows = towers.rows_of(batch)
+    first = next(rows)
+    assert (first["shard"], first["plays"].tolist(), first["rows"]) == (0, [0], [[3, 4]])
+    second = next(rows)
+    assert (second["lengths"].tolist(), second["rows"], next(rows, None)) == ([2], [[5], [6]], None)
