@@ -59,6 +59,21 @@ def test_blocked_top_n_excludes_self_and_limits_per_row(spark):
     assert len(got) == 6
 
 
+def test_blocked_top_n_sends_only_results_and_ignores_broken_vectors(spark, capsys):
+    rng = np.random.default_rng(5)
+    users, items = rng.normal(size=(30, 8)).astype("float32"), rng.normal(size=(200, 8)).astype("float32")
+    left = spark.createDataFrame([(f"u{i}", users[i].tolist(), i % 6) for i in range(30)], "key string, vec array<float>, most long")
+    right = spark.createDataFrame([(f"i{j:03d}", items[j].tolist()) for j in range(200)] + [("broken", [float("nan")] * 8)],
+                                  "key string, vec array<float>")
+    best = blocked_top_n(left, right, n_col="most", right_block_rows=16)
+    best.explain()      # one shuffle brings the rows together, none ranks the candidates of several tasks
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Window" not in plan
+    got = {(r["lkey"], r["rank"]): r["rkey"] for r in best.collect()}
+    scores = users.astype("float64") @ items.astype("float64").T
+    assert got == {(f"u{i}", k + 1): f"i{j:03d}" for i in range(30) for k, j in enumerate(np.argsort(-scores[i])[:i % 6])}
+
+
 def test_trailing_window_counts_match_brute_force(spark):
     rng = random.Random(11)
     base = 1_770_000_000_000_000
