@@ -74,6 +74,21 @@ def test_blocked_top_n_sends_only_results_and_ignores_broken_vectors(spark, caps
     assert got == {(f"u{i}", k + 1): f"i{j:03d}" for i in range(30) for k, j in enumerate(np.argsort(-scores[i])[:i % 6])}
 
 
+def test_content_centroid_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(features, "TASK_ROWS", 5)
+    played = {f"u{i}": [(i * k) % 9 for k in range(4)] for i in range(50)}
+    slots = {j: [j % 3, 5 + j % 2] for j in range(8)}               # item 8 has no features
+    interactions = spark.createDataFrame([(u, f"g{j}", 1.0) for u, items in played.items() for j in items],
+                                         "user_id string, item_name string, interaction double")
+    vocab = spark.createDataFrame([(f"g{j}", j) for j in range(9)], "item_name string, item_idx int")
+    content = spark.createDataFrame([(j, s, 1.0) for j in slots for s in slots[j]], "item_idx int, feature_idx int, value double")
+    means = features.content_centroid(interactions, vocab, content)
+    assert {(r["user_id"], r["feature_idx"]): r["value"] for r in means.collect()} == {
+        (u, s): sum(s in slots.get(j, []) for j in set(items)) / len(set(items))
+        for u, items in played.items() for s in {s for j in items for s in slots.get(j, [])}}
+    assert means.rdd.getNumPartitions() == 40
+
+
 def test_trailing_window_counts_match_brute_force(spark):
     rng = random.Random(11)
     base = 1_770_000_000_000_000
