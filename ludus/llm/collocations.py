@@ -17,18 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ludus.llm.common import ship_package, written
+from ludus.llm.common import SLICE_ROWS, ship_package, written
 from ludus.llm.vectors import parts_of
 
 END = b"."                          # stands for any character that ends a piece of a text
 CHARACTERS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz " + END * 9)
 UNKNOWN_LANGUAGE = "und"
 
-COUNTED_WORDS = 400_000             # distinct words a task counts before it passes them on
+COUNTED_WORDS = 100_000             # distinct words a task counts before it passes them on
 PART_WORDS, PART_BYTES = 1 << 19, 1 << 25       # words broadcast at a time, and their letters
 ID_BITS = 21                        # ids of one part; 2,048 parts fit 32 bits
-BATCH_PHRASES = 1 << 21             # phrases sorted at a time, and entries a task keeps
-RANGE_PHRASES = 1 << 22             # phrases whose filters one task merges, at most
+BATCH_PHRASES = 1 << 19             # places of phrases sorted at a time
+KEPT_BATCHES = 2                    # entries a task keeps before its filter goes out, in batches
+RANGE_PHRASES = 1 << 20             # phrases whose filters one task merges, at most
 QUOTIENT_BITS = 16
 MIN_RANGE_BITS = 5
 FILTER = "range int, runs binary, upper binary, lower binary, counts binary"
@@ -117,11 +118,13 @@ def count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: dict[str, Counter[bytes]] = {}
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                seen.setdefault(lang, Counter()).update(words_of(text))
-            if sum(map(len, seen.values())) > COUNTED_WORDS:
-                yield from emitted(seen)
-                seen = {}
+            for at in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(at, SLICE_ROWS)
+                for lang, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
+                    seen.setdefault(lang, Counter()).update(words_of(text))
+                if sum(map(len, seen.values())) > COUNTED_WORDS:
+                    yield from emitted(seen)
+                    seen = {}
         yield from emitted(seen)
 
     return (docs.mapInArrow(run, "lang string, word string, n long").filter(F.col("word") != END.decode())
@@ -160,10 +163,11 @@ def count_phrases(docs: DataFrame, words: DataFrame, total: int, least: int) ->
 
     def encoded(batch: pa.RecordBatch, ids: dict[str, WordIds]) -> Iterator[np.ndarray]:
         nothing = WordIds()
-        for lang, text, before in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            found = words_of(text)
-            now = np.fromiter(map(ids.get(lang, nothing).__getitem__, found), np.uint64, len(found))
-            yield now if before is None else np.maximum(now, np.frombuffer(before, "<u8"))
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            for lang, text, before in zip(*(c.to_pylist() for c in batch.slice(at, SLICE_ROWS).columns), strict=True):
+                found = words_of(text)
+                now = np.fromiter(map(ids.get(lang, nothing).__getitem__, found), np.uint64, len(found))
+                yield now if before is None else np.maximum(now, np.frombuffer(before, "<u8"))
 
     for number in range(parts):
         table = spark.sparkContext.broadcast(_ids_of(words.filter(F.col("part") == number)))
@@ -191,7 +195,7 @@ def count_phrases(docs: DataFrame, words: DataFrame, total: int, least: int) ->
                 rest = np.concatenate([b[two] << np.uint64(32), b[three] << np.uint64(32) | c[three]])
                 new = counted(*permuted(start, rest), np.ones(len(start), np.int64))
                 held = counted(*map(np.concatenate, zip(held, new, strict=True)))
-                if len(held[0]) >= BATCH_PHRASES:
+                if len(held[0]) >= KEPT_BATCHES * BATCH_PHRASES:
                     yield filter_rows(*held, range_bits)
                     held = tuple(h[:0] for h in held)
 
