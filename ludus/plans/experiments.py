@@ -7,8 +7,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ludus.operators import events as ev
 from ludus.operators import experiments as ex
-from ludus.plans.events import EVENT_CTES_SQL, valid_events
+from ludus.plans.events import EVENT_CTES_SQL, game_events
 from ludus.session import new_run_dir, path_exists
 from ludus.sources.tables import SCHEMAS, read_table
 
@@ -50,7 +51,9 @@ def rotate_experiment(spark: SparkSession, root: str, new_version: str = "v20260
 
 def experiment_event_metrics(spark: SparkSession, root: str) -> DataFrame:
     """Users, impressions, clicks, carts, purchases and click rate per group of each running experiment."""
-    return ex.event_metrics(valid_events(spark, root), experiment_registry(spark, root))
+    # Copies of an entry are equal, so they can be checked first and compared by the few columns that count.
+    checked = ev.valid_events(game_events(spark, root)).select("msg_id", "user_id", "event_type", "received_at")
+    return ex.event_metrics(ev.distinct_events(checked), experiment_registry(spark, root))
 
 
 def full_log(spark: SparkSession, root: str, appended: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ludus.functions.hashing import hash_bucket, seeded_hash
 from ludus.operators import cleaning, evaluation, events, experiments, features, pairs, ranking, retention, retrieval
 from ludus.operators.ranking import blocked_top_n, exact_rank
+from ludus.plans import experiments as experiment_plans
 from ludus.plans import serving
 from ludus.session import new_run_dir
 from ludus.sources.tables import SCHEMAS
@@ -89,6 +90,19 @@ def test_content_centroid_is_counted_in_tasks_of_bounded_size(spark, monkeypatch
     assert means.rdd.getNumPartitions() == 40
 
 
+def test_event_metrics_compare_redelivered_events_without_their_metadata(spark, tmp_path, capsys):
+    at = dt.datetime(2026, 5, 1)
+    event = ("1-0", at, "caller", "u1", "G1", "click", "", '{"made": "up"}')
+    events_of = spark.createDataFrame([event, event, ("2-0", at, "caller", "u1", "G1", "impression", "", "{}")], SCHEMAS["game_events"])
+    log = spark.createDataFrame([("test", "a", "b", 0.5, "running", at, None, at)], SCHEMAS["experiment_log"])
+    events_of.write.parquet(f"{tmp_path}/game_events.parquet")
+    log.write.parquet(f"{tmp_path}/experiment_log.parquet")
+    metrics = experiment_plans.experiment_event_metrics(spark, str(tmp_path))
+    metrics.explain()
+    assert "first(metadata" not in capsys.readouterr().out
+    assert sorted((r["n_users"], r["clicks"], r["impressions"]) for r in metrics.collect()) == [(0, 0, 0), (1, 1, 1)]
+
+
 def test_trailing_window_counts_match_brute_force(spark):
     rng = random.Random(11)
     base = 1_770_000_000_000_000
