@@ -132,3 +132,14 @@ def test_events_of_a_busy_caller_reach_the_state_in_one_row():
     assert [r["caller"] for r in rows] == ["busy", "rare"]
     events = np.frombuffer(rows[0]["events"], np.int64).reshape(-1, 3)
     assert sorted(events[:, 0].tolist()) == list(range(30_000)) and (events[:, 1] == events[:, 0] % 3).all()
+
+
+def test_users_reach_the_played_set_state_in_groups(spark):
+    # made-up events: 3,000 users with one click each
+    root, out = folder_table(spark, [[event(i, float(i), f"u{i}") for i in range(3000)]]), new_run_dir(spark, "stream-test")
+    query = (state.played_sets(ev.valid_events(read_stream_table(spark, root, "game_events"))).writeStream.outputMode("update")
+             .foreachBatch(lambda df, _: df.write.mode("append").parquet(f"{out}/sets"))
+             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"][0]["numRowsTotal"] <= state.USER_GROUPS
+    assert spark.read.parquet(f"{out}/sets").filter(F.col("items") == F.array(F.lit("Chess"))).select("user_id").distinct().count() == 3000
