@@ -309,3 +309,17 @@ def test_users_who_never_started_their_games_are_cold(spark):
         spark.createDataFrame(rows, SCHEMAS[name]).write.parquet(f"{root}/{name}.parquet")
     got = {r.user_id: (r.tier, r.embedding) for r in serving.user_vector_tiers(spark, root).collect()}
     assert got == {"idle": ("cold", None), "busy": ("folded", [0.0, 1.0])}
+
+
+def test_pair_features_join_the_long_user_vectors_last(spark, capsys):
+    pair = spark.createDataFrame([("u1", "Chess", 1, 1.0), ("u2", "Go", 0, 1.0)], "user_id string, item_name string, label int, weight double")
+    profiles = spark.createDataFrame([("u1", [0.5] * 322)], "user_id string, features array<float>")
+    vocab = spark.createDataFrame([(0, "Go"), (1, "Chess")], "item_idx int, item_name string")
+    content = spark.createDataFrame([(1, 3, 1.0)], "item_idx int, feature_idx int, value double")
+    df = pairs.pair_features(pair, profiles, vocab, content)
+    rows = {r.user_id: (r.item_idx, sum(r.user_features), [i for i, x in enumerate(r.item_content) if x]) for r in df.collect()}
+    assert rows == {"u1": (1, 161.0, [3]), "u2": (0, 0.0, [])}
+    capsys.readouterr()
+    df.explain(True)
+    plan = capsys.readouterr().out.split("== Optimized Logical Plan ==")[1]
+    assert "user_id" in next(line for line in plan.splitlines() if "Join " in line)
