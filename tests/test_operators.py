@@ -8,6 +8,7 @@ import random
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -75,6 +76,17 @@ def test_blocked_top_n_sends_only_results_and_ignores_broken_vectors(spark, caps
     assert got == {(f"u{i}", k + 1): f"i{j:03d}" for i in range(30) for k, j in enumerate(np.argsort(-scores[i])[:i % 6])}
 
 
+def test_kept_names_do_not_hold_the_vectors_they_came_with():
+    batch = pa.record_batch({"key": [f"i{j}" for j in range(100)], "vec": [[float(j)] * 64 for j in range(100)]})
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as out:
+        out.write_batch(batch)
+    names = pa.ipc.open_stream(sink.getvalue()).read_next_batch()["key"]
+    held = lambda column: max(b.parent.size if b.parent else b.size for b in column.buffers() if b)
+    assert held(names) > 64 * 8 * 100 and held(ranking.apart(names.slice(10, 50))) < 1024
+    assert ranking.apart(names.slice(10, 50)).equals(names.slice(10, 50))
+
+
 def test_content_centroid_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(features, "TASK_ROWS", 5)
     played = {f"u{i}": [(i * k) % 9 for k in range(4)] for i in range(50)}
