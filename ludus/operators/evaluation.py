@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ludus.functions.hashing import hash_bucket
 from ludus.functions.vectors import l2_norm
 from ludus.operators.ranking import exact_rank
 
@@ -118,22 +119,35 @@ def tag_jaccard(similar: DataFrame, vocab: DataFrame, threshold: float = 0.3) ->
                       (F.coalesce("m", F.lit(0.0)) > threshold).alias("passed"))
 
 
+def _numbered(df: DataFrame, column: str) -> DataFrame:
+    """The distinct values of a text column with a number each, which takes less room than the text."""
+    keyed = df.select(column).distinct().withColumn("_h", F.xxhash64(column))
+    return exact_rank(keyed, [F.col("_h"), F.col(column)], hash_bucket(F.col("_h")), "number").select(column, "number")
+
+
 def coplay_rate(similar: DataFrame, interactions: DataFrame, min_interaction: float = 0.01,
                 threshold: float = 0.4) -> DataFrame:
-    """Mean share of each item's neighbors that some user also played with it."""
-    hist = interactions.filter(F.col("interaction") > min_interaction).select("user_id", "item_name").distinct()
-    sizes = hist.groupBy("user_id").agg(F.count(F.lit(1)).alias("_h"))
-    with_coplay = (hist.join(sizes.filter(F.col("_h") >= 2), "user_id", "left_semi")
-                   .select("item_name").distinct())
-    nbrs = similar.select("item_name", "neighbor").distinct()
-    # (user, item, neighbor) for users who played the item, then keep pairs the user also played
-    via_users = hist.join(nbrs, "item_name")
-    coplayed = (via_users.join(hist.select("user_id", F.col("item_name").alias("neighbor")),
-                               ["user_id", "neighbor"], "left_semi")
-                .select("item_name", "neighbor").distinct())
-    per_item = (nbrs.join(with_coplay, "item_name", "left_semi")
-                .join(coplayed.withColumn("_hit", F.lit(1)), ["item_name", "neighbor"], "left")
-                .groupBy("item_name").agg((F.count("_hit") / F.count(F.lit(1))).alias("rate")))
+    """Mean share of each item's neighbors that some user also played with it.
+
+    Every play meets all neighbors of its game, so users and games are numbered before.
+    """
+    played = interactions.filter(F.col("interaction") > min_interaction).select("user_id", "item_name").distinct()
+    users = _numbered(played, "user_id").select("user_id", F.col("number").alias("user"))
+    items = _numbered(played, "item_name")
+    hist = (played.join(users, "user_id").join(items.withColumnRenamed("number", "item"), "item_name")
+            .select("user", "item"))
+    sizes = hist.groupBy("user").agg(F.count(F.lit(1)).alias("_h"))
+    with_coplay = hist.join(sizes.filter(F.col("_h") >= 2), "user", "left_semi").select("item").distinct()
+    # a neighbor that nobody played keeps its row, without a number
+    nbrs = (similar.select("item_name", "neighbor").distinct()
+            .join(items.withColumnRenamed("number", "item"), "item_name").join(with_coplay, "item", "left_semi")
+            .join(items.select(F.col("item_name").alias("neighbor"), F.col("number").alias("other")), "neighbor", "left")
+            .groupBy("item").agg(F.count(F.lit(1)).alias("n"), F.collect_list("other").alias("others")))
+    # (user, item, other) for users who played the item, then keep pairs the user also played
+    via_users = hist.join(nbrs, "item").select("user", "item", F.explode("others").alias("other"))
+    coplayed = (via_users.join(hist.select("user", F.col("item").alias("other")), ["user", "other"], "left_semi")
+                .select("item", "other").distinct().groupBy("item").agg(F.count(F.lit(1)).alias("hits")))
+    per_item = nbrs.select("item", "n").join(coplayed, "item", "left").select((F.coalesce("hits", F.lit(0)) / F.col("n")).alias("rate"))
     agg = per_item.agg(F.avg("rate").alias("m"), F.count(F.lit(1)).alias("n_items"))
     return agg.select(F.coalesce("m", F.lit(0.0)).alias("mean_rate"), "n_items",
                       (F.coalesce("m", F.lit(0.0)) > threshold).alias("passed"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import random
+import re
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,18 @@ def test_kept_names_do_not_hold_the_vectors_they_came_with():
     assert ranking.apart(names.slice(10, 50)).equals(names.slice(10, 50))
 
 
+def test_coplay_rate_meets_neighbors_without_their_names(spark, capsys):
+    played = [("u1", "a"), ("u1", "b"), ("u2", "b"), ("u2", "c"), ("u3", "d"), ("u4", "a"), ("u4", "a")]
+    interactions = spark.createDataFrame([(u, g, 1.0) for u, g in played] + [("u3", "a", 0.0)], "user_id string, item_name string, interaction double")
+    similar = spark.createDataFrame([("a", "b"), ("a", "c"), ("a", "nobody"), ("b", "a"), ("b", "c"), ("d", "a"), ("nobody", "a")],
+                                    "item_name string, neighbor string")
+    rate = evaluation.coplay_rate(similar, interactions)
+    row = rate.first()
+    assert (round(row.mean_rate, 9), row.n_items, row.passed) == (round((1 / 3 + 1) / 2, 9), 2, True)
+    rate.explain()
+    assert not re.search(r"(Join|Exchange).*\[?user_id#\d+, neighbor#", capsys.readouterr().out)
+
+
 def test_content_centroid_is_counted_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(features, "TASK_ROWS", 5)
     played = {f"u{i}": [(i * k) % 9 for k in range(4)] for i in range(50)}
