@@ -35,6 +35,16 @@ def test_changes_rewrite_only_the_buckets_they_touch(spark):
     assert rows_of(table.read()) == [(None, -1)]        # a null is no key
 
 
+def test_an_erasure_leaves_other_rows_in_their_tasks(spark, capsys, monkeypatch):
+    frame = spark.createDataFrame([(f"u{i % 40}", i) for i in range(200)], "user_id string, n int")
+    table = KeyedTable(spark, new_run_dir(spark, "keyed-test"), frame.schema, "user_id", buckets=4)
+    table.write(frame)
+    monkeypatch.setattr(KeyedTable, "_store", lambda self, rows, buckets: rows.explain())
+    table.erase(frame.limit(1))
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "hashpartitioning(bucket_no" not in plan
+
+
 def test_a_second_erasure_finds_nothing(spark, small):
     stores = erasure.copy_stores(spark, small, new_run_dir(spark, "erasure-test"))
     users = spark.read.parquet(f"{small}/erasure_requests.parquet").select("user_id").distinct()
